@@ -143,13 +143,12 @@ def person_status_daily_history(spark, base=None) -> DataFrame:
     ctx = as_context(spark, base)
     t = smoking_timeline(ctx)
     w = Window.partitionBy("person_id").orderBy("event_date")
-    changes = t.filter(F.lag("status").over(w).isNull()
-                       | (F.lag("status").over(w) != F.col("status")))
-    w2 = Window.partitionBy("person_id").orderBy("event_date")
+    changes = (t.withColumn("_prev", F.lag("status").over(w))
+               .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))))
+    nxt = F.lead("event_date").over(w)
     return changes.select(
         "person_id", "status", F.col("event_date").alias("valid_from"),
-        F.date_sub(F.lead("event_date").over(w2), 1).alias("valid_to"),
-        F.lead("event_date").over(w2).isNull().alias("is_current"))
+        F.date_sub(nxt, 1).alias("valid_to"), nxt.isNull().alias("is_current"))
 
 
 # ------------------------------------------------------------------------- episodes
