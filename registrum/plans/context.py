@@ -2,7 +2,16 @@
 
 A job builds one lazy plan.  Shared inputs (live observations, demographics,
 registrations, ...) are defined once here so that every job derives them the
-same way; within one plan Spark reuses identical exchanges.
+same way.
+
+Jobs that combine many registers and measures read the coded events dozens of
+times.  Because each reader prunes different columns, Spark cannot reuse one
+scan for all of them, and every reader would scan the largest table and
+repeat its deduplication shuffle.  So the frames read repeatedly (coded
+events for the whole code set, staged orders, linked patient records) are
+built once with a fixed column list and persisted to executor memory and
+disk; every reader then filters the same stored relation.  Lost executors
+recompute their partitions from lineage.
 """
 
 from __future__ import annotations
@@ -10,8 +19,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from registrum.functions.codes import norm_cluster
 from registrum.operators import terminology
 from registrum.sources import staging
 from registrum.sources.readers import SourceTables
@@ -26,18 +38,37 @@ class Context:
         self.spark = spark
         self.base = base
         self.t = SourceTables(spark, base)
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """Build a shared frame once per job; later requests reuse the same DataFrame."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @cached_property
     def live_obs(self) -> DataFrame:
         return staging.live_observations_full(self.t.observation)
 
+    @cached_property
+    def coded_all(self) -> DataFrame:
+        """Live events matched to every cluster of the code set, stored once per job."""
+        return terminology.coded_events(self.live_obs, self.t.codeset, None) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+
     def coded(self, clusters: Sequence[str] | None = None) -> DataFrame:
-        return terminology.coded_events(self.live_obs, self.t.codeset, clusters)
+        if clusters is None:
+            return self.coded_all
+        wanted = sorted({c.strip().upper() for c in clusters})
+        if not wanted:
+            return self.coded_all.filter(F.lit(False))
+        return self.coded_all.filter(F.col("cluster_id").isin(wanted))
 
     @cached_property
     def staged_orders(self) -> DataFrame:
         return staging.stage_medication_orders(
-            self.t.medication_order, self.t.medication_statement, self.t.drug_dictionary)
+            self.t.medication_order, self.t.medication_statement, self.t.drug_dictionary
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def drug_orders(self, clusters: Sequence[str] | None = None) -> DataFrame:
         return terminology.medication_cluster_orders(self.staged_orders, self.t.codeset,
@@ -45,7 +76,8 @@ class Context:
 
     @cached_property
     def patient_records(self) -> DataFrame:
-        return staging.patient_records_by_person(self.t.patient, self.t.patient_person)
+        return staging.patient_records_by_person(self.t.patient, self.t.patient_person) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def sk_person(self) -> DataFrame:

@@ -68,7 +68,8 @@ def golden_demographics_frame(records: DataFrame, as_of: str = AS_OF) -> DataFra
 def golden_demographics(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     """Best gender, birth, death and age per person at ``as_of``."""
     ctx = as_context(spark, base)
-    return golden_demographics_frame(ctx.patient_records, as_of)
+    return ctx.memo(("golden_demographics", as_of),
+                    lambda: golden_demographics_frame(ctx.patient_records, as_of))
 
 
 def person_bridge(spark, base=None) -> DataFrame:
@@ -140,7 +141,8 @@ def registrations_frame(episodes: DataFrame, demographics: DataFrame) -> DataFra
 def registrations(spark, base=None) -> DataFrame:
     """Clean GP registration history per person."""
     ctx = as_context(spark, base)
-    return registrations_frame(ctx.t.episode_of_care, golden_demographics(ctx))
+    return ctx.memo("registrations", lambda: registrations_frame(ctx.t.episode_of_care,
+                                                                 golden_demographics(ctx)))
 
 
 def current_registrations(regs: DataFrame, as_of: str) -> DataFrame:
@@ -167,9 +169,9 @@ def practice_list_size(spark, base=None, as_of: str = AS_OF) -> DataFrame:
 
 def person_practice(ctx, as_of: str = AS_OF) -> DataFrame:
     """Each listed person's practice: the current registration started last."""
-    m = list_members(ctx, as_of)
-    return latest(m, ["person_id"], [F.col("start_date").desc(), F.col("id").desc()]) \
-        .select("person_id", "practice_code")
+    return ctx.memo(("person_practice", as_of), lambda: latest(
+        list_members(ctx, as_of), ["person_id"], [F.col("start_date").desc(), F.col("id").desc()])
+        .select("person_id", "practice_code"))
 
 
 def person_geography(spark, base=None) -> DataFrame:

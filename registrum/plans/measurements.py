@@ -59,7 +59,7 @@ def pair_blood_pressure(bp_events: DataFrame) -> DataFrame:
 def blood_pressure_readings(spark, base=None) -> DataFrame:
     """Paired blood-pressure readings per person and instant."""
     ctx = as_context(spark, base)
-    return pair_blood_pressure(bp_groups(ctx))
+    return ctx.memo("blood_pressure_readings", lambda: pair_blood_pressure(bp_groups(ctx)))
 
 
 BMI_BANDS = ((18.5, "underweight"), (25, "healthy"), (30, "overweight"), (35, "obese_1"),
@@ -80,6 +80,10 @@ def derived_bmi(spark, base=None) -> DataFrame:
     of every weight with every height).
     """
     ctx = as_context(spark, base)
+    return ctx.memo("derived_bmi", lambda: _derived_bmi(ctx))
+
+
+def _derived_bmi(ctx) -> DataFrame:
     ev = ctx.coded(["BMI_VAL", "WEIGHT", "HEIGHT"])
     demo = golden_demographics(ctx).select("person_id", "birth_year", "birth_month")
     recorded = (ev.filter((F.col("cluster_id") == "BMI_VAL") & F.col("result_value").isNotNull())

@@ -57,8 +57,8 @@ def role_latest(ctx, roles: dict[str, list[str]], as_of: str, time_col: str = "c
 
 
 def _age(ctx, as_of: str) -> DataFrame:
-    return golden_demographics(ctx, as_of=as_of).select(
-        "person_id", calendar_year_age(F.col("birth_year"), as_of).alias("age"))
+    return ctx.memo(("calendar_age", as_of), lambda: golden_demographics(ctx, as_of=as_of).select(
+        "person_id", calendar_year_age(F.col("birth_year"), as_of).alias("age")))
 
 
 def _after(d, r, tie_keeps: bool = False):
@@ -202,6 +202,10 @@ MATRIX_FLAGS = ("diab", "af", "hf", "hyp", "dep", "pall", "ast", "ckd", "chd", "
 
 def register_flags(ctx, as_of: str = AS_OF) -> DataFrame:
     """Per person, one boolean per register (only people on at least one list)."""
+    return ctx.memo(("register_flags", as_of), lambda: _register_flags(ctx, as_of))
+
+
+def _register_flags(ctx, as_of: str) -> DataFrame:
     parts = [
         diabetes_register(ctx, as_of=as_of).filter("on_register")
         .select("person_id", F.lit("diab").alias("flag")),
