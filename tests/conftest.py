@@ -42,3 +42,46 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def write_tables(spark, tmp_path):
+    """Write small source tables built by a test; tables not given are written empty.
+
+    Rows are dicts of the columns that matter to the test; the rest take the
+    declared type with NULL (or a neutral default for columns the sources
+    promise to fill).
+    """
+    import datetime as dt
+
+    from registrum.sources.schemas import SOURCES, reading_schema
+
+    defaults = {
+        "lds_start_date_time": dt.datetime(2026, 1, 1), "date_recorded": dt.datetime(2026, 1, 1),
+        "is_dummy_patient": False, "registered_practice_code": "P1",
+        "episode_type_source_code": "Regular", "organisation_code_publisher": "P1",
+        "cluster_description": "x", "code_description": "x", "source": "national", "bnf_name": "x",
+    }
+
+    def write(tables: dict) -> str:
+        folder = tmp_path / "tables"
+        for name, schema in SOURCES.items():
+            rows = tables.get(name, [])
+            full = []
+            for i, r in enumerate(rows):
+                row = []
+                for f in schema.fields:
+                    if f.name in r:
+                        row.append(r[f.name])
+                    elif f.name in defaults:
+                        row.append(defaults[f.name])
+                    elif f.name == "id":
+                        row.append(f"{name}-{i}")
+                    else:
+                        row.append(None)
+                full.append(tuple(row))
+            spark.createDataFrame(full, reading_schema(schema)).write.parquet(
+                str(folder / f"{name}.parquet"))
+        return str(folder)
+
+    return write
