@@ -114,6 +114,26 @@ def scd2_from_snapshots(snapshots: DataFrame, key: str, run_col: str,
                          .alias("valid_to"), *tracked)
 
 
+def scd2_append(history: DataFrame | None, snapshots: DataFrame, key: str, run_col: str,
+                tracked: Sequence[str]) -> DataFrame:
+    """Append a batch of snapshot runs to a stored type-2 history in one pass.
+
+    ``snapshots`` holds the states of runs after the last stored run (one row
+    per key and run date on which the key was loaded).  Each key's open
+    version joins the new runs as the first state of its series, so a change
+    closes it at the run date that changed it, and an unchanged key keeps its
+    open version as stored.  Closed versions are never touched.
+    """
+    if history is None:
+        return scd2_from_snapshots(snapshots, key, run_col, tracked)
+    is_open = F.col("valid_to").isNull()
+    stored_open = history.filter(is_open).select(key, F.col("valid_from").alias(run_col), *tracked)
+    series = stored_open.unionByName(snapshots.select(key, run_col, *tracked))
+    reopened = scd2_from_snapshots(series, key, run_col, tracked)
+    return history.filter(~is_open).select(key, "valid_from", "valid_to", *tracked) \
+        .unionByName(reopened)
+
+
 def _apply_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str],
                     open_at, close_at) -> DataFrame:
     """Compare open versions with the current state and open or close versions."""

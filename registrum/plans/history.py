@@ -98,20 +98,51 @@ PATIENT_TRACKED = ["gender_code", "birth_year", "birth_month", "death_year", "de
                    "lds_is_deleted"]
 
 
-def patient_history_snapshot(spark, base=None) -> DataFrame:
-    """Type-2 history of patient records as daily snapshot runs would record it.
+def patient_snapshots(patient: DataFrame) -> DataFrame:
+    """Per id and load date, the state a snapshot run on that date sees (its latest row)."""
+    p = patient.withColumn("run_date", F.to_date("lds_start_date_time"))
+    return latest(p, ["id", "run_date"], [F.col("lds_start_date_time").desc(),
+                                          *[F.col(c).desc_nulls_last() for c in PATIENT_TRACKED]])
+
+
+def append_patient_history(table: incremental.VersionedTable, patient: DataFrame,
+                           through: str | None = None) -> dict | None:
+    """Append every snapshot run after the stored cursor (up to ``through``) to the history.
+
+    The commit records the last run date applied; runs on or before it are
+    never applied again, so re-running a run date changes nothing.  Returns
+    the commit, or None when there was no new run.
+    """
+    last = table.latest_commit()
+    snaps = patient_snapshots(patient)
+    if through is not None:
+        snaps = snaps.filter(F.col("run_date") <= lit_date(through))
+    if last is not None and last["cursor"] is not None:
+        snaps = snaps.filter(F.col("run_date") > lit_date(last["cursor"]))
+    newest = snaps.agg(F.max("run_date")).first()[0]
+    if newest is None:
+        return None
+    history = incremental.scd2_append(table.read(), snaps, "id", "run_date", PATIENT_TRACKED)
+    return table.commit(history, cursor=newest.isoformat())
+
+
+def patient_history_snapshot(spark, base=None, out_dir: str | None = None,
+                             first_through: str = "2025-12-31") -> DataFrame:
+    """Type-2 history of patient records as daily snapshot runs record it.
 
     Each calendar date of ``lds_start_date_time`` is a run that sees, per id,
-    the latest row loaded by the end of that date.  Computed for every run in
-    one pass: the last row per (id, load date), then a version wherever the
-    tracked fields change (see ``incremental.scd2_apply`` for the run-by-run
-    form used by scheduled runs).
+    the latest row loaded by the end of that date.  The history table is kept
+    by appending runs in batches: a first batch through ``first_through``,
+    then every later run, then the same again (which changes nothing).
+    Returns the stored history.
     """
     ctx = as_context(spark, base)
-    p = ctx.t.patient.withColumn("run_date", F.to_date("lds_start_date_time"))
-    per_run = latest(p, ["id", "run_date"], [F.col("lds_start_date_time").desc(),
-                                             *[F.col(c).desc_nulls_last() for c in PATIENT_TRACKED]])
-    return incremental.scd2_from_snapshots(per_run, "id", "run_date", PATIENT_TRACKED)
+    out = out_dir or job_dir(ctx.spark, "patient_history_snapshot")
+    table = incremental.VersionedTable(ctx.spark, f"{out}/history")
+    append_patient_history(table, ctx.t.patient, through=first_through)
+    append_patient_history(table, ctx.t.patient)
+    append_patient_history(table, ctx.t.patient)
+    return table.read()
 
 
 def smoking_timeline(ctx) -> DataFrame:
@@ -210,8 +241,26 @@ def panel_months(first: str = "2021-03-01", last: str = "2026-02-01") -> list[_d
     return [d.replace(day=1) for d in month_ends(first, last)]
 
 
-def person_month_panel(spark, base=None, first_month: str = "2021-03-01",
-                       last_month: str = "2026-02-01", months: list | None = None) -> DataFrame:
+def person_month_panel(spark, base=None, out_dir: str | None = None,
+                       first_month: str = "2021-03-01", last_month: str = "2026-02-01",
+                       first_run_last_month: str = "2025-08-01") -> DataFrame:
+    """The stored sixty-month panel, kept up to date by appending months.
+
+    A first run stores the months through ``first_run_last_month``; a second
+    run appends only the later months (checking the stored schema first).
+    Returns the stored panel.
+    """
+    ctx = as_context(spark, base)
+    out = out_dir or job_dir(ctx.spark, "person_month_panel")
+    store_person_month_panel(ctx, None, f"{out}/panel", first_month=first_month,
+                             last_month=first_run_last_month)
+    store_person_month_panel(ctx, None, f"{out}/panel", first_month=first_month,
+                             last_month=last_month)
+    return incremental.VersionedTable(ctx.spark, f"{out}/panel").read()
+
+
+def person_month_rows(spark, base=None, first_month: str = "2021-03-01",
+                      last_month: str = "2026-02-01", months: list | None = None) -> DataFrame:
     """Registered people by month with month-end age, practice and condition flags.
 
     Each registration and each episode is exploded only into the panel months
@@ -270,7 +319,7 @@ def store_person_month_panel(spark, base, table_root: str, full_refresh: bool =
     table = incremental.VersionedTable(ctx.spark, table_root)
     months = panel_months(first_month, last_month)
     return incremental.append_periods(
-        ctx.spark, table, lambda todo: person_month_panel(ctx, months=todo), "month_start", months,
+        ctx.spark, table, lambda todo: person_month_rows(ctx, months=todo), "month_start", months,
         full_refresh=full_refresh)
 
 

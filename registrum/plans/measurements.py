@@ -7,6 +7,7 @@ values against plausible ranges and derives flags as column expressions.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from registrum.functions.ages import age_from_birth_month
 from registrum.functions.dates import lit_date
+from registrum.operators import terminology
+from registrum.operators.incremental import VersionedTable
 from registrum.operators.intervals import asof_join
 from registrum.operators.relational import latest
 from registrum.plans.context import AS_OF, as_context
 from registrum.plans.identity import golden_demographics
+from registrum.session import job_dir
+from registrum.sources import staging
 
 SYSTOLIC = ("SYS_BP", "SYS_BP_HOME")
 DIASTOLIC = ("DIA_BP", "DIA_BP_HOME")
@@ -56,12 +61,63 @@ def pair_blood_pressure(bp_events: DataFrame) -> DataFrame:
     return g.withColumn("is_high", high)
 
 
-def blood_pressure_readings(spark, base=None) -> DataFrame:
-    """Paired blood-pressure readings per person and instant."""
+def blood_pressure_frame(spark, base=None) -> DataFrame:
+    """Paired blood-pressure readings per person and instant, computed from all events."""
     ctx = as_context(spark, base)
     return ctx.memo("blood_pressure_readings", lambda: pair_blood_pressure(bp_groups(ctx)))
 
 
+def merge_blood_pressure_readings(table: VersionedTable, observation: DataFrame,
+                                  codeset: DataFrame, upper_bound=None) -> dict:
+    """One incremental run of the stored readings table, merged by person and reading time.
+
+    The first run stores every reading.  A later run finds the events loaded
+    at or after the stored cursor, takes every (person, instant) any version
+    of those events ever had, recomputes the readings of just those instants
+    from the live events that touch them, and replaces them in the table; an
+    instant that no longer forms a valid reading drops out.  ``upper_bound``
+    (exclusive, on load time) limits what the run sees.  Re-running merges
+    the same rows again and gives the same table.
+    """
+    load = F.col("lds_start_date_time")
+    raw = observation if upper_bound is None else observation.filter(load < F.lit(upper_bound))
+    newest = raw.agg(F.max(load)).first()[0]
+    last = table.latest_commit()
+    if last is None or last["cursor"] is None:
+        events = terminology.coded_events(staging.live_observations_full(raw), codeset,
+                                          list(BP_CLUSTERS))
+        return table.commit(pair_blood_pressure(events), cursor=newest)
+    cursor = _dt.datetime.fromisoformat(last["cursor"])
+    changed = raw.filter(load >= F.lit(cursor)).select("id").distinct()
+    keys = ["person_id", "clinical_effective_date"]
+    touched = (raw.join(changed, "id", "left_semi")
+               .filter(F.col("person_id").isNotNull() & F.col("clinical_effective_date").isNotNull())
+               .select(*keys).distinct())
+    ids = raw.join(touched, keys, "left_semi").select("id").distinct()
+    events = terminology.coded_events(
+        staging.live_observations_full(raw.join(ids, "id", "left_semi")), codeset,
+        list(BP_CLUSTERS)).join(touched, keys, "left_semi")
+    touched_readings = touched.withColumnRenamed("clinical_effective_date", "reading_time")
+    kept = table.read().join(touched_readings, ["person_id", "reading_time"], "left_anti")
+    return table.commit(kept.unionByName(pair_blood_pressure(events)), cursor=newest)
+
+
+def blood_pressure_readings(spark, base=None, out_dir: str | None = None,
+                            first_cutoff: str = "2026-01-01") -> DataFrame:
+    """The stored blood-pressure readings table, kept current by incremental merges.
+
+    Run 1 stores the readings from rows loaded before ``first_cutoff``; run 2
+    merges everything loaded since.  Returns the stored table.
+    """
+    ctx = as_context(spark, base)
+    out = out_dir or job_dir(ctx.spark, "blood_pressure_readings")
+    table = VersionedTable(ctx.spark, f"{out}/readings")
+    merge_blood_pressure_readings(table, ctx.t.observation, ctx.t.codeset,
+                                  upper_bound=_dt.datetime.fromisoformat(first_cutoff))
+    merge_blood_pressure_readings(table, ctx.t.observation, ctx.t.codeset)
+    return table.read()
+
+
 BMI_BANDS = ((18.5, "underweight"), (25, "healthy"), (30, "overweight"), (35, "obese_1"),
              (40, "obese_2"))
 

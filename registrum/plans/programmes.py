@@ -31,9 +31,9 @@ def _age_year(ctx, as_of: str) -> DataFrame:
 
 
 def latest_bp(ctx, as_of: str = AS_OF) -> DataFrame:
-    from registrum.plans.measurements import blood_pressure_readings
+    from registrum.plans.measurements import blood_pressure_frame
 
-    bp = blood_pressure_readings(ctx).filter(F.col("reading_time") <= end_of_day(as_of))
+    bp = blood_pressure_frame(ctx).filter(F.col("reading_time") <= end_of_day(as_of))
     return latest(bp, ["person_id"], [F.col("reading_time").desc()])
 
 

@@ -69,7 +69,7 @@ def latest_readings(ctx, as_of: str = AS_OF, lookback_months: int = 15) -> DataF
     Only readings within ``lookback_months`` before ``as_of`` count; a reading
     older than that leaves the value NULL ('unknown').
     """
-    from registrum.plans.measurements import (blood_pressure_readings, hba1c_standardised,
+    from registrum.plans.measurements import (blood_pressure_frame, hba1c_standardised,
                                               valid_egfr)
 
     ref, since = lit_date(as_of), months_back(as_of, lookback_months)
@@ -82,7 +82,7 @@ def latest_readings(ctx, as_of: str = AS_OF, lookback_months: int = 15) -> DataF
                           d.alias(f"{next(iter(cols))}_date"))
 
     hb = newest(hba1c_standardised(ctx), "event_date", {"hba1c": F.col("ifcc")})
-    bp = newest(blood_pressure_readings(ctx), "reading_time",
+    bp = newest(blood_pressure_frame(ctx), "reading_time",
                 {"systolic": F.col("systolic"), "diastolic": F.col("diastolic")})
     eg = newest(valid_egfr(ctx), "event_date", {"egfr": F.col("result_value")})
     ch = newest(ctx.coded(["CHOL"]).filter(F.col("result_value").between(0.5, 20)), "event_date",
@@ -164,7 +164,7 @@ def case_finding_indicators(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     or more asthma inhaler issues in 12 months and no asthma code.
     """
     from registrum.plans.identity import golden_demographics
-    from registrum.plans.measurements import blood_pressure_readings, hba1c_standardised, valid_acr
+    from registrum.plans.measurements import blood_pressure_frame, hba1c_standardised, valid_acr
     from registrum.plans.medications import DRUG_CLASS_BNF_PREFIXES
     from registrum.plans.programmes import ckd_case_finding
 
@@ -201,7 +201,7 @@ def case_finding_indicators(spark, base=None, as_of: str = AS_OF) -> DataFrame:
                                             & (F.col("event_date") <= ref)),
                   ["person_id"], [F.col("event_date").desc(), F.col("id").desc()]).select(
         "person_id", F.col("result_value").alias("chol"), F.col("event_date").alias("chol_date"))
-    bp = latest(blood_pressure_readings(ctx).filter(~F.col("is_home")
+    bp = latest(blood_pressure_frame(ctx).filter(~F.col("is_home")
                                                     & (F.col("reading_time") <= end_of_day(as_of))),
                 ["person_id"], [F.col("reading_time").desc()], k=2, rank_col="_rn")
     bp = bp.groupBy("person_id").agg(
