@@ -43,8 +43,13 @@ class VersionedTable:
         c = self.latest_commit()
         return None if c is None else self.spark.read.parquet(c["path"])
 
-    def commit(self, df: DataFrame, cursor=None, partition_by: Sequence[str] = ()) -> dict:
-        """Write ``df`` as the next version, then record the commit."""
+    def commit(self, df: DataFrame, cursor=None, partition_by: Sequence[str] = (),
+               batch_id: int | None = None) -> dict:
+        """Write ``df`` as the next version, then record the commit.
+
+        ``batch_id`` records which streaming micro-batch produced the version,
+        so a batch replayed after a restart can be recognised and skipped.
+        """
         last = self.latest_commit()
         version = 1 if last is None else last["version"] + 1
         path = f"{self.root}/version={version:06d}-{uuid.uuid4().hex[:8]}"
@@ -53,7 +58,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         record = {"version": version, "path": path,
-                  "cursor": None if cursor is None else str(cursor)}
+                  "cursor": None if cursor is None else str(cursor), "batch_id": batch_id}
         (self.spark.createDataFrame([(json.dumps(record),)], "record string")
          .coalesce(1).write.mode("append").json(f"{self.root}/_commits"))
         return record

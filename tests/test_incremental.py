@@ -67,3 +67,25 @@ def test_scd2_append_in_batches_equals_one_pass(spark):
         ("p1", dt.date(2024, 1, 1), dt.date(2024, 1, 5), "F"),
         ("p1", dt.date(2024, 1, 5), dt.date(2024, 1, 12), "M"),
         ("p1", dt.date(2024, 1, 12), None, "F")]
+
+
+def test_streaming_upsert_resumes_without_repeating(spark, tmp_path):
+    from registrum.streaming.observations import merge_batch, start_observation_upsert
+
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+    first = [("o1", 1, TS(2025, 1, 1), "c", 1.0, T0, None), ("o2", 1, TS(2025, 1, 2), "c", 2.0, T0, None)]
+    second = [("o1", 1, TS(2025, 1, 1), "c", 5.0, T1, None),     # corrected re-send wins
+              ("o2", 1, TS(2025, 1, 2), "c", 2.0, T1, True),     # delete keeps its flag
+              ("o3", 2, TS(2025, 1, 3), "c", 3.0, T1, None)]
+    _obs(spark, first).coalesce(1).write.parquet(f"{landing}/part1")
+    q = start_observation_upsert(spark, f"{landing}/*", target, ckpt)
+    q.awaitTermination()
+    _obs(spark, second).coalesce(1).write.parquet(f"{landing}/part2")
+    q = start_observation_upsert(spark, f"{landing}/*", target, ckpt)   # restart after a stop
+    q.awaitTermination()
+    table = VersionedTable(spark, target)
+    got = sorted((r.id, r.result_value, r.lds_is_deleted) for r in table.read().collect())
+    assert got == [("o1", 5.0, None), ("o2", 2.0, True), ("o3", 3.0, None)]
+    last = table.latest_commit()
+    assert merge_batch(table, _obs(spark, second), last["batch_id"]) is None   # a replay is skipped
+    assert table.latest_commit()["version"] == last["version"]
