@@ -33,14 +33,16 @@ def split_schema_failures(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
 
 
 def live_observations_full(observation: DataFrame) -> DataFrame:
-    """Live observation versions with every source column plus the derived dates.
+    """Live observation versions (every source column but the display text) plus dates.
 
     The latest load per id wins; it is dropped when deleted, when it has no
     person or when it belongs to the placeholder record ``'1'``.  Adds
     ``event_date`` (clinical date, clamped to the recorded date, 1900-01-01
     when missing), ``clinical_date`` (raw clinical date) and ``unit``.
     """
-    live = live_rows(observation)
+    # The free-text display is the widest column and no job reads it; dropping it
+    # before the deduplication keeps it out of the scan and the shuffle.
+    live = live_rows(observation.drop("mapped_concept_display"))
     live = live.filter(F.col("person_id").isNotNull()
                        & (F.coalesce(F.col("patient_id"), F.lit("")) != PLACEHOLDER_PATIENT_ID))
     return live.withColumns({
@@ -97,7 +99,7 @@ def stage_medication_orders(order: DataFrame, statement: DataFrame,
     lower-cased; ``bnf_code`` comes from the drug dictionary (NULL for drugs
     it does not list, which are kept).
     """
-    orders = live_rows(order).filter(F.col("clinical_effective_date").isNotNull())
+    orders = live_rows(order.drop("dose")).filter(F.col("clinical_effective_date").isNotNull())
     stmts = live_medication_statements(statement).select(
         F.col("id").alias("medication_statement_id"),
         F.lower(F.trim("authorisation_type_code")).alias("authorisation_type"))
