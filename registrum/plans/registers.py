@@ -66,13 +66,48 @@ def _after(d, r, tie_keeps: bool = False):
     return r.isNull() | ((d >= r) if tie_keeps else (d > r))
 
 
+def diabetes_rule(d, r, age):
+    """On the diabetes register: an unresolved diagnosis at age 17 or over."""
+    return d.isNotNull() & _after(d, r) & (age >= 17)
+
+
+def unresolved_rule(spec: UnresolvedSpec, d, r, age):
+    """On an unresolved-type register under ``spec``."""
+    on = d.isNotNull() & _after(d, r, spec.tie_keeps)
+    if spec.min_age is not None:
+        on = on & (age >= spec.min_age)
+    if spec.diagnosed_from is not None:
+        on = on & (d >= lit_ts(f"{spec.diagnosed_from}T00:00:00"))
+    return on
+
+
+def asthma_rule(d, r, age, recent_drug):
+    """On the asthma register: unresolved asthma, age 6 or over, an inhaler in 12 months."""
+    return d.isNotNull() & _after(d, r) & (age >= 6) & F.coalesce(recent_drug, F.lit(False))
+
+
+def ckd_rule(d, stage_1_2, r, age):
+    """On the CKD register: latest stage 3-5 code after any stage 1-2 code and resolution."""
+    return d.isNotNull() & _after(d, stage_1_2) & _after(d, r) & (age >= 18)
+
+
+def asthma_drugs(ctx, as_of: str) -> DataFrame:
+    """Per person, the latest asthma drug issue and whether one falls in the last 12 months."""
+    ref = lit_date(as_of)
+    return ctx.memo(("asthma_drugs", as_of), lambda: (
+        ctx.drug_orders(["AST_DRUG"]).filter(F.col("order_date") <= ref)
+        .groupBy("person_id").agg(
+            F.max("order_date").alias("latest_drug_date"),
+            F.bool_or(F.col("order_date") >= months_back(as_of, 12)).alias("recent_drug"))))
+
+
 def diabetes_register(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     """Unresolved diabetes, age 17+, type from the later subtype code (type 1 on a tie)."""
     ctx = as_context(spark, base)
     ev = role_latest(ctx, {"latest_diagnosis": ["DIAB_DX"], "latest_resolved": ["DIAB_RES"],
                            "t1": ["DIAB_T1"], "t2": ["DIAB_T2"]}, as_of)
     ev = ev.filter(F.col("latest_diagnosis").isNotNull()).join(_age(ctx, as_of), "person_id", "left")
-    on = _after(F.col("latest_diagnosis"), F.col("latest_resolved")) & (F.col("age") >= 17)
+    on = diabetes_rule(F.col("latest_diagnosis"), F.col("latest_resolved"), F.col("age"))
     t1, t2 = F.col("t1"), F.col("t2")
     dtype = (F.when(t1.isNotNull() & (t2.isNull() | (t1 >= t2)), "type1")
              .when(t2.isNotNull(), "type2").otherwise("unknown"))
@@ -93,11 +128,7 @@ def unresolved_registers(spark, base=None, as_of: str = AS_OF,
     rows = []
     for s in specs:
         d, r = F.col(f"{s.name}_d"), F.col(f"{s.name}_r")
-        on = _after(d, r, s.tie_keeps)
-        if s.min_age is not None:
-            on = on & (F.col("age") >= s.min_age)
-        if s.diagnosed_from is not None:
-            on = on & (d >= lit_ts(f"{s.diagnosed_from}T00:00:00"))
+        on = unresolved_rule(s, d, r, F.col("age"))
         rows.append(F.struct(F.lit(s.name).alias("register"), d.alias("latest_diagnosis"),
                              r.alias("latest_resolved"),
                              F.coalesce(on, F.lit(False)).alias("on_register")))
@@ -122,14 +153,10 @@ def asthma_register(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     ctx = as_context(spark, base)
     ev = role_latest(ctx, {"latest_diagnosis": ["AST_DX"], "latest_resolved": ["AST_RES"]}, as_of)
     ev = ev.filter(F.col("latest_diagnosis").isNotNull())
-    ref = lit_date(as_of)
-    drugs = (ctx.drug_orders(["AST_DRUG"]).filter(F.col("order_date") <= ref)
-             .groupBy("person_id").agg(
-                 F.max("order_date").alias("latest_drug_date"),
-                 F.bool_or(F.col("order_date") >= months_back(as_of, 12)).alias("recent_drug")))
-    out = ev.join(_age(ctx, as_of), "person_id", "left").join(drugs, "person_id", "left")
-    on = (_after(F.col("latest_diagnosis"), F.col("latest_resolved")) & (F.col("age") >= 6)
-          & F.coalesce(F.col("recent_drug"), F.lit(False)))
+    out = ev.join(_age(ctx, as_of), "person_id", "left").join(asthma_drugs(ctx, as_of),
+                                                              "person_id", "left")
+    on = asthma_rule(F.col("latest_diagnosis"), F.col("latest_resolved"), F.col("age"),
+                     F.col("recent_drug"))
     return out.select("person_id", "latest_diagnosis", "latest_drug_date",
                       F.coalesce(on, F.lit(False)).alias("on_register"))
 
@@ -155,9 +182,8 @@ def ckd_register(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     ev = role_latest(ctx, {"latest_stage_3_5": ["CKD_DX"], "latest_stage_1_2": ["CKD_12"],
                            "latest_resolved": ["CKD_RES"]}, as_of)
     ev = ev.filter(F.col("latest_stage_3_5").isNotNull()).join(_age(ctx, as_of), "person_id", "left")
-    d = F.col("latest_stage_3_5")
-    on = _after(d, F.col("latest_stage_1_2")) & _after(d, F.col("latest_resolved")) \
-        & (F.col("age") >= 18)
+    on = ckd_rule(F.col("latest_stage_3_5"), F.col("latest_stage_1_2"),
+                  F.col("latest_resolved"), F.col("age"))
     return ev.select("person_id", "latest_stage_3_5", "latest_stage_1_2", "latest_resolved",
                      F.coalesce(on, F.lit(False)).alias("on_register"))
 
@@ -206,22 +232,43 @@ def register_flags(ctx, as_of: str = AS_OF) -> DataFrame:
 
 
 def _register_flags(ctx, as_of: str) -> DataFrame:
-    parts = [
-        diabetes_register(ctx, as_of=as_of).filter("on_register")
-        .select("person_id", F.lit("diab").alias("flag")),
-        unresolved_registers(ctx, as_of=as_of).filter("on_register")
-        .select("person_id", F.col("register").alias("flag")),
-        asthma_register(ctx, as_of=as_of).filter("on_register")
-        .select("person_id", F.lit("ast").alias("flag")),
-        ckd_register(ctx, as_of=as_of).filter("on_register")
-        .select("person_id", F.lit("ckd").alias("flag")),
-        ever_registers(ctx, as_of=as_of).select("person_id", F.col("register").alias("flag")),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    return long.groupBy("person_id").agg(
-        *[F.bool_or(F.col("flag") == name).alias(name) for name in MATRIX_FLAGS])
+    """All register flags from one conditional aggregate per person.
+
+    Every register's evidence is a latest timestamp per cluster role (or, for
+    never-resolved conditions, any event dated by ``as_of``), so a single
+    ``groupBy`` over the coded events of all the clusters involved yields a
+    wide row per person; one age join and one asthma-drug join complete it and
+    each rule is a column expression.
+    """
+    eod, ref = end_of_day(as_of), lit_date(as_of)
+    roles = {"diab_d": "DIAB_DX", "diab_r": "DIAB_RES", "ast_d": "AST_DX", "ast_r": "AST_RES",
+             "ckd_d": "CKD_DX", "ckd_12": "CKD_12", "ckd_r": "CKD_RES"}
+    for spec in UNRESOLVED_REGISTERS:
+        roles[f"{spec.name}_d"] = spec.diagnosis
+        roles[f"{spec.name}_r"] = spec.resolution
+    clusters = sorted({*roles.values(), *EVER_REGISTERS.values()})
+    cl, ts = F.col("cluster_id"), F.col("clinical_ts")
+    wide = ctx.coded(clusters).groupBy("person_id").agg(
+        *[F.max(F.when((cl == c) & (ts <= eod), ts)).alias(n) for n, c in roles.items()],
+        *[F.bool_or((cl == c) & (F.col("event_date") <= ref)).alias(f"ever_{n}")
+          for n, c in EVER_REGISTERS.items()])
+    wide = (wide.join(_age(ctx, as_of), "person_id", "left")
+            .join(asthma_drugs(ctx, as_of), "person_id", "left"))
+    age = F.col("age")
+    rules = {
+        "diab": diabetes_rule(F.col("diab_d"), F.col("diab_r"), age),
+        **{s.name: unresolved_rule(s, F.col(f"{s.name}_d"), F.col(f"{s.name}_r"), age)
+           for s in UNRESOLVED_REGISTERS},
+        "ast": asthma_rule(F.col("ast_d"), F.col("ast_r"), age, F.col("recent_drug")),
+        "ckd": ckd_rule(F.col("ckd_d"), F.col("ckd_12"), F.col("ckd_r"), age),
+        **{n: F.col(f"ever_{n}") for n in EVER_REGISTERS},
+    }
+    out = wide.select("person_id", *[F.coalesce(rules[n], F.lit(False)).alias(n)
+                                     for n in MATRIX_FLAGS])
+    any_flag = F.lit(False)
+    for n in MATRIX_FLAGS:
+        any_flag = any_flag | F.col(n)
+    return out.filter(any_flag)
 
 
 def condition_matrix(spark, base=None, as_of: str = AS_OF) -> DataFrame:
