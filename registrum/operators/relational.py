@@ -62,6 +62,20 @@ def live_rows(df: DataFrame, key: str = "id", load_col: str = "lds_start_date_ti
     return latest_version(df, key, load_col).filter(is_live(deleted_col))
 
 
+def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key``, with left rows whose key is NULL routed around the join.
+
+    A NULL key never matches, but in a shuffled join every NULL-key row would
+    hash to the same reducer; rows without a key are instead appended with
+    the right side's columns NULL.
+    """
+    extra = [f for f in right.schema.fields if f.name != key]
+    keyed = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    unkeyed = left.filter(F.col(key).isNull()).withColumns(
+        {f.name: F.lit(None).cast(f.dataType) for f in extra})
+    return keyed.unionByName(unkeyed)
+
+
 def nvl_greatest(*cols: Column) -> Column:
     """Greatest of the non-NULL inputs (NULL when all are NULL)."""
     return F.greatest(*cols)

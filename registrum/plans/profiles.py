@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrum.functions.dates import lit_date, months_back
-from registrum.operators.relational import latest
+from registrum.operators.relational import latest, left_join_nullable_key
 from registrum.plans.context import AS_OF, as_context
 
 
@@ -31,7 +31,7 @@ def person_profile(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     geo = person_geography(ctx).select("person_id", "lsoa_code", "postcode_hash")
     dwelling = (geo.filter(F.col("postcode_hash").isNotNull())
                 .groupBy("postcode_hash").agg(F.count_distinct("person_id").alias("household_size")))
-    geo = geo.join(dwelling, "postcode_hash", "left")
+    geo = left_join_nullable_key(geo, dwelling, "postcode_hash")
     eth = latest_ethnicity(ctx).select("person_id", "ethnicity")
     smoke = smoking_status_frame(ctx, as_of).select("person_id",
                                                     F.col("status").alias("smoking_status"))
@@ -107,5 +107,14 @@ def behavioural_risk(spark, base=None, as_of: str = AS_OF, lookback_months: int
                      n.cast("int").alias("n_risk_factors"), points.cast("int").alias("risk_points"))
     level = (F.when(F.col("risk_points") >= 5, "high").when(F.col("risk_points") >= 2, "moderate")
              .otherwise("low"))
-    w = Window.partitionBy("practice_code").orderBy(F.col("risk_points").desc())
-    return out.withColumns({"risk_level": level, "risk_rank": F.dense_rank().over(w)})
+    # A dense rank depends only on the distinct point totals of the practice, so
+    # those are ranked (at most one row per practice and total) and joined back:
+    # no practice's people are ever sorted in one task.  The ranked table is
+    # bounded by practices x possible totals (16 combinations of four factors),
+    # so it is broadcast.
+    levels = out.select("practice_code", "risk_points").distinct()
+    levels = levels.withColumn("risk_rank", F.dense_rank().over(
+        Window.partitionBy("practice_code").orderBy(F.col("risk_points").desc())))
+    return (out.join(F.broadcast(levels), ["practice_code", "risk_points"], "left")
+            .withColumn("risk_level", level)
+            .select(*out.columns, "risk_level", "risk_rank"))

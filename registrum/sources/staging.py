@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrum.functions.codes import norm_unit
 from registrum.functions.dates import event_date
-from registrum.operators.relational import is_live, latest, live_rows
+from registrum.operators.relational import is_live, latest, left_join_nullable_key, live_rows
 from registrum.sources import schemas
 
 PLACEHOLDER_PATIENT_ID = "1"
@@ -104,7 +104,7 @@ def stage_medication_orders(order: DataFrame, statement: DataFrame,
         F.col("id").alias("medication_statement_id"),
         F.lower(F.trim("authorisation_type_code")).alias("authorisation_type"))
     dic = drug_dictionary.select(F.col("snomed_code").alias("mapped_concept_code"), "bnf_code")
-    return (orders.join(stmts, "medication_statement_id", "left")
+    return (left_join_nullable_key(orders, stmts, "medication_statement_id")
             .join(dic, "mapped_concept_code", "left")
             .select("id", "person_id", F.to_date("clinical_effective_date").alias("order_date"),
                     "mapped_concept_code", "bnf_code", "authorisation_type",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from registrum.functions.codes import clean_icd10
 from registrum.functions.dates import event_date, mid_month_date, week_ending_sunday
 from registrum.operators.intervals import apportion_by_month, asof_join, constant_count_intervals
-from registrum.operators.relational import latest, live_rows
+from registrum.operators.relational import latest, left_join_nullable_key, live_rows
 from registrum.plans.history import episodes_frame
 
 D = dt.date
@@ -128,3 +128,13 @@ def test_episodes_same_day_resolution_follows_onset(spark):
     assert got == [(1, 1, D(2020, 1, 1), D(2020, 1, 1), 1),
                    (1, 2, D(2021, 1, 1), None, 2),
                    (2, 1, D(2022, 1, 1), None, 1)]
+
+
+def test_left_join_nullable_key_equals_left_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "z")],
+                                 "i int, k string")
+    right = spark.createDataFrame([("a", 10), ("b", 20), ("b", 21)], "k string, v int")
+    got = sorted(tuple(r) for r in left_join_nullable_key(left, right, "k")
+                 .select("i", "k", "v").collect())
+    want = sorted(tuple(r) for r in left.join(right, "k", "left").select("i", "k", "v").collect())
+    assert got == want
