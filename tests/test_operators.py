@@ -138,3 +138,12 @@ def test_left_join_nullable_key_equals_left_join(spark):
                  .select("i", "k", "v").collect())
     want = sorted(tuple(r) for r in left.join(right, "k", "left").select("i", "k", "v").collect())
     assert got == want
+
+
+def test_live_rows_tie_on_load_time_keeps_the_copy_with_values(spark):
+    rows = [("a", None, TS(2024, 1, 1)), ("a", 7, TS(2024, 1, 1)),   # copies tied on load time
+            ("b", 3, TS(2024, 1, 1)), ("b", None, TS(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "id string, age int, lds_start_date_time timestamp_ntz")
+    df = df.withColumn("lds_is_deleted", F.lit(None).cast("boolean"))
+    got = sorted((r.id, r.age) for r in live_rows(df).collect())
+    assert got == [("a", 7), ("b", 3)]
