@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,3 +58,35 @@ def display_key(id_col: Column) -> Column:
     h = F.lpad(F.reverse(F.hex(id_col.cast("string"))), 16, "0")
     return F.concat_ws("-", F.substring(h, 1, 4), F.substring(h, 5, 4),
                        F.substring(h, 9, 4), F.substring(h, 13, 1000))
+
+
+def clean_org_code(df: DataFrame, col: str, known: DataFrame, known_col: str = "org_code",
+                   out_col: str | None = None) -> DataFrame:
+    """Keep an organisation code that ``known`` lists, else its first three characters.
+
+    Provider sites are often recorded with a site suffix; the trust code is
+    the first three characters.  ``known`` is the organisation dictionary (a
+    table bounded by the number of organisations).
+    """
+    codes = known.select(F.upper(F.trim(F.col(known_col))).alias("_known")).distinct() \
+        .withColumn("_is_known", F.lit(True))
+    c = F.upper(F.trim(F.col(col)))
+    out = df.withColumn("_code", c).join(codes, F.col("_code") == F.col("_known"), "left")
+    cleaned = F.when(F.col("_is_known"), F.col("_code")).otherwise(F.substring("_code", 1, 3))
+    return out.withColumn(out_col or col, F.when(F.col("_code").isNotNull(), cleaned)) \
+        .drop("_code", "_known", "_is_known")
+
+
+def clean_name(name: Column, fallback: Column | None = None,
+               acronyms: Sequence[str] = ("GP", "NHS", "PCN", "UK")) -> Column:
+    """A display name: title case, surrounding dots and spaces trimmed, acronyms restored.
+
+    ``fallback`` is used when the name is NULL or blank.
+    """
+    raw = F.trim(name)
+    if fallback is not None:
+        raw = F.when(raw.isNull() | (F.length(raw) == 0), F.trim(fallback)).otherwise(raw)
+    out = F.initcap(F.lower(F.regexp_replace(raw, r"^[.\s]+|[.\s]+$", "")))
+    for a in acronyms:
+        out = F.regexp_replace(out, rf"\b{a.capitalize()}\b", a)
+    return out

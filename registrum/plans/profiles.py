@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrum.functions.dates import lit_date, months_back
+from registrum.functions.ages import age_attributes, school_age_flags
+from registrum.functions.dates import lit_date, months_back, safe_make_date
 from registrum.operators.relational import latest, left_join_nullable_key
+from registrum.operators.rules import band_score
 from registrum.plans.context import AS_OF, as_context
 
 
@@ -41,8 +43,14 @@ def person_profile(spark, base=None, as_of: str = AS_OF) -> DataFrame:
            .join(flags, "person_id", "left"))
     on = [F.coalesce(F.col(n), F.lit(False)).alias(f"on_{n}_register") for n in MATRIX_FLAGS]
     n = sum(F.coalesce(F.col(c), F.lit(False)).cast("int") for c in MATRIX_FLAGS)
+    birth = safe_make_date(F.col("birth_year"), F.coalesce(F.col("birth_month"), F.lit(1)))
+    ages = age_attributes(birth, lit_date(as_of), F.col("death_date"))
+    school = school_age_flags(birth, lit_date(as_of))
+    bands = [ages[b].alias(b) for b in ("age_band_5y", "age_band_nhs", "age_band_esp",
+                                        "age_life_stage")]
     return out.select(
-        "person_id", "gender", "birth_year", "birth_month", "age", "death_date", "is_deceased",
+        "person_id", "gender", "birth_year", "birth_month", "age", *bands,
+        *[c.alias(k) for k, c in school.items()], "death_date", "is_deceased",
         "practice_code", F.coalesce(F.col("is_registered"), F.lit(False)).alias("is_registered"),
         "lsoa_code", F.col("household_size").cast("int").alias("household_size"),
         F.coalesce(F.col("ethnicity"), F.lit("unknown")).alias("ethnicity"),
@@ -50,10 +58,11 @@ def person_profile(spark, base=None, as_of: str = AS_OF) -> DataFrame:
         *on, n.cast("int").alias("n_conditions"))
 
 
-# Alcohol evidence: AUDIT-C scores (0-12, value on the code) and coded drinking
-# levels; a score of 5 or more, or a higher-risk code, is increasing risk.
+# Alcohol evidence: AUDIT-C scores (0-12, value on the code, banded by the
+# published cut points) and coded drinking levels; increasing risk (a score of
+# 5 or more) and above count as a lifestyle risk.
 ALCOHOL_CLUSTERS = {"audit_c": "ALC_AUDITC", "higher_risk": "ALC_HIGHER", "non_drinker": "ALC_NON"}
-AUDIT_C_RISK = 5
+ALCOHOL_RISK_BANDS = ("increasing_risk", "higher_risk", "possible_dependence")
 
 # Points per lifestyle risk factor, used to rank people for intervention.
 RISK_POINTS = {"current_smoker": 3, "severe_obesity": 3, "obesity": 2, "alcohol_risk": 2}
@@ -83,9 +92,8 @@ def behavioural_risk(spark, base=None, as_of: str = AS_OF, lookback_months: int
     is_score = F.col("cluster_id") == ALCOHOL_CLUSTERS["audit_c"]
     alc = latest(alc.filter(~is_score | F.col("result_value").between(0, 12)), ["person_id"],
                  [F.col("event_date").desc(), F.col("id").desc()])
-    alc_status = (F.when(is_score & (F.col("result_value") >= AUDIT_C_RISK), "increasing_risk")
-                  .when(is_score, "lower_risk")
-                  .when(F.col("cluster_id") == ALCOHOL_CLUSTERS["higher_risk"], "increasing_risk")
+    alc_status = (F.when(is_score, band_score(F.col("result_value"), "audit_c"))
+                  .when(F.col("cluster_id") == ALCOHOL_CLUSTERS["higher_risk"], "higher_risk")
                   .otherwise("non_drinker"))
     alc = alc.select("person_id", alc_status.alias("alcohol_status"))
     people = person_practice(ctx, as_of)
@@ -95,7 +103,7 @@ def behavioural_risk(spark, base=None, as_of: str = AS_OF, lookback_months: int
         "current_smoker": F.col("smoking_status") == "current",
         "severe_obesity": F.col("bmi") >= 40,
         "obesity": (F.col("bmi") >= 30) & (F.col("bmi") < 40),
-        "alcohol_risk": F.col("alcohol_status") == "increasing_risk",
+        "alcohol_risk": F.col("alcohol_status").isin(*ALCOHOL_RISK_BANDS),
     }
     flags = {k: F.coalesce(v, F.lit(False)) for k, v in factors.items()}
     points = sum(F.when(flags[k], RISK_POINTS[k]).otherwise(0) for k in factors)

@@ -16,6 +16,7 @@ from registrum.functions.ages import calendar_year_age
 from registrum.functions.dates import (add_months_py, end_of_day, lit_date, month_ends,
                                        months_back)
 from registrum.operators.relational import latest
+from registrum.operators.rules import Rule, best_rule
 from registrum.plans.context import AS_OF, as_context
 from registrum.plans.identity import golden_demographics
 from registrum.session import job_dir
@@ -37,6 +38,17 @@ def latest_bp(ctx, as_of: str = AS_OF) -> DataFrame:
     return latest(bp, ["person_id"], [F.col("reading_time").desc()])
 
 
+# Blood-pressure targets by group, first matching rule by priority: people with type 2
+# diabetes 140/90, aged 80 or over 150/90, everyone else 140/90.  Home readings
+# are held to targets 5 lower on both sides.
+BP_TARGET_RULES = (
+    Rule(1, "coalesce(_t2, FALSE)", {"systolic": 140, "diastolic": 90}),
+    Rule(2, "age_year >= 80", {"systolic": 150, "diastolic": 90}),
+    Rule(3, "TRUE", {"systolic": 140, "diastolic": 90}),
+)
+HOME_READING_OFFSET = 5
+
+
 def bp_control(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     """Whether each hypertensive person's latest reading is below their target.
 
@@ -55,12 +67,11 @@ def bp_control(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     bp = latest_bp(ctx, as_of)
     x = hyp.join(bp, "person_id", "left").join(t2, "person_id", "left") \
         .join(_age_year(ctx, as_of), "person_id", "left")
-    sys_t = (F.when(F.coalesce("_t2", F.lit(False)), 140).when(F.col("age_year") >= 80, 150)
-             .otherwise(140))
-    home = F.coalesce(F.col("is_home"), F.lit(False))
-    sys_t = (sys_t - F.when(home, 5).otherwise(0)).cast("int")
-    dia_t = (F.lit(90) - F.when(home, 5).otherwise(0)).cast("int")
-    x = x.withColumns({"target_systolic": sys_t, "target_diastolic": dia_t})
+    target = best_rule(BP_TARGET_RULES)
+    home = F.when(F.coalesce(F.col("is_home"), F.lit(False)), HOME_READING_OFFSET).otherwise(0)
+    x = x.withColumn("_target", target).withColumns({
+        "target_systolic": (F.col("_target.systolic") - home).cast("int"),
+        "target_diastolic": (F.col("_target.diastolic") - home).cast("int")})
     controlled = (F.col("systolic") < F.col("target_systolic")) & \
                  (F.col("diastolic") < F.col("target_diastolic"))
     reading_date = F.to_date("reading_time")

@@ -16,6 +16,6 @@ with spells as (
     datediff('day', start_date, end_date) + 1 as total
   from months
 )
-select sk_patient_id, month_start, sum(cost * days / total) as cost, sum(days) as bed_days,
+select sk_patient_id, month_start, sum((days / total) * cost) as cost, sum(days) as bed_days,
   count(*) filter (where month_start = date_trunc('month', start_date)) as spells
 from parts group by sk_patient_id, month_start
