@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.functions.ages import calendar_year_age
@@ -368,3 +368,142 @@ def copd_register(spark, base=None, as_of: str = AS_OF, rule_change: str = "2023
         on = _after(F.col("_d"), F.col("_r"))
     return out.select("person_id", "index_date", rule.alias("rule_number"),
                       F.col("_r").isNotNull().alias("has_resolution"), on.alias("on_register"))
+
+
+# --------------------------------------------------------------------------- more registers
+
+
+@dataclass(frozen=True)
+class EverSpec:
+    """A never-resolved register: any diagnosis by ``as_of``, with optional conditions."""
+
+    name: str
+    diagnosis: str
+    diagnosed_from: str | None = None
+    min_age_at_first: int | None = None
+    min_age: int | None = None
+
+
+# Further registers of never-resolved conditions.  Cancer counts from a
+# diagnosis on or after 2003-04-01; rheumatoid arthritis needs age 16 or over at
+# the first diagnosis; familial hypercholesterolaemia age 20 or over.
+MORE_EVER_REGISTERS = (
+    EverSpec("pad", "PAD_DX"), EverSpec("cancer", "CAN_DX", diagnosed_from="2003-04-01"),
+    EverSpec("rheumatoid_arthritis", "RA_DX", min_age_at_first=16),
+    EverSpec("autism", "AUTISM_DX"), EverSpec("cerebral_palsy", "CP_DX"),
+    EverSpec("chronic_liver_disease", "CLD_DX"),
+    EverSpec("familial_hypercholesterolaemia", "FH_DX", min_age=20),
+    EverSpec("gestational_diabetes", "GESTDIAB_DX"), EverSpec("hypothyroidism", "THY_DX"),
+    EverSpec("motor_neurone_disease", "MND_DX"), EverSpec("multiple_sclerosis", "MS_DX"),
+    EverSpec("nafld", "NAFLD_DX"), EverSpec("osteoarthritis", "OA_DX"),
+    EverSpec("parkinsons", "PARK_DX"),
+)
+
+# Further registers where the latest diagnosis must follow the latest resolution.
+MORE_UNRESOLVED_REGISTERS = (
+    UnresolvedSpec("learning_disability", "LD_DX", "LD_RES"),
+    UnresolvedSpec("adhd", "ADHD_DX", "ADHD_RES"),
+    UnresolvedSpec("anxiety", "ANX_DX", "ANX_RES"),
+    UnresolvedSpec("epilepsy", "EPIL_DX", "EPIL_RES", min_age=18),
+)
+
+# Epilepsy also needs an anti-epileptic drug issued in the last six months.
+EPILEPSY_DRUG = ("EPIL_DRUG", 6)
+
+# Osteoporosis: a diagnosis, and either age 50-74 with a fragility fracture from
+# 2012-04-01 and a DXA scan (or a T-score of -2.5 or lower), or age 75 or over
+# with a fragility fracture from 2014-04-01.
+OSTEOPOROSIS = {"diagnosis": "OST_DX", "fracture": "FRAG_FRAC", "scan": "DXA_SCAN",
+                "t_score": "DXA_TSCORE"}
+
+# Frailty from the latest electronic frailty index score (value on the code).
+FRAILTY_SCORE = "EFI_SCORE"
+
+
+def more_registers(spark, base=None, as_of: str = AS_OF) -> DataFrame:
+    """Further registers in one pass: one row per person and register with any evidence.
+
+    Covers peripheral arterial disease, cancer, rheumatoid arthritis and the
+    never-resolved conditions above; learning disability, ADHD, anxiety and
+    epilepsy (with a recent drug); osteoporosis; frailty (on the register
+    when the latest index is moderate or severe, with the band in
+    ``detail``); and age-limited views: asthma under 18 and learning
+    disability under 14.  All evidence comes from one conditional aggregate
+    per person over the clusters involved.
+    """
+    from registrum.operators.rules import band_score
+
+    ctx = as_context(spark, base)
+    eod, ref = end_of_day(as_of), lit_date(as_of)
+    cl, ts, day = F.col("cluster_id"), F.col("clinical_ts"), F.col("event_date")
+    ost = OSTEOPOROSIS
+    clusters = sorted({*[s.diagnosis for s in MORE_EVER_REGISTERS],
+                       *[c for s in MORE_UNRESOLVED_REGISTERS for c in (s.diagnosis, s.resolution)],
+                       *ost.values(), FRAILTY_SCORE})
+    seen = ctx.coded(clusters).filter(ts <= eod)
+    aggs = []
+    for s in MORE_EVER_REGISTERS:
+        dx = cl == s.diagnosis
+        aggs += [F.min(F.when(dx, day)).alias(f"{s.name}_first"),
+                 F.max(F.when(dx, ts)).alias(f"{s.name}_d")]
+        if s.diagnosed_from:
+            aggs.append(F.bool_or(dx & (day >= lit_date(s.diagnosed_from))).alias(f"{s.name}_since"))
+    for s in MORE_UNRESOLVED_REGISTERS:
+        aggs += [F.max(F.when(cl == s.diagnosis, ts)).alias(f"{s.name}_d"),
+                 F.max(F.when(cl == s.resolution, ts)).alias(f"{s.name}_r")]
+    aggs += [F.max(F.when(cl == ost["diagnosis"], ts)).alias("osteoporosis_d"),
+             F.bool_or((cl == ost["fracture"]) & (day >= lit_date("2012-04-01"))).alias("_frac12"),
+             F.bool_or((cl == ost["fracture"]) & (day >= lit_date("2014-04-01"))).alias("_frac14"),
+             F.bool_or((cl == ost["scan"]) | ((cl == ost["t_score"])
+                                             & (F.col("result_value") <= -2.5))).alias("_dxa"),
+             F.max_by(F.when(cl == FRAILTY_SCORE, F.col("result_value")),
+                      F.when(cl == FRAILTY_SCORE, F.struct(ts, F.col("id")))).alias("_efi"),
+             F.max(F.when(cl == FRAILTY_SCORE, ts)).alias("frailty_d")]
+    drug, months = EPILEPSY_DRUG
+    epil_drug = (ctx.drug_orders([drug]).filter(F.col("order_date").between(months_back(as_of, months),
+                                                                             ref))
+                 .select("person_id").distinct().withColumn("_epil_drug", F.lit(True)))
+    demo = golden_demographics(ctx, as_of=as_of).select("person_id", "birth_year")
+    wide = (seen.groupBy("person_id").agg(*aggs).join(_age(ctx, as_of), "person_id", "left")
+            .join(demo, "person_id", "left").join(epil_drug, "person_id", "left"))
+    age = F.col("age")
+    rows = []
+
+    def add(name: str, d: Column, on: Column, detail: Column | None = None):
+        rows.append(F.when(d.isNotNull(), F.struct(
+            F.lit(name).alias("register"), d.alias("latest_diagnosis"),
+            F.coalesce(on, F.lit(False)).alias("on_register"),
+            (detail if detail is not None else F.lit(None).cast("string")).alias("detail"))))
+
+    for s in MORE_EVER_REGISTERS:
+        d = F.col(f"{s.name}_d")
+        on = d.isNotNull()
+        if s.diagnosed_from:
+            on = on & F.coalesce(F.col(f"{s.name}_since"), F.lit(False))
+        if s.min_age_at_first is not None:
+            on = on & ((F.year(F.col(f"{s.name}_first")) - F.col("birth_year")) >= s.min_age_at_first)
+        if s.min_age is not None:
+            on = on & (age >= s.min_age)
+        add(s.name, d, on)
+    for s in MORE_UNRESOLVED_REGISTERS:
+        d = F.col(f"{s.name}_d")
+        on = unresolved_rule(s, d, F.col(f"{s.name}_r"), age)
+        if s.name == "epilepsy":
+            on = on & F.coalesce(F.col("_epil_drug"), F.lit(False))
+        add(s.name, d, on)
+    ld_on = unresolved_rule(MORE_UNRESOLVED_REGISTERS[0], F.col("learning_disability_d"),
+                            F.col("learning_disability_r"), age)
+    add("learning_disability_under_14", F.col("learning_disability_d"), ld_on & (age < 14))
+    frac = F.coalesce(F.col("_frac12"), F.lit(False)) & F.coalesce(F.col("_dxa"), F.lit(False))
+    ost_on = (age.between(50, 74) & frac) | ((age >= 75) & F.coalesce(F.col("_frac14"), F.lit(False)))
+    add("osteoporosis", F.col("osteoporosis_d"), ost_on)
+    severity = band_score(F.col("_efi"), "efi")
+    add("frailty", F.col("frailty_d"), severity.isin("moderately_frail", "severely_frail"), severity)
+    out = wide.select("person_id", F.explode(F.array_compact(F.array(*rows))).alias("x"))
+    out = out.select("person_id", "x.*")
+    asthma = asthma_register(ctx, as_of=as_of).join(_age(ctx, as_of), "person_id", "left")
+    under_18 = (asthma.filter(F.col("on_register") & (F.col("age") < 18))
+                .select("person_id", F.lit("asthma_under_18").alias("register"),
+                        "latest_diagnosis",
+                        F.lit(True).alias("on_register"), F.lit(None).cast("string").alias("detail")))
+    return out.unionByName(under_18)

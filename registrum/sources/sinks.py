@@ -58,3 +58,9 @@ def write_quarantine(df: DataFrame, path: str, reason: str | None = None) -> Non
     """Write rejected rows (with an optional reason column) to a quarantine folder."""
     out = df if reason is None else df.withColumn("rejection_reason", F.lit(reason))
     out.write.mode("append").parquet(path)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a result to SQL under ``name`` without materialising it."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -158,3 +158,38 @@ def test_risk_tiers_are_exclusive(spark, write_tables):
     assert got == {(1, "diabetes"): "high", (1, "overall"): "high",
                    (2, "diabetes"): "medium", (2, "hypertension"): "unknown",
                    (2, "overall"): "medium", (3, "diabetes"): "unknown", (3, "overall"): "unknown"}
+
+
+def test_more_registers(spark, write_tables):
+    from registrum.plans.registers import more_registers
+
+    codes = [code(c, c.lower()) for c in ("PAD_DX", "CAN_DX", "RA_DX", "EPIL_DX", "EPIL_DRUG",
+                                          "OST_DX", "FRAG_FRAC", "DXA_TSCORE", "EFI_SCORE",
+                                          "LD_DX", "LD_RES", "AST_DX", "AST_DRUG")]
+    ob = [obs(1, "pad_dx", TS(2010, 1, 1)),
+          obs(2, "can_dx", TS(2001, 1, 1)),                      # cancer before 2003-04-01 only
+          obs(3, "ra_dx", TS(1975, 1, 1)), obs(3, "ra_dx", TS(2020, 1, 1)),  # first at age 15
+          obs(4, "epil_dx", TS(2015, 1, 1)),
+          obs(5, "ost_dx", TS(2020, 1, 1)), obs(5, "frag_frac", TS(2019, 1, 1)),
+          obs(5, "dxa_tscore", TS(2019, 2, 1), -2.7),
+          obs(6, "efi_score", TS(2025, 1, 1), 0.30), obs(6, "efi_score", TS(2024, 1, 1), 0.05),
+          obs(7, "ld_dx", TS(2020, 1, 1)), obs(7, "ld_res", TS(2021, 1, 1)),   # resolved
+          obs(8, "ld_dx", TS(2020, 1, 1)), obs(9, "ast_dx", TS(2024, 1, 1))]
+    orders = [{"patient_id": "rec4", "person_id": 4, "mapped_concept_code": "epil_drug",
+               "clinical_effective_date": TS(2026, 1, 5)},
+              {"patient_id": "rec9", "person_id": 9, "mapped_concept_code": "ast_drug",
+               "clinical_effective_date": TS(2026, 1, 5)}]
+    base = write_tables({**people((1, 1950), (2, 1950), (3, 1960), (4, 1980), (5, 1960),
+                                  (6, 1940), (7, 2000), (8, 2015), (9, 2014)),
+                         "codeset": codes, "observation": ob, "medication_order": orders})
+    got = {(r.person_id, r.register): (r.on_register, r.detail)
+           for r in more_registers(spark, base).collect()}
+    assert got == {
+        (1, "pad"): (True, None), (2, "cancer"): (False, None),
+        (3, "rheumatoid_arthritis"): (False, None), (4, "epilepsy"): (True, None),
+        (5, "osteoporosis"): (True, None), (6, "frailty"): (True, "moderately_frail"),
+        (7, "learning_disability"): (False, None),
+        (7, "learning_disability_under_14"): (False, None),
+        (8, "learning_disability"): (True, None),
+        (8, "learning_disability_under_14"): (True, None),
+        (9, "asthma_under_18"): (True, None)}

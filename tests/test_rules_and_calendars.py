@@ -136,3 +136,18 @@ def test_merge_timelines_matches_day_by_day(spark):
                    (D(2020, 6, 1), D(2021, 1, 1), "A", "L1"),
                    (D(2021, 1, 1), D(2022, 1, 1), "B", "L1"),
                    (D(2022, 1, 1), None, "B", None)]
+
+
+def test_band_join_matches_brute_force(spark):
+    from registrum.operators.intervals import band_join
+
+    rnd = random.Random(9)
+    anchors = [(p, D(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 300))) for p in range(6)]
+    events = [(rnd.randint(0, 6), D(2023, 9, 1) + dt.timedelta(days=rnd.randint(0, 700)), i)
+              for i in range(80)]
+    a = spark.createDataFrame(anchors, "p int, anchor date")
+    e = spark.createDataFrame(events, "p int, d date, eid int")
+    got = sorted((r.p, r.eid) for r in band_join(a, e, ["p"], "anchor", "d", 93, 186).collect())
+    want = sorted((p, i) for (p, anc) in anchors for (q, d, i) in events
+                  if q == p and -93 <= (d - anc).days <= 186)
+    assert got == want
