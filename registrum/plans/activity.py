@@ -307,11 +307,14 @@ def activity_lookback_summary(spark, base=None, as_of: str = AS_OF) -> DataFrame
     ev = adm.unionByName(gp).unionByName(rx).filter(within(F.col("d"), 12))
     kind, d = F.col("kind"), F.col("d")
 
+    # Each key is unique within its kind and person (spells per person, live
+    # appointments and staged orders per id), so conditional counts suffice;
+    # distinct counts would make Spark copy every row once per measure.
     def n(k, months, extra=None):
         cond = (kind == k) & within(d, months)
         if extra is not None:
             cond = cond & extra
-        return F.count_distinct(F.when(cond, F.col("k")))
+        return F.count_if(cond)
 
     return ev.groupBy("person_id").agg(
         n("adm", 1).alias("adm_1m"), n("adm", 3).alias("adm_3m"), n("adm", 12).alias("adm_12m"),

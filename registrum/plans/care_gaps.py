@@ -144,9 +144,8 @@ def asthma_care_gaps(spark, base=None, as_of: str = AS_OF, test_window=(-93, 186
               .join(reliever_codes, "mapped_concept_code", "left"))
     is_rel = F.coalesce(F.col("_rc"), F.lit(False)) | _bnf_starts(RELIEVER_BNF_PREFIXES)
     rx = orders.groupBy("person_id").agg(
-        F.count_distinct(F.when(is_rel, F.col("id"))).alias("relievers_12m"),
-        F.count_distinct(F.when(_bnf_starts(PREVENTER_BNF_PREFIXES), F.col("id")))
-        .alias("preventers_12m"))
+        F.count_if(is_rel).alias("relievers_12m"),
+        F.count_if(_bnf_starts(PREVENTER_BNF_PREFIXES)).alias("preventers_12m"))
     out = (reg.join(dx, "person_id", "left").join(tested, "person_id", "left")
            .join(review, "person_id", "left").join(rx, "person_id", "left"))
     rel = F.coalesce(F.col("relievers_12m"), F.lit(0))

@@ -268,13 +268,13 @@ def admission_risk_features(spark, base=None, as_of: str = AS_OF,
     people = person_practice(ctx, as_of).join(demo, "person_id").filter(F.col("age") >= 18)
     names = sorted(classes)
     orders = (class_orders(ctx, as_of, FEATURE_LOOKBACK_MONTHS, classes)
-              .groupBy("person_id").pivot("drug_class", names).agg(F.count_distinct("id")))
+              .groupBy("person_id").pivot("drug_class", names).agg(F.count(F.lit(1))))
     spells = ctx.person_spells.filter(F.col("start_date").between(
         months_back(as_of, FEATURE_LOOKBACK_MONTHS), ref))
     adm = spells.groupBy("person_id").agg(
-        F.count_distinct("visit_occurrence_id").alias("_adm"),
-        F.count_distinct(F.when(F.col("spell_admission_method").startswith("2"),
-                                F.col("visit_occurrence_id"))).alias("_emerg"))
+        F.count(F.lit(1)).alias("_adm"),
+        F.count_if(F.coalesce(F.col("spell_admission_method").startswith("2"), F.lit(False)))
+        .alias("_emerg"))
     labs = latest_readings(ctx, as_of)
     out = (people.join(register_flags(ctx, as_of), "person_id", "left")
            .join(orders, "person_id", "left").join(adm, "person_id", "left")

@@ -3,8 +3,7 @@ with spells as (
   select distinct visit_occurrence_id, sk_patient_id, start_date
   from apc_spell where sk_patient_id is not null
 )
-select a.visit_occurrence_id, a.sk_patient_id, a.start_date, count(*) as prior_12m
-from spells a join spells b
-  on a.sk_patient_id = b.sk_patient_id
- and b.start_date between cast(a.start_date - interval 12 month as date) and a.start_date
-group by a.visit_occurrence_id, a.sk_patient_id, a.start_date
+select visit_occurrence_id, sk_patient_id, start_date,
+  count(*) over (partition by sk_patient_id order by start_date
+                 range between interval 12 month preceding and current row) as prior_12m
+from spells
