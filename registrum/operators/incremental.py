@@ -9,6 +9,7 @@ repeating a run reproduces the same state, so a restart repeats no work twice.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import uuid
 from collections.abc import Sequence
@@ -87,16 +88,24 @@ def incremental_upsert(table: VersionedTable, source: DataFrame, key: Sequence[s
     with an equal load time are not missed; the merge is idempotent.
     ``upper_bound`` (exclusive) limits the rows the run may see.
     """
+    last = table.latest_commit()
     current = table.read()
     rows = source
     if upper_bound is not None:
         rows = rows.filter(F.col(cursor_col) < F.lit(upper_bound))
+    cursor = None
     if current is not None:
-        cursor = current.agg(F.max(cursor_col)).first()[0]
+        if last.get("cursor"):
+            cursor = _dt.datetime.fromisoformat(last["cursor"])
+        else:
+            cursor = current.agg(F.max(cursor_col)).first()[0]
         if cursor is not None:
             rows = rows.filter(F.col(cursor_col) >= F.lit(cursor))
+    # The new cursor comes from the incoming rows (a filtered scan of one
+    # column), so the merge itself runs once, in the commit's write.
+    incoming = rows.agg(F.max(cursor_col)).first()[0]
+    new_cursor = max((c for c in (cursor, incoming) if c is not None), default=None)
     merged = upsert_latest(current, rows, key, cursor_col)
-    new_cursor = merged.agg(F.max(cursor_col)).first()[0]
     return table.commit(merged, cursor=new_cursor)
 
 

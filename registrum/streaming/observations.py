@@ -10,6 +10,8 @@ so no batch is applied twice.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +29,12 @@ def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> dict
     if last is not None and last.get("batch_id") is not None and last["batch_id"] >= batch_id:
         return None
     rows = batch.select(*UPSERT_COLUMNS)
+    previous = None
+    if last is not None and last.get("cursor"):
+        previous = _dt.datetime.fromisoformat(last["cursor"])
+    incoming = rows.agg(F.max("lds_start_date_time")).first()[0]
+    cursor = max((c for c in (previous, incoming) if c is not None), default=None)
     merged = upsert_latest(table.read(), rows, ["id"], "lds_start_date_time")
-    cursor = merged.agg(F.max("lds_start_date_time")).first()[0]
     return table.commit(merged, cursor=cursor, batch_id=batch_id)
 
 
