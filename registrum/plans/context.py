@@ -7,11 +7,14 @@ same way.
 Jobs that combine many registers and measures read the coded events dozens of
 times.  Because each reader prunes different columns, Spark cannot reuse one
 scan for all of them, and every reader would scan the largest table and
-repeat its deduplication shuffle.  So the frames read repeatedly (coded
-events for the whole code set, staged orders, linked patient records) are
-built once with a fixed column list and persisted to executor memory and
-disk; every reader then filters the same stored relation.  Lost executors
-recompute their partitions from lineage.
+repeat its deduplication shuffle.  So the frames that may be read repeatedly
+(coded events for the whole code set, staged orders, linked patient records)
+are built once with a fixed column list, and the second time a job asks for
+one it is persisted to executor memory and disk: every reader then filters
+the same stored relation (Spark substitutes stored data when the query runs,
+so readers built before the second request use it too).  A job that reads a
+frame once pays nothing for storing it.  Lost executors recompute their
+partitions from lineage.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ class Context:
         self.base = base
         self.t = SourceTables(spark, base)
         self._memo: dict = {}
+        self._uses: dict[str, int] = {}
 
     def memo(self, key, build):
         """Build a shared frame once per job; later requests reuse the same DataFrame."""
@@ -46,38 +50,53 @@ class Context:
             self._memo[key] = build()
         return self._memo[key]
 
+    def shared(self, name: str, build) -> DataFrame:
+        """A frame built once per job and persisted when it is requested a second time."""
+        df = self.memo(("shared", name), build)
+        uses = self._uses.get(name, 0) + 1
+        self._uses[name] = uses
+        if uses == 2:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
+
+    def release(self) -> None:
+        """Drop the stored copies of this job's shared frames."""
+        for key, df in self._memo.items():
+            if isinstance(key, tuple) and key[0] == "shared":
+                df.unpersist()
+
     @cached_property
     def live_obs(self) -> DataFrame:
         return staging.live_observations_full(self.t.observation)
 
-    @cached_property
+    @property
     def coded_all(self) -> DataFrame:
-        """Live events matched to every cluster of the code set, stored once per job."""
-        return terminology.coded_events(self.live_obs, self.t.codeset, None) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        """Live events matched to every cluster of the code set."""
+        return self.shared("coded_all", lambda: terminology.coded_events(
+            self.live_obs, self.t.codeset, None))
 
     def coded(self, clusters: Sequence[str] | None = None) -> DataFrame:
+        coded = self.coded_all
         if clusters is None:
-            return self.coded_all
+            return coded
         wanted = sorted({c.strip().upper() for c in clusters})
         if not wanted:
-            return self.coded_all.filter(F.lit(False))
-        return self.coded_all.filter(F.col("cluster_id").isin(wanted))
+            return coded.filter(F.lit(False))
+        return coded.filter(F.col("cluster_id").isin(wanted))
 
-    @cached_property
+    @property
     def staged_orders(self) -> DataFrame:
-        return staging.stage_medication_orders(
-            self.t.medication_order, self.t.medication_statement, self.t.drug_dictionary
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.shared("staged_orders", lambda: staging.stage_medication_orders(
+            self.t.medication_order, self.t.medication_statement, self.t.drug_dictionary))
 
     def drug_orders(self, clusters: Sequence[str] | None = None) -> DataFrame:
         return terminology.medication_cluster_orders(self.staged_orders, self.t.codeset,
                                                      clusters=clusters)
 
-    @cached_property
+    @property
     def patient_records(self) -> DataFrame:
-        return staging.patient_records_by_person(self.t.patient, self.t.patient_person) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return self.shared("patient_records", lambda: staging.patient_records_by_person(
+            self.t.patient, self.t.patient_person))
 
     @cached_property
     def sk_person(self) -> DataFrame:
