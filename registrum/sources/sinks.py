@@ -33,9 +33,12 @@ def write_with_counts(raw: DataFrame, stage, path: str, name: str,
     seen = Observation(f"{name}_read")
     kept = Observation(f"{name}_written")
     observed_raw = raw.observe(seen, F.count(F.lit(1)).alias("n"))
-    out = stage(observed_raw).observe(kept, F.count(F.lit(1)).alias("n"))
+    out = stage(observed_raw)
     if cluster_by:
         out = clustered(out, cluster_by, partitions)
+    # Counted above the range partitioning: its sampling pass runs the plan
+    # below the exchange a second time, which would count those rows twice.
+    out = out.observe(kept, F.count(F.lit(1)).alias("n"))
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
