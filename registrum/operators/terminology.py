@@ -49,7 +49,8 @@ def coded_events(live_obs: DataFrame, codeset: DataFrame,
                     "clinical_date", "result_value", "unit", "date_recorded",
                     clinical_ts(F.col("clinical_effective_date")).alias("clinical_ts"),
                     "clinical_effective_date", "record_owner_organisation_code",
-                    "episodicity_concept_id", "age_at_event", "observation_source_concept_id"))
+                    "episodicity_concept_id", "age_at_event", "observation_source_concept_id",
+                    "result_unit_code"))
 
 
 def medication_cluster_orders(staged_orders: DataFrame, codeset: DataFrame,

@@ -265,7 +265,7 @@ def standardise_units_frame(events: DataFrame, rules=UNIT_RULES) -> DataFrame:
             reason = reason.when(inb(v), F.lit("in_bounds"))
         reason = reason.otherwise(F.lit("rejected"))
         parts.append(ev.select("id", "person_id", F.lit(r.measure).alias("measure"),
-                               v.alias("raw_value"), F.col("unit").alias("raw_unit"),
+                               v.alias("raw_value"), F.col("result_unit_code").alias("raw_unit"),
                                value.alias("value"), reason.alias("reason")))
     out = parts[0]
     for p in parts[1:]:
