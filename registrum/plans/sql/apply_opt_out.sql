@@ -1,6 +1,15 @@
 -- People linked to a record whose latest consent event is not a dissent.
 with ranked as (
-  select *, row_number() over (partition by id order by lds_start_date_time desc) as rn
+  -- copies tied on load time are ordered by their values, a value before NULL
+  select *, row_number() over (partition by id
+                               order by lds_start_date_time desc, patient_id desc nulls last, person_id desc nulls last,
+                               clinical_effective_date desc nulls last, date_recorded desc nulls last,
+                               mapped_concept_code desc nulls last,
+                               observation_source_concept_id desc nulls last,
+                               episodicity_concept_id desc nulls last, result_value desc nulls last,
+                               result_unit_code desc nulls last, age_at_event desc nulls last,
+                               record_owner_organisation_code desc nulls last,
+                               lds_is_deleted desc nulls last) as rn
   from observation
 ), live as (
   select *,
