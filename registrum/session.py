@@ -24,6 +24,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int,
+                   target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Shuffle and scan sizing for a given input volume and cluster size.
+
+    Shuffle partitions are chosen so that a stage moving all of the input
+    still gets partitions of about ``target_partition_bytes`` (and at least
+    three waves of tasks); adaptive execution then coalesces the many small
+    stages of a job and splits skewed partitions above five times the
+    median.  For 100 TB on 1000 executors of 8 cores that is about 400,000
+    partitions of 256 MB.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    size = f"{target_partition_bytes // (1024 ** 2)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "registrum",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""

@@ -147,3 +147,12 @@ def test_live_rows_tie_on_load_time_keeps_the_copy_with_values(spark):
     df = df.withColumn("lds_is_deleted", F.lit(None).cast("boolean"))
     got = sorted((r.id, r.age) for r in live_rows(df).collect())
     assert got == [("a", 7), ("b", 3)]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from registrum.session import scale_settings
+
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 1024 ** 2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
