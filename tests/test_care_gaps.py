@@ -1,4 +1,7 @@
-"""Rule jobs whose code clusters the sample tables lack, on rows each test builds."""
+"""Rule jobs whose code clusters the sample tables lack, on rows each test builds.
+
+Every person, code and date in these tests is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Incremental tables: merges by key reproduce a full recomputation; repeats change nothing."""
+"""Incremental tables: merges by key reproduce a full recomputation; repeats change nothing.
+
+The observation rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
