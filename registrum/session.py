@@ -7,6 +7,7 @@ tables) go below the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,10 +60,20 @@ def build_session(master: str | None = None, app_name: str = "registrum",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
+    """The shared folder the cluster names for checkpoints and written tables.
+
+    On a local master (one machine, tests) with no folder configured, a
+    fresh scratch folder is made and set as the checkpoint folder; on a
+    cluster the setting is required, because executors on other machines
+    cannot see a machine-local folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="registrum-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share")
