@@ -343,6 +343,42 @@ def activity_by_month(spark, base=None) -> DataFrame:
                       F.col("cost").cast("double").alias("cost"), "minutes")
 
 
+def encounters(spark, base=None) -> DataFrame:
+    """Every encounter in one shape, whatever the care setting.
+
+    One row per person and encounter: GP appointments that took place
+    (attended, with the fixed duration in minutes) and distinct inpatient
+    spells (with the length of stay in days; a missing or earlier end counts
+    as a same-day discharge).  Columns: person_id, setting, encounter_id,
+    provider_code, start_date, end_date, point_of_delivery, duration,
+    duration_unit, is_emergency.  Spells reach people through the
+    record-person bridge; a spell linked to two people appears for both.
+    """
+    ctx = as_context(spark, base)
+    gp = clean_appointments(ctx).filter((F.col("outcome") == "attended")
+                                        & F.col("person_id").isNotNull())
+    gp = gp.select("person_id", F.lit("gp").alias("setting"), F.col("id").alias("encounter_id"),
+                   F.col("organisation_code").alias("provider_code"),
+                   F.to_date("start_date").alias("start_date"),
+                   F.to_date("start_date").alias("end_date"),
+                   F.concat(F.lit("gp_"), F.col("mode")).alias("point_of_delivery"),
+                   F.col("duration").cast("bigint").alias("duration"),
+                   F.lit("minutes").alias("duration_unit"), F.lit(False).alias("is_emergency"))
+    sp = ctx.person_spells
+    end = F.when(F.col("end_date").isNull() | (F.col("end_date") < F.col("start_date")),
+                 F.col("start_date")).otherwise(F.col("end_date"))
+    emergency = F.coalesce(F.col("spell_admission_method").startswith("2"), F.lit(False))
+    stay = F.datediff(end, F.col("start_date"))
+    ip = sp.select("person_id", F.lit("inpatient").alias("setting"),
+                   F.col("visit_occurrence_id").alias("encounter_id"), "provider_code",
+                   "start_date", end.alias("end_date"),
+                   F.when(emergency, "non_elective").when(stay == 0, "day_case")
+                   .otherwise("elective").alias("point_of_delivery"),
+                   stay.cast("bigint").alias("duration"), F.lit("days").alias("duration_unit"),
+                   emergency.alias("is_emergency"))
+    return gp.unionByName(ip)
+
+
 def rolling_admissions_12m(spark, base=None) -> DataFrame:
     """For each spell, the person's spells in the 12 calendar months up to and including it."""
     ctx = as_context(spark, base)
