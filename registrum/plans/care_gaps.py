@@ -312,3 +312,40 @@ def programme_pathway_progress(spark, base=None, as_of: str = AS_OF,
         furthest["stage_number"].alias("furthest_stage_number"),
         furthest["first_date"].alias("furthest_stage_date"), action.alias("next_action"),
         skipped.alias("skipped_stages"), gaps.alias("days_between_stages"), "declined_date")
+
+
+# Programme referral events: the cluster of each status per programme, and the
+# order in which statuses win when several are coded on one date.
+PROGRAMME_EVENT_CLUSTERS = {
+    "NDPP_OFFER": ("diabetes_prevention", "offered"),
+    "NDPP_DECL": ("diabetes_prevention", "declined"),
+    "NDPP_START": ("diabetes_prevention", "attended"),
+    "NDPP_UNS": ("diabetes_prevention", "unsuitable"),
+    "PR_OFFER": ("pulmonary_rehabilitation", "offered"),
+    "PR_DECL": ("pulmonary_rehabilitation", "declined"),
+    "PR_START": ("pulmonary_rehabilitation", "attended"),
+    "PR_UNS": ("pulmonary_rehabilitation", "unsuitable"),
+}
+EVENT_STATUS_PRIORITY = ("attended", "declined", "unsuitable", "offered")
+
+
+def programme_events(spark, base=None, as_of: str = AS_OF,
+                     clusters: dict[str, tuple[str, str]] = PROGRAMME_EVENT_CLUSTERS,
+                     priority: tuple[str, ...] = EVENT_STATUS_PRIORITY) -> DataFrame:
+    """One programme event per person, programme and date, with its status.
+
+    Offered, declined, attended and unsuitable codes are read from their
+    clusters; when several are coded for one programme on one date, the
+    status earliest in ``priority`` wins.  ``n_codes`` counts the codes
+    folded into the event.
+    """
+    ctx = as_context(spark, base)
+    lookup = F.create_map(*[x for c, (prog, status) in clusters.items() for x in (
+        F.lit(c), F.struct(F.lit(prog).alias("programme"), F.lit(status).alias("status")))])
+    rank = F.create_map(*[x for i, s in enumerate(priority) for x in (F.lit(s), F.lit(i))])
+    ev = (ctx.coded(list(clusters)).filter(F.col("event_date") <= lit_date(as_of))
+          .withColumn("s", lookup[F.col("cluster_id")])
+          .select("person_id", "event_date", "s.programme", "s.status"))
+    return ev.groupBy("person_id", "programme", "event_date").agg(
+        F.min_by("status", rank[F.col("status")]).alias("status"),
+        F.count(F.lit(1)).alias("n_codes"))

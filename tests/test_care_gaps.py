@@ -196,3 +196,17 @@ def test_more_registers(spark, write_tables):
         (8, "learning_disability"): (True, None),
         (8, "learning_disability_under_14"): (True, None),
         (9, "asthma_under_18"): (True, None)}
+
+
+def test_programme_events_fold_statuses_within_a_date(spark, write_tables):
+    codes = [code(c, c.lower()) for c in ("NDPP_OFFER", "NDPP_DECL", "NDPP_START", "PR_OFFER")]
+    day, later = TS(2025, 5, 1), TS(2025, 6, 1)
+    ob = [obs(1, "ndpp_offer", day), obs(1, "ndpp_decl", day),       # declined beats offered
+          obs(1, "ndpp_start", later), obs(1, "ndpp_decl", later),   # attended beats declined
+          obs(2, "pr_offer", day), obs(2, "pr_offer", TS(2027, 1, 1))]   # after the reference date
+    base = write_tables({**people((1, 1960), (2, 1950)), "codeset": codes, "observation": ob})
+    got = sorted((r.person_id, r.programme, r.event_date, r.status, r.n_codes)
+                 for r in care_gaps.programme_events(spark, base).collect())
+    assert got == [(1, "diabetes_prevention", day.date(), "declined", 2),
+                   (1, "diabetes_prevention", later.date(), "attended", 2),
+                   (2, "pulmonary_rehabilitation", day.date(), "offered", 1)]
