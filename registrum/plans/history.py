@@ -199,17 +199,23 @@ def episodes_frame(events: DataFrame) -> DataFrame:
     starts at the first onset and at each onset directly after a resolution;
     it ends at its last resolution (NULL if none).
     """
-    w = Window.partitionBy("person_id", "condition").orderBy("event_date", "kind", "id")
+    # Rows of one kind on one date cannot start two episodes, so they are first
+    # folded into one counted row (map-side): the ordered window then sees at
+    # most two rows per person, condition and day, however many events a
+    # person has.
+    days = events.groupBy("person_id", "condition", "event_date", "kind").agg(
+        F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("person_id", "condition").orderBy("event_date", "kind")
     prev = F.lag("kind").over(w)
-    x = events.withColumn("_start", F.when((F.col("kind") == 0) & (prev.isNull() | (prev == 1)), 1)
-                          .otherwise(0))
+    x = days.withColumn("_start", F.when((F.col("kind") == 0) & (prev.isNull() | (prev == 1)), 1)
+                        .otherwise(0))
     x = x.withColumn("episode_number", F.sum("_start").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
     x = x.filter(F.col("episode_number") > 0)
     ep = x.groupBy("person_id", "condition", "episode_number").agg(
         F.min(F.when(F.col("kind") == 0, F.col("event_date"))).alias("start_date"),
         F.max(F.when(F.col("kind") == 1, F.col("event_date"))).alias("end_date"),
-        F.count_if(F.col("kind") == 0).alias("onset_events"))
+        F.sum(F.when(F.col("kind") == 0, F.col("_n")).otherwise(0)).alias("onset_events"))
     return ep.withColumn("status", F.when(F.col("end_date").isNotNull(), "resolved")
                          .otherwise("active"))
 
