@@ -145,13 +145,17 @@ def _derived_bmi(ctx) -> DataFrame:
     recorded = (ev.filter((F.col("cluster_id") == "BMI_VAL") & F.col("result_value").isNotNull())
                 .groupBy("person_id", "event_date").agg(F.max("result_value").alias("bmi"))
                 .withColumn("is_derived", F.lit(False)))
-    weights = ev.filter((F.col("cluster_id") == "WEIGHT") & (F.col("unit") == "kg")
-                        & F.col("result_value").between(10, 500)) \
-        .select("person_id", "id", "event_date", F.col("result_value").alias("kg"))
-    heights = ev.filter((F.col("cluster_id") == "HEIGHT") & (F.col("unit") == "cm")
-                        & F.col("result_value").between(50, 250)) \
-        .select("person_id", F.col("id").alias("height_id"), F.col("event_date").alias("h_date"),
-                F.col("result_value").alias("cm"))
+    # Readings are folded to one per person and day before the as-of match: the
+    # day's heaviest weight gives its highest BMI, and the day's last height
+    # (greatest id) is the one an as-of match would take.  The ordered window
+    # then sees at most two rows per person and day.
+    weights = (ev.filter((F.col("cluster_id") == "WEIGHT") & (F.col("unit") == "kg")
+                         & F.col("result_value").between(10, 500))
+               .groupBy("person_id", "event_date").agg(F.max("result_value").alias("kg")))
+    heights = (ev.filter((F.col("cluster_id") == "HEIGHT") & (F.col("unit") == "cm")
+                         & F.col("result_value").between(50, 250))
+               .groupBy("person_id", F.col("event_date").alias("h_date"))
+               .agg(F.max_by("result_value", "id").alias("cm"), F.max("id").alias("height_id")))
     matched = asof_join(weights, heights, ["person_id"], "event_date", "h_date", ["cm"],
                         right_order=[F.col("height_id")])
     derived = (matched.filter(F.col("cm").isNotNull())
