@@ -384,9 +384,14 @@ def rolling_admissions_12m(spark, base=None) -> DataFrame:
     ctx = as_context(spark, base)
     s = ctx.spells.filter(F.col("sk_patient_id").isNotNull()).select(
         "visit_occurrence_id", "sk_patient_id", "start_date")
-    return s.withColumn("prior_12m", F.expr(
-        "count(1) OVER (PARTITION BY sk_patient_id ORDER BY start_date "
-        "RANGE BETWEEN INTERVAL 12 MONTHS PRECEDING AND CURRENT ROW)"))
+    # Spells are counted per person and day first, so the ordered window sees
+    # one row per admission day; the range sum then counts same-day peers too.
+    days = s.groupBy("sk_patient_id", "start_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.withColumn("prior_12m", F.expr(
+        "sum(_n) OVER (PARTITION BY sk_patient_id ORDER BY start_date "
+        "RANGE BETWEEN INTERVAL 12 MONTHS PRECEDING AND CURRENT ROW)").cast("bigint"))
+    return s.join(days.drop("_n"), ["sk_patient_id", "start_date"]).select(
+        "visit_occurrence_id", "sk_patient_id", "start_date", "prior_12m")
 
 
 def cohort_timeline(spark, base=None, as_of: str = AS_OF, register: str = "hf",

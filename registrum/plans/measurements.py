@@ -353,8 +353,11 @@ def ckd_confirmed_by_repeat(spark, base=None, min_gap: int = 90, max_gap: int =
     ev = ctx.coded(["EGFR", "ACR"])
     abnormal = ev.filter(((F.col("cluster_id") == "EGFR") & (F.col("result_value") < 60))
                          | ((F.col("cluster_id") == "ACR") & (F.col("result_value") >= 3)))
-    abnormal = abnormal.withColumn("measure", F.lower("cluster_id"))
-    w = Window.partitionBy("person_id", "measure").orderBy("event_date", "id")
+    # One row per person, measure and day: a second reading on the same day has
+    # a gap of 0, which never confirms, so the ordered window needs only days.
+    abnormal = abnormal.select("person_id", F.lower("cluster_id").alias("measure"),
+                               "event_date").distinct()
+    w = Window.partitionBy("person_id", "measure").orderBy("event_date")
     x = abnormal.withColumn("_gap", F.datediff("event_date", F.lag("event_date").over(w)))
     return (x.filter(F.col("_gap").between(min_gap, max_gap))
             .groupBy("person_id", "measure").agg(F.min("event_date").alias("confirm_date")))

@@ -81,9 +81,12 @@ def polypharmacy_history(spark, base=None, default_days: int = 28, min_days: int
     pieces with no drug are dropped (neighbours left equal stay separate).
     """
     ctx = as_context(spark, base)
-    o = ctx.staged_orders.select(
-        "person_id", "mapped_concept_code", F.col("order_date").alias("s"),
-        F.date_add("order_date", F.coalesce("duration_days", F.lit(default_days))).alias("e"))
+    # Supply starting the same day for the same drug is covered by its longest
+    # order, so orders are folded per person, drug and day before the sweep.
+    o = ctx.staged_orders.groupBy(
+        "person_id", "mapped_concept_code", F.col("order_date").alias("s")).agg(
+        F.max(F.date_add("order_date", F.coalesce("duration_days", F.lit(default_days))))
+        .alias("e"))
     pieces = constant_count_intervals(o, "person_id", "mapped_concept_code", "s", "e")
     w = Window.partitionBy("person_id").orderBy("start_date")
     pieces = pieces.withColumn("_chg", F.when(F.lag("count").over(w) == F.col("count"), 0)
