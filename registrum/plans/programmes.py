@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -355,16 +356,24 @@ def ckd_case_finding(spark, base=None, as_of: str = AS_OF) -> DataFrame:
 # --------------------------------------------------------------------------- consent
 
 
-def apply_opt_out_frame(population: DataFrame, consent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split people into kept and opted out by their latest consent event.
+def opted_out(consent: DataFrame) -> DataFrame:
+    """People whose latest consent event is a dissent.
 
     The latest event by (event date, recorded date) decides; a dissent wins a
-    tie.  Returns (kept, removed).
+    tie.
     """
     is_dissent = F.col("cluster_id") == "OPT_DISSENT"
     last = latest(consent, ["person_id"], [F.col("event_date").desc(), F.col("date_recorded").desc(),
                                            is_dissent.desc()])
-    out = last.filter(is_dissent).select("person_id")
+    return last.filter(is_dissent).select("person_id")
+
+
+def apply_opt_out_frame(population: DataFrame, consent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split people into kept and opted out by their latest consent event.
+
+    Returns (kept, removed).
+    """
+    out = opted_out(consent)
     return population.join(out, "person_id", "left_anti"), population.join(out, "person_id",
                                                                            "left_semi")
 
@@ -373,7 +382,13 @@ def apply_opt_out(spark, base=None, out_dir: str | None = None) -> DataFrame:
     """People who have not opted out; the removed count is appended to the run log."""
     ctx = as_context(spark, base)
     pop = ctx.t.patient_person.select("person_id").distinct()
-    kept, removed = apply_opt_out_frame(pop, ctx.coded(["OPT_DISSENT", "OPT_WITHDRAW"]))
+    # The opted-out set is counted for the run log and then used for the result;
+    # it is stored once (it holds only people with a dissent) so the events
+    # behind it are not read twice.
+    dissent = opted_out(ctx.coded(["OPT_DISSENT", "OPT_WITHDRAW"])).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    kept = pop.join(dissent, "person_id", "left_anti")
+    removed = pop.join(dissent, "person_id", "left_semi")
     out = out_dir or job_dir(ctx.spark, "apply_opt_out")
     n_removed = removed.count()
     sinks.append_run_log(ctx.spark, f"{out}/run_log", 1, {"opt_out_removed": (n_removed, 0)})
