@@ -26,7 +26,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.functions.codes import norm_cluster
 from registrum.operators import terminology
 from registrum.sources import staging
 from registrum.sources.readers import SourceTables
