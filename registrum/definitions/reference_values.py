@@ -8,21 +8,13 @@ from __future__ import annotations
 
 # Staff cost per minute of patient contact, GBP, by practitioner role group
 # (PSSRU Unit Costs of Health and Social Care 2024, prices of fiscal year 2023-24).
-# Roles without a published rate (administrative, unknown) are not costed.
+# Roles without a published rate here (administrative, other) are not costed.
 COST_PER_MINUTE_GBP = {
     "GP": 3.70,
-    "Other Doctor": 3.70,
     "Nurse": 0.78,
-    "Nursing Associate": 0.65,
     "Pharmacist": 0.95,
-    "Pharmacy Technician": 0.65,
-    "HCA": 0.65,
     "Healthcare Assistant": 0.65,
-    "Physician Associate": 1.13,
-    "Paramedic": 1.13,
     "Physiotherapist": 0.95,
-    "Counsellor": 0.95,
-    "Other Clinical": 0.73,
 }
 
 # The fiscal year whose prices the unit costs above are stated in.

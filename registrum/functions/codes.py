@@ -33,7 +33,7 @@ def clean_icd10(col: Column) -> Column:
     """
     bare = F.regexp_replace(F.regexp_replace(F.upper(F.trim(col)), r"\.", ""), r"[X\-]+$", "")
     dotted = F.when(F.length(bare) > 3,
-                    F.concat(F.substring(bare, 1, 3), F.lit("."), F.substring(bare, 4, 1000))
+                    F.concat(F.substring(bare, 1, 3), F.lit("."), F.substring(bare, F.lit(4), F.length(bare)))
                     ).otherwise(bare)
     return F.when(F.length(bare) > 0, dotted)
 
@@ -55,9 +55,10 @@ def display_key(id_col: Column) -> Column:
 
     It is reversible, so it is a display convenience, not anonymisation.
     """
-    h = F.lpad(F.reverse(F.hex(id_col.cast("string"))), 16, "0")
+    h = F.reverse(F.hex(id_col.cast("string")))
+    h = F.lpad(h, F.greatest(F.length(h), F.lit(16)), F.lit("0"))
     return F.concat_ws("-", F.substring(h, 1, 4), F.substring(h, 5, 4),
-                       F.substring(h, 9, 4), F.substring(h, 13, 1000))
+                       F.substring(h, 9, 4), F.substring(h, F.lit(13), F.length(h)))
 
 
 def clean_org_code(df: DataFrame, col: str, known: DataFrame, known_col: str = "org_code",

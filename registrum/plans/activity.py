@@ -74,8 +74,9 @@ def _deflator_table(spark) -> DataFrame:
 def appointment_costs(spark, base=None, base_year: int = UNIT_COST_BASE_FISCAL_YEAR) -> DataFrame:
     """Staff cost of attended and missed appointments per practice and month.
 
-    Cost = minutes x role rate (rates at ``base_year`` prices), restated to the
-    appointment's fiscal year by the ratio of GDP deflators.  Missed
+    Cost = minutes x role rate.  ``*_cost_gbp`` are at the constant prices of
+    ``base_year``, so months compare; ``*_cost_then_gbp`` are at the prices of
+    the appointment's own fiscal year, by the ratio of GDP deflators.  Missed
     appointments are costed at their planned length.  The rate and deflator
     tables are fixed published lists joined by broadcast.
     """
@@ -85,14 +86,16 @@ def appointment_costs(spark, base=None, base_year: int = UNIT_COST_BASE_FISCAL_Y
     live = ctx.live_appointments.select("id", "planned_duration")
     appts = appts.join(live, "id")
     minutes = F.when(F.col("outcome") == "attended", F.col("duration")) \
-        .otherwise(F.least(F.greatest(F.col("planned_duration"), F.lit(0)), F.lit(60)))
+        .otherwise(F.greatest(F.col("planned_duration"), F.lit(0)))
     base_defl = GDP_DEFLATOR[base_year]
     x = (appts.withColumn("minutes", minutes)
          .withColumn("fiscal_year", fiscal_year_start(F.col("start_date")).cast("int"))
          .join(F.broadcast(_rate_table(sp)), "role", "left")
          .join(F.broadcast(_deflator_table(sp)), "fiscal_year", "left"))
-    cost = F.col("minutes") * F.col("cost_per_minute") * (F.col("deflator") / F.lit(base_defl))
-    x = x.withColumn("cost", cost)
+    listed = F.col("minutes") * F.col("cost_per_minute")  # prices of the year the rates were published for
+    x = x.withColumns({
+        "cost": listed * (base_defl / GDP_DEFLATOR[UNIT_COST_BASE_FISCAL_YEAR]),
+        "cost_then": listed * (F.col("deflator") / F.lit(GDP_DEFLATOR[UNIT_COST_BASE_FISCAL_YEAR]))})
     return x.groupBy("organisation_code", month_start(F.col("start_date")).alias("month_start")).agg(
         F.count_if(F.col("outcome") == "attended").alias("attended"),
         F.count_if(F.col("outcome") == "dna").alias("dna"),
@@ -100,6 +103,9 @@ def appointment_costs(spark, base=None, base_year: int = UNIT_COST_BASE_FISCAL_Y
         F.round(F.sum(F.when(F.col("outcome") == "attended", F.col("cost"))), 2)
         .alias("attended_cost_gbp"),
         F.round(F.sum(F.when(F.col("outcome") == "dna", F.col("cost"))), 2).alias("dna_cost_gbp"),
+        F.round(F.sum(F.when(F.col("outcome") == "attended", F.col("cost_then"))), 2)
+        .alias("attended_cost_then_gbp"),
+        F.round(F.sum(F.when(F.col("outcome") == "dna", F.col("cost_then"))), 2).alias("dna_cost_then_gbp"),
         F.count_if(F.col("cost_per_minute").isNull()).alias("uncosted"))
 
 
@@ -422,9 +428,9 @@ def waiting_list_current(spark, base=None) -> DataFrame:
     """Current elective waiting list from the latest weekly submission."""
     ctx = as_context(spark, base)
     wl = ctx.t.waiting_list.withColumn("week_ending", week_ending_sunday(F.col("week_ending_date")))
-    best = latest(wl, ["pathway_id", "week_ending"], [F.col("submission_id").desc()])
-    current_week = best.agg(F.max("week_ending").alias("_cw"))
-    cur = best.join(F.broadcast(current_week), F.col("week_ending") == F.col("_cw"))
+    current_week = wl.agg(F.max("week_ending").alias("_cw"))  # one row
+    cur = latest(wl.join(F.broadcast(current_week), F.col("week_ending") == F.col("_cw")),
+                 ["pathway_id", "week_ending"], [F.col("submission_id").desc()])
     multi = (cur.filter(F.col("sk_patient_id").isNotNull())
              .groupBy("sk_patient_id", "treatment_function_code")
              .agg((F.count_distinct("provider_code") > 1).alias("multi_provider")))

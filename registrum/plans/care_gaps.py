@@ -41,57 +41,55 @@ def coded_with_description(ctx, clusters: list[str]) -> DataFrame:
         .select(ev["*"], F.lower(desc["code_description"]).alias("description"))
 
 
+def _feet_named(description: Column) -> Column:
+    """The feet an examination covers: those its description names, or both when it names none."""
+    both = F.array(F.lit("left"), F.lit("right"))
+    named = F.filter(both, lambda foot: description.contains(foot))
+    return F.when((F.size(named) > 0) & ~description.rlike("townson.*scale"), named).otherwise(both)
+
+
 def foot_check_status(spark, base=None, as_of: str = AS_OF, clusters: dict | None = None
                       ) -> DataFrame:
     """Foot check completeness in the 12 months to ``as_of`` for the diabetes register.
 
-    An examination code naming the left or right foot checks that foot; one
-    naming neither (or a Townson scale) checks both.  A check is complete when
-    both feet are checked on one date, or one foot is checked and the other is
-    recorded absent or amputated at any time.  Unsuitable and declined codes
-    take precedence on their date.  The person's status is that of their best
-    date in the window (complete, then partial, then declined or unsuitable).
+    A day's check is ``complete`` when every foot the person has was examined,
+    else ``partial``; a foot recorded absent or amputated at any time needs no
+    examination.  Examinations on a day with a declined or unsuitable code do
+    not count.  A person takes their best day: complete, partial, declined,
+    unsuitable, and ``not_done`` without any.
     """
     from registrum.plans.registers import diabetes_register
 
     ctx = as_context(spark, base)
     cl = {**FOOT_CLUSTERS, **(clusters or {})}
     ev = coded_with_description(ctx, list(cl.values()))
-    desc = F.coalesce(F.col("description"), F.lit(""))
-    townson = desc.rlike("townson.*scale")
-    has_left, has_right = desc.contains("left"), desc.contains("right")
-    is_exam = F.col("cluster_id") == cl["exam"]
-    status = ev.groupBy("person_id").agg(
-        *[F.bool_or(F.col("cluster_id") == cl[k]).alias(k)
-          for k in ("left_absent", "right_absent", "left_amputated", "right_amputated")])
-    window = ev.filter(F.col("event_date").between(months_back(as_of, 12), lit_date(as_of)))
-    per_day = window.groupBy("person_id", "event_date").agg(
-        F.bool_or(is_exam & (has_left | townson | ~(has_left | has_right))).alias("left"),
-        F.bool_or(is_exam & (has_right | townson | ~(has_left | has_right))).alias("right"),
-        F.bool_or(F.col("cluster_id") == cl["unsuitable"]).alias("unsuitable"),
-        F.bool_or(F.col("cluster_id") == cl["declined"]).alias("declined"))
-    per_day = per_day.join(status, "person_id", "left")
-    no_right = F.coalesce(F.col("right_absent") | F.col("right_amputated"), F.lit(False))
-    no_left = F.coalesce(F.col("left_absent") | F.col("left_amputated"), F.lit(False))
-    day_status = (F.when(F.col("unsuitable"), "unsuitable").when(F.col("declined"), "declined")
-                  .when(F.col("left") & F.col("right"), "complete_both_feet")
-                  .when(F.col("left") & no_right, "complete_left_only_right_missing")
-                  .when(F.col("right") & no_left, "complete_right_only_left_missing")
-                  .when(F.col("left"), "partial_left_only")
-                  .when(F.col("right"), "partial_right_only").otherwise("not_done"))
-    rank = (F.when(day_status.startswith("complete"), 4).when(day_status.startswith("partial"), 3)
-            .when(day_status == "declined", 2).when(day_status == "unsuitable", 1).otherwise(0))
-    best = per_day.groupBy("person_id").agg(
-        F.max_by(F.struct(day_status.alias("status"), F.col("event_date").alias("check_date")),
-                 F.struct(rank, F.col("event_date"))).alias("b"),
-        F.max(F.when(F.col("left"), F.col("event_date"))).alias("left_check_date"),
-        F.max(F.when(F.col("right"), F.col("event_date"))).alias("right_check_date"))
+    day = ["person_id", "event_date"]
+
+    def lost(foot: str) -> Column:
+        return F.col("cluster_id").isin(cl[f"{foot}_absent"], cl[f"{foot}_amputated"])
+
+    needless = (ev.withColumn("foot", F.when(lost("left"), "left").when(lost("right"), "right"))
+                .groupBy("person_id").agg(F.collect_set("foot").alias("lost_feet")))
+    recent = ev.filter(F.col("event_date").between(months_back(as_of, 12), lit_date(as_of)))
+    refused = recent.filter(F.col("cluster_id").isin(cl["declined"], cl["unsuitable"])).select(
+        *day, F.when(F.col("cluster_id") == cl["declined"], "declined").otherwise("unsuitable").alias("status"))
+    examined = (recent.filter(F.col("cluster_id") == cl["exam"]).join(refused, day, "left_anti")
+                .select(*day, F.explode(_feet_named(F.coalesce("description", F.lit("")))).alias("foot"))
+                .groupBy(*day).agg(F.collect_set("foot").alias("feet")).join(needless, "person_id"))
+    accounted = F.size(F.array_union("feet", "lost_feet"))
+    days = examined.select(*day, F.when(accounted == 2, "complete").otherwise("partial").alias("status"), "feet")
+    days = days.unionByName(refused, allowMissingColumns=True)
+    order = F.array(*[F.lit(x) for x in ("unsuitable", "declined", "partial", "complete")])
+    best = days.groupBy("person_id").agg(
+        F.max_by(F.struct("status", F.col("event_date").alias("check_date")),
+                 F.struct(F.array_position(order, F.col("status")), "event_date")).alias("best"),
+        *[F.max(F.when(F.array_contains("feet", foot), F.col("event_date"))).alias(f"{foot}_check_date")
+          for foot in ("left", "right")])
     reg = diabetes_register(ctx, as_of=as_of).filter("on_register").select("person_id")
-    out = reg.join(best, "person_id", "left")
-    st = F.coalesce(F.col("b.status"), F.lit("not_done"))
-    return out.select("person_id", st.alias("status"), F.col("b.check_date").alias("check_date"),
-                      "left_check_date", "right_check_date",
-                      st.startswith("complete").alias("is_complete"))
+    status = F.coalesce("best.status", F.lit("not_done"))
+    return reg.join(best, "person_id", "left").select(
+        "person_id", status.alias("status"), "best.check_date", "left_check_date", "right_check_date",
+        (status == "complete").alias("is_complete"))
 
 
 # ----------------------------------------------------------------------------- asthma gaps

@@ -9,12 +9,9 @@ times.  Because each reader prunes different columns, Spark cannot reuse one
 scan for all of them, and every reader would scan the largest table and
 repeat its deduplication shuffle.  So the frames that may be read repeatedly
 (coded events for the whole code set, staged orders, linked patient records)
-are built once with a fixed column list, and the second time a job asks for
-one it is persisted to executor memory and disk: every reader then filters
-the same stored relation (Spark substitutes stored data when the query runs,
-so readers built before the second request use it too).  A job that reads a
-frame once pays nothing for storing it.  Lost executors recompute their
-partitions from lineage.
+are defined once per job.  They stay lazy: nothing is cached in the session,
+so a later job always sees the files as they are then, and Spark reuses equal
+exchanges within a query.
 """
 
 from __future__ import annotations
@@ -22,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +37,6 @@ class Context:
         self.base = base
         self.t = SourceTables(spark, base)
         self._memo: dict = {}
-        self._uses: dict[str, int] = {}
 
     def memo(self, key, build):
         """Build a shared frame once per job; later requests reuse the same DataFrame."""
@@ -50,19 +45,8 @@ class Context:
         return self._memo[key]
 
     def shared(self, name: str, build) -> DataFrame:
-        """A frame built once per job and persisted when it is requested a second time."""
-        df = self.memo(("shared", name), build)
-        uses = self._uses.get(name, 0) + 1
-        self._uses[name] = uses
-        if uses == 2:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
-
-    def release(self) -> None:
-        """Drop the stored copies of this job's shared frames."""
-        for key, df in self._memo.items():
-            if isinstance(key, tuple) and key[0] == "shared":
-                df.unpersist()
+        """A frame defined once per job."""
+        return self.memo(("shared", name), build)
 
     @cached_property
     def live_obs(self) -> DataFrame:

@@ -34,7 +34,7 @@ def stage_observations(spark, base=None, out_dir: str | None = None) -> DataFram
     counts = sinks.write_with_counts(
         raw, lambda r: staging.stage_observations(
             staging.split_schema_failures(r, schemas.OBSERVATION)[0]),
-        f"{out}/observation", "observation", cluster_by=["person_id"])
+        f"{out}/observation", "observation", cluster_by=["person_id", "id"])
     sinks.append_run_log(ctx.spark, f"{out}/run_log", 1, {"observation": counts})
     return ctx.spark.read.parquet(f"{out}/observation")
 
@@ -44,7 +44,7 @@ def stage_medication_orders_table(spark, base=None, out_dir: str | None = None)
     ctx = as_context(spark, base)
     out = out_dir or job_dir(ctx.spark, "stage_medication_orders")
     staged = ctx.staged_orders.withColumn("order_year", F.year("order_date"))
-    sinks.clustered(staged, ["person_id"]).write.partitionBy("order_year").parquet(f"{out}/orders")
+    sinks.clustered(staged, ["order_year", "person_id", "id"]).write.partitionBy("order_year").parquet(f"{out}/orders")
     return ctx.spark.read.parquet(f"{out}/orders").drop("order_year")
 
 
@@ -62,7 +62,7 @@ def row_count_log(spark, base=None, out_dir: str | None = None, run_id: int = 1)
     }
     counts = {}
     for name, (raw, rule) in rules.items():
-        cluster = ["person_id"] if name != "patient" else ["id"]
+        cluster = ["person_id", "id"] if name != "patient" else ["id"]
         counts[name] = sinks.write_with_counts(raw, rule, f"{out}/{name}", name, cluster_by=cluster)
     sinks.append_run_log(ctx.spark, f"{out}/run_log", run_id, counts)
     return (ctx.spark.read.parquet(f"{out}/run_log").filter(F.col("run_id") == run_id)

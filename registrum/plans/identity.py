@@ -106,14 +106,15 @@ def resolve_death(spark, base=None) -> DataFrame:
 def registrations_frame(episodes: DataFrame, demographics: DataFrame) -> DataFrame:
     """Clean regular registrations with sequence, latest flag and neighbours.
 
-    Live regular episodes with a start; 'Left' without an end is dropped; an
+    Live regular episodes with a start; 'Left' without an end is dropped (a
+    missing status is not 'Left'); an
     end before the start counts as open; the end is capped at death and a
     start after death drops the episode.
     """
     ep = live_rows(episodes).filter(
         (F.col("episode_type_source_code") == "Regular")
         & F.col("episode_of_care_start_date").isNotNull()
-        & ~((F.col("episode_status_source_code") == "Left")
+        & ~(F.coalesce(F.col("episode_status_source_code") == "Left", F.lit(False))
             & F.col("episode_of_care_end_date").isNull()))
     start = F.to_date("episode_of_care_start_date")
     raw_end = F.to_date("episode_of_care_end_date")

@@ -123,6 +123,6 @@ def behavioural_risk(spark, base=None, as_of: str = AS_OF, lookback_months: int
     levels = out.select("practice_code", "risk_points").distinct()
     levels = levels.withColumn("risk_rank", F.dense_rank().over(
         Window.partitionBy("practice_code").orderBy(F.col("risk_points").desc())))
-    return (out.join(F.broadcast(levels), ["practice_code", "risk_points"], "left")
+    return (out.join(levels, ["practice_code", "risk_points"], "left")
             .withColumn("risk_level", level)
             .select(*out.columns, "risk_level", "risk_rank"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -383,13 +382,13 @@ def apply_opt_out(spark, base=None, out_dir: str | None = None) -> DataFrame:
     ctx = as_context(spark, base)
     pop = ctx.t.patient_person.select("person_id").distinct()
     # The opted-out set is counted for the run log and then used for the result;
-    # it is stored once (it holds only people with a dissent) so the events
+    # it is written once (it holds only people with a dissent) so the events
     # behind it are not read twice.
-    dissent = opted_out(ctx.coded(["OPT_DISSENT", "OPT_WITHDRAW"])).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    out = out_dir or job_dir(ctx.spark, "apply_opt_out")
+    opted_out(ctx.coded(["OPT_DISSENT", "OPT_WITHDRAW"])).write.mode("overwrite").parquet(f"{out}/opted_out")
+    dissent = ctx.spark.read.parquet(f"{out}/opted_out")
     kept = pop.join(dissent, "person_id", "left_anti")
     removed = pop.join(dissent, "person_id", "left_semi")
-    out = out_dir or job_dir(ctx.spark, "apply_opt_out")
     n_removed = removed.count()
     sinks.append_run_log(ctx.spark, f"{out}/run_log", 1, {"opt_out_removed": (n_removed, 0)})
     return kept

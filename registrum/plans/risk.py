@@ -254,7 +254,7 @@ def admission_risk_features(spark, base=None, as_of: str = AS_OF,
     Active adults are people listed with a practice on ``as_of`` aged 18 or
     over.  Inputs: register flags and their count; orders per drug class in
     the last 12 months; admissions and emergency admissions in the last 12
-    months, capped at ``admission_cap`` as the model expects; lab and reading
+    months, in full and capped at ``admission_cap`` as the model expects; lab and reading
     flags from the latest values of the last 15 months.
     """
     from registrum.plans.identity import golden_demographics, person_practice
@@ -286,6 +286,8 @@ def admission_risk_features(spark, base=None, as_of: str = AS_OF,
         "person_id", "practice_code", "age", "gender", *flags,
         n_cond.cast("int").alias("n_conditions"),
         *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(f"orders_{n}") for n in names],
+        F.coalesce(F.col("_adm"), F.lit(0)).alias("admissions_12m"),
+        F.coalesce(F.col("_emerg"), F.lit(0)).alias("emergency_12m"),
         F.least(F.coalesce(F.col("_adm"), F.lit(0)), cap).alias("admissions_12m_capped"),
         F.least(F.coalesce(F.col("_emerg"), F.lit(0)), cap).alias("emergency_12m_capped"),
         F.coalesce(F.col("hba1c") > 58, F.lit(False)).alias("hba1c_above_target"),

@@ -23,7 +23,7 @@ with pranked as (
   from eranked
   where rn = 1 and coalesce(lds_is_deleted, false) = false
     and episode_type_source_code = 'Regular' and episode_of_care_start_date is not null
-    and not (episode_status_source_code = 'Left' and episode_of_care_end_date is null)
+    and not (coalesce(episode_status_source_code, '') = 'Left' and episode_of_care_end_date is null)
 ), regs as (
   select e.id, e.person_id, e.practice_code, e.start_date,
     case when d.death_date is not null and (e.end_date is null or d.death_date < e.end_date)

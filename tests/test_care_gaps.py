@@ -53,8 +53,7 @@ def test_foot_check_status(spark, write_tables):
     base = write_tables({**people(*[(p, 1960) for p in range(1, 8)]), "codeset": codes,
                          "observation": ob})
     got = {r.person_id: r.status for r in care_gaps.foot_check_status(spark, base).collect()}
-    assert got == {1: "complete_both_feet", 2: "complete_left_only_right_missing",
-                   3: "partial_left_only", 4: "complete_both_feet", 5: "declined",
+    assert got == {1: "complete", 2: "complete", 3: "partial", 4: "complete", 5: "declined",
                    6: "not_done", 7: "not_done"}
 
 
