@@ -32,8 +32,9 @@ def stage_observations(spark, base=None, out_dir: str | None = None) -> DataFram
     ok, bad = staging.split_schema_failures(raw, schemas.OBSERVATION)
     sinks.write_quarantine(bad, f"{out}/quarantine", "schema")
     counts = sinks.write_with_counts(
-        raw, lambda r: staging.stage_observations(
-            staging.split_schema_failures(r, schemas.OBSERVATION)[0]),
+        # The latest version is chosen first: an incomplete delete still ends its event.
+        raw, lambda r: staging.split_schema_failures(
+            staging.live_observations_full(r), schemas.OBSERVATION)[0].select(*staging.STAGED_OBSERVATION_COLUMNS),
         f"{out}/observation", "observation", cluster_by=["person_id", "id"])
     sinks.append_run_log(ctx.spark, f"{out}/run_log", 1, {"observation": counts})
     return ctx.spark.read.parquet(f"{out}/observation")

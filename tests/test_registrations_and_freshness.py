@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from registrum.functions.codes import clean_icd10, display_key
-from registrum.plans import activity, identity, registers
+from registrum.plans import activity, history, identity, registers
 
 START = dt.datetime(2020, 1, 1)
 
@@ -58,3 +58,12 @@ def test_missed_appointments_cost_their_planned_length_at_base_prices(spark, wri
     row = activity.appointment_costs(spark, base).first()
     assert float(row.dna_cost_gbp) == 333.0
     assert row.dna_cost_then_gbp < row.dna_cost_gbp
+
+
+def test_an_incomplete_later_delete_removes_the_event(spark, write_tables):
+    event = {"id": "e1", "patient_id": "rec1", "person_id": 1, "mapped_concept_code": "c1",
+             "clinical_effective_date": START}
+    delete = {**event, "date_recorded": None, "lds_is_deleted": True,
+              "lds_start_date_time": dt.datetime(2026, 2, 1)}
+    base = write_tables({**_people(1), "observation": [event, delete, {**event, "id": "e2"}]})
+    assert [r.id for r in history.stage_observations(spark, base).collect()] == ["e2"]
