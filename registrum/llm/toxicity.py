@@ -64,24 +64,35 @@ def _subsequences(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield code, np.where((rows[:, i] > 0) & (rows[:, k] > 0), weight, 0.0)
 
 
-def kernel(rows: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Inner products of rows, scaled to length 1, with the columns of a subsequence table."""
+def kernel(rows: np.ndarray, table: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """Inner products of rows, scaled to length 1, with the columns of a subsequence table.
+
+    ``places`` gives the table's row of each code, where it does not have one for every code.
+    """
     total = np.zeros((len(rows), *table.shape[1:]))
     square = np.full(len(rows), 1e-9)
     for code, weight in _subsequences(rows):
-        total += table[code] * (weight if table.ndim == 1 else weight[:, None])
+        total += table[code if places is None else places[code]] * (weight if table.ndim == 1 else weight[:, None])
         square += weight * weight
     return total / (np.sqrt(square) if table.ndim == 1 else np.sqrt(square)[:, None])
 
 
-def landmark_table(rows: np.ndarray) -> np.ndarray:
-    """The scaled subsequence weights of each landmark, one column each."""
-    table = np.zeros((_CLASSES ** 3, len(rows)), np.float32)
+def landmark_table(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled subsequence weights of each landmark, one column each, for the codes they have.
+
+    Returns the codes, the row of every possible code (the last, empty one for
+    others) and the table.
+    """
+    codes = np.unique(np.concatenate([code[weight > 0] for code, weight in _subsequences(rows)]))
+    places = np.full(_CLASSES ** 3, len(codes))
+    places[codes] = np.arange(len(codes))
+    table = np.zeros((len(codes) + 1, len(rows)), np.float32)
     square = np.zeros(len(rows))
     for code, weight in _subsequences(rows):
-        np.add.at(table, (code, np.arange(len(rows))), weight)
+        np.add.at(table, (places[code], np.arange(len(rows))), weight)
         square += weight * weight
-    return table / np.sqrt(np.maximum(square, 1e-9)).astype(np.float32)
+    table /= np.sqrt(np.maximum(square, 1e-9)).astype(np.float32)
+    return codes, places, table
 
 
 @dataclass
@@ -116,9 +127,9 @@ def spans(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _separate(examples: np.ndarray, sign: np.ndarray, landmarks: np.ndarray) -> Model:
     """Minimise the squared hinge loss over examples in the space the landmarks span."""
-    table = landmark_table(landmarks)
-    features = np.concatenate([kernel(examples[i:i + 2000], table) for i in range(0, len(examples), 2000)])
-    gram = kernel(landmarks, table)
+    codes, places, table = landmark_table(landmarks)
+    features = np.concatenate([kernel(examples[i:i + 2000], table, places) for i in range(0, len(examples), 2000)])
+    gram = kernel(landmarks, table, places)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     project = vectors / np.sqrt(np.maximum(values, 1e-3))
     rows = np.column_stack([features @ project, np.ones(len(features))])
@@ -129,7 +140,9 @@ def _separate(examples: np.ndarray, sign: np.ndarray, landmarks: np.ndarray) ->
         if np.allclose(step, weight, atol=1e-6):
             break
         weight = (step + weight) / 2 if weight.any() else step
-    return Model((table @ (project @ weight[:-1]).astype(np.float32)), float(weight[-1]))
+    folded = np.zeros(_CLASSES ** 3, np.float32)
+    folded[codes] = (table @ (project @ weight[:-1]).astype(np.float32))[:-1]
+    return Model(folded, float(weight[-1]))
 
 
 def _dissimilar(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -167,8 +180,8 @@ def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int =
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return None
-    data, doc, kind, chars = [], [], [], []
-    for part in texts.slices(column):
+    doc, kind, chars = [], [], []
+    for part in texts.slices(column, 1 << 19):
         part = part.lower()
         starts, ends, rows = spans(part)
         hashes = texts.hash_spans(part.data, starts, ends)
