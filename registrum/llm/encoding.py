@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from registrum.llm import texts
+
+SLICE_BYTES = 16 << 20
+SPACE_SIGN = "\u0120"  # how byte-level vocabularies spell a space
+_PIECES = 20_000
+_LETTER = texts.byte_class((0x41, 0x5A), (0x61, 0x7A))
 
 
 def default_tokenizer() -> str:
@@ -25,7 +35,78 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def encode_batch(path: str, texts: Sequence[str | None]) -> list[np.ndarray]:
+@lru_cache(maxsize=2)
+def _ends_tokens_with_words(path: str) -> bool:
+    """Whether no token reaches across the end of a word, so that pieces cut there encode alone."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    tokenizer = _tokenizer(path)
+    rule = tokenizer.pre_tokenizer
+    return (tokenizer.normalizer is None and isinstance(rule, ByteLevel) and rule.use_regex
+            and not rule.add_prefix_space)
+
+
+def encode_batch(path: str, rows: Sequence[str | None]) -> list[np.ndarray]:
     """Ids of each text, without added special tokens; a missing text has none."""
-    found = _tokenizer(path).encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
+    found = _tokenizer(path).encode_batch_fast([x or "" for x in rows], add_special_tokens=False)
     return [np.array(x.ids, dtype="<u4") for x in found]
+
+
+def _piece_starts(part: texts.Slice) -> np.ndarray:
+    """Row starts, spaces after a character that is surely none, and whatever ends a run of ASCII letters.
+
+    Of characters beyond ASCII only those of two bytes from U+00C0 up count as
+    sure; after any other the piece just goes on, as it does before one.
+    """
+    lead, last, own = part.data[:-2], part.data[1:-1], part.data[2:]
+    sure = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (lead >= 0xC3) & (lead < 0xE0)
+    ended = _LETTER[last] & ~_LETTER[own] & (own < 0x80)
+    cut = np.zeros(len(part.data) + 1, bool)
+    cut[2:-1] = sure & (own == 0x20) | ended
+    cut[part.offsets[:-1]] = True
+    return np.flatnonzero(cut[:-1])
+
+
+def _encode_pieces(path: str, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all pieces in a row, and how many each has.
+
+    A piece of letters is one word to the tokenizer, so its model can take it
+    as it is, with the sign that stands for a space; the others are encoded as texts.
+    """
+    tokenizer = _tokenizer(path)
+    model, spelled = tokenizer.model, pc.match_substring_regex(pieces, "^ ?[A-Za-z]+$").to_pylist()
+    rows = pieces.to_pylist()
+    others = iter(tokenizer.encode_batch_fast([x for x, word in zip(rows, spelled, strict=True) if not word],
+                                              add_special_tokens=False))
+    found = [[token.id for token in model.tokenize(x.replace(" ", SPACE_SIGN))] if word else next(others).ids
+             for x, word in zip(rows, spelled, strict=True)]
+    return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+
+def encode_column(path: str, column: pa.Array) -> Iterator[np.ndarray]:
+    """Ids of each text of a column in order, as :func:`encode_batch` gives them.
+
+    Where the tokenizer allows it, each distinct piece of text is encoded once
+    per slice of the column and its ids are copied to every place.  A slice in
+    which an added token is spelled out is encoded text by text.
+    """
+    for part in texts.slices(column, SLICE_BYTES):
+        data = part.data.tobytes()
+        added = _tokenizer(path).get_added_tokens_decoder().values()
+        if not _ends_tokens_with_words(path) or any(x.content.encode() in data for x in added):
+            yield from encode_batch(path, column.slice(part.first, part.rows).to_pylist())
+            continue
+        starts = _piece_starts(part)
+        bounds = np.append(starts, len(part.data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(
+            len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        found = [_encode_pieces(path, pieces.dictionary.slice(first, _PIECES))
+                 for first in range(0, max(1, len(pieces.dictionary)), _PIECES)]
+        distinct, size = (np.concatenate(x) for x in zip(*found, strict=True))
+        place = pieces.indices.to_numpy()
+        ends = np.append(0, np.cumsum(size[place]))
+        shift = (np.cumsum(size) - size)[place] - ends[:-1]
+        ids = distinct[np.repeat(shift, size[place]) + np.arange(ends[-1])]
+        rows = ends[np.searchsorted(starts, part.offsets)]
+        for low, high in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
+            yield ids[low:high]

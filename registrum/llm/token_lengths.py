@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from registrum.llm import encoding
 from registrum.session import ensure_checkpoint_dir
 
-_ROWS = 500
 BLOCK = 1024
 
 
@@ -32,10 +31,9 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, int] = {}
         for batch in batches:
-            for start in range(0, len(batch), _ROWS):
-                ids = encoding.encode_batch(path, batch["text"].slice(start, _ROWS).to_pylist())
-                for length, n in zip(*np.unique([len(x) for x in ids], return_counts=True), strict=True):
-                    totals[int(length)] = totals.get(int(length), 0) + int(n)
+            lengths = [len(x) for x in encoding.encode_column(path, batch["text"])]
+            for length, n in zip(*np.unique(lengths, return_counts=True), strict=True):
+                totals[int(length)] = totals.get(int(length), 0) + int(n)
         if totals:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64())],

@@ -24,7 +24,6 @@ from registrum.session import job_dir
 
 END_ID = 2
 SHARD_TOKENS = 8_000_000
-_ROWS = 500
 
 
 def pack(doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
@@ -68,16 +67,13 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str | None = None, end
                 [{"path": name, "first_doc": keys[0], "documents": len(keys), "tokens": size}], schema)
 
         for batch in batches:
-            for start in range(0, len(batch), _ROWS):
-                part = batch.slice(start, _ROWS)
-                for key, own in zip(part["doc_id"].to_pylist(),
-                                    encoding.encode_batch(path, part["text"].to_pylist()), strict=True):
-                    if keys and size + len(own) >= shard_tokens:
-                        yield flush()
-                        keys, ids, size = [], [], 0
-                    keys.append(key)
-                    ids.append(np.append(own, np.uint32(end_id)))
-                    size += len(own) + 1
+            for key, own in zip(batch["doc_id"].to_pylist(), encoding.encode_column(path, batch["text"]), strict=True):
+                if keys and size + len(own) >= shard_tokens:
+                    yield flush()
+                    keys, ids, size = [], [], 0
+                keys.append(key)
+                ids.append(np.append(own, np.uint32(end_id)))
+                size += len(own) + 1
         if keys:
             yield flush()
 

@@ -101,6 +101,18 @@ def test_wavelet_matrix_answers_like_a_list():
     assert matrix.rank(5000) == 0 and len(WaveletMatrix.build(ids[:0]).decode()) == 0
 
 
+def test_encoding_by_piece_equals_encoding_whole_texts():
+    path, rng = encoding.default_tokenizer(), random.Random(8)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2002", "\u3000", "\u0085", "é", "Ж", "中", "🙂", "it's", "'s", "12", "x",
+             "!?", "\x1c", "\x7f", "\x00", "tree", " River"]
+    rows = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)] + [None, "", " ", "a ", " a"]
+    for column in (pa.array(rows), pa.array(rows).slice(7, 50), pa.array(["", None]), pa.array([], pa.string()),
+                   pa.array([*rows[:99], "one<|endoftext|> two"])):
+        whole = encoding.encode_batch(path, column.to_pylist())
+        found = list(encoding.encode_column(path, column))
+        assert [x.tolist() for x in found] == [x.tolist() for x in whole]
+
+
 def test_token_shards_round_trip(docs, empty, tmp_path):
     manifest = token_shards.write_shards(docs, str(tmp_path / "a"), shard_tokens=300)
     found, start = _rows(token_shards.read_shards(manifest)), 0
