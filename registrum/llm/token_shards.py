@@ -102,7 +102,8 @@ def read_shards(manifest: DataFrame) -> DataFrame:
                     [pa.array(keys, mask=~known), pa.array(ends - lengths + row["before"]), pa.array(lengths),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = placed.repartition(F.col("path"))
+    # With a stated count, adaptive execution leaves the few small rows apart: each stands for a whole file.
+    spread = placed.repartition(int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
