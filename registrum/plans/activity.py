@@ -441,6 +441,26 @@ def waiting_list_current(spark, base=None) -> DataFrame:
                       F.coalesce("multi_provider", F.lit(False)).alias("multi_provider"))
 
 
+def waiting_list_counts(spark, base=None) -> DataFrame:
+    """Open elective pathways per person, per provider and per specialty, for care coordination and capacity.
+
+    Pathways without a pseudonym count for their provider and specialty only.
+    """
+    levels = {"person": F.col("sk_patient_id").cast("string"), "provider": F.col("provider_code"),
+              "specialty": F.col("treatment_function_code")}
+    counted = waiting_list_current(spark, base).withColumn("_at", F.explode(F.array(
+        *[F.struct(F.lit(name).alias("level"), value.alias("id")) for name, value in levels.items()])))
+    return (counted.filter("_at.level <> 'person' or _at.id is not null")
+            .groupBy(F.col("_at.level").alias("level"), F.col("_at.id").alias("id"))
+            .agg(F.count(F.lit(1)).alias("open_pathways"),
+                 F.count_distinct("sk_patient_id").alias("people"),
+                 F.count_distinct("provider_code").alias("providers"),
+                 F.count_distinct("treatment_function_code").alias("specialties"),
+                 F.max("days_waited").alias("longest_wait_days"),
+                 F.avg("days_waited").alias("mean_wait_days"),
+                 F.bool_or("multi_provider").alias("multi_provider")))
+
+
 # --------------------------------------------------------------------------- standardised rates
 
 
