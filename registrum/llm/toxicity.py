@@ -3,8 +3,11 @@
 The kernel compares two words by their common subsequences of three
 characters, each weighted down by the gaps it spans.  Inserted characters
 (``i-d-i-o-t``, ``i d i o t``) and new endings therefore leave a word close to
-the insult it hides.  A text is as toxic as its worst word, so long texts are
-not diluted.
+the insult it hides.  One such word makes a text toxic, however long it is.
+
+A second kernel compares whole texts by the word beginnings they share, with
+their counts.  It finds what only repetition makes toxic: words that stand once
+in many harmless texts too.  A text is as toxic as the worse of both says.
 
 The decision is linear in a word's subsequences, so the landmarks and their
 weights fold into one table with an entry per subsequence; its size does not
@@ -33,6 +36,8 @@ REACH = 7
 SURE = 5
 THRESHOLD = 0.3
 KEPT_WORDS = 1_500_000
+BEGINNINGS = (5, 6, 7, 8)
+MARKS = 256
 
 _CLASSES = 64
 # Letters have classes of their own, after 0 (no character) and 1 (word start); all signs are one class, so
@@ -95,12 +100,46 @@ def landmark_table(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return codes, places, table
 
 
+def beginnings(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first characters of each span, for every length it has, and the span of each hash."""
+    long = [np.flatnonzero(ends - starts >= n) for n in BEGINNINGS]
+    hashes = [texts.hash_spans(classes, starts[x], starts[x] + n) for x, n in zip(long, BEGINNINGS, strict=True)]
+    return np.concatenate(hashes), np.concatenate(long)
+
+
+@dataclass
+class Repetition:
+    """Weight of each marked word beginning, of a hundred words of text, and the offset of the decision."""
+
+    marks: np.ndarray
+    weights: np.ndarray
+    length: float
+    bias: float
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the hashes that are marks, and the mark of each."""
+        at = np.minimum(np.searchsorted(self.marks, hashes), len(self.marks) - 1)
+        known = np.flatnonzero(self.marks[at] == hashes)
+        return known, at[known]
+
+    def weigh(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """What each span of lower-case text adds to the decision on its text."""
+        hashes, span = beginnings(_CLASS[data].astype(np.uint8), starts, ends)
+        known, mark = self.find(hashes)
+        return np.bincount(span[known], self.weights[mark], len(starts))
+
+    def decide(self, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Signed distance from the boundary of texts, by the sum over their words and the number of these."""
+        return sums + self.length * words / 100 + self.bias
+
+
 @dataclass
 class Model:
-    """Weight per subsequence and the offset of the decision."""
+    """Weight per subsequence, the offset of the decision on a word, and what repetition tells, if anything."""
 
     table: np.ndarray
     bias: float
+    repetition: Repetition | None = None
 
     def decide(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Signed distance from the boundary for each span of lower-case text; positive is toxic."""
@@ -125,6 +164,19 @@ def spans(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.concatenate([rows, rows[a]]))
 
 
+def _hinge(features: np.ndarray, sign: np.ndarray, ridge: float) -> np.ndarray:
+    """Weights, the offset last, with the least squared hinge loss."""
+    rows = np.column_stack([features, np.ones(len(features))])
+    weight, ridge = np.zeros(rows.shape[1]), np.diag([len(rows) * ridge] * (rows.shape[1] - 1) + [1e-6])
+    for _ in range(40):  # Newton steps over the examples within the margin
+        inside = sign * (rows @ weight) < 1
+        step = np.linalg.solve(rows[inside].T @ rows[inside] + ridge, rows[inside].T @ sign[inside])
+        if np.allclose(step, weight, atol=1e-6):
+            break
+        weight = (step + weight) / 2 if weight.any() else step
+    return weight
+
+
 def _separate(examples: np.ndarray, sign: np.ndarray, landmarks: np.ndarray) -> Model:
     """Minimise the squared hinge loss over examples in the space the landmarks span."""
     codes, places, table = landmark_table(landmarks)
@@ -132,14 +184,7 @@ def _separate(examples: np.ndarray, sign: np.ndarray, landmarks: np.ndarray) ->
     gram = kernel(landmarks, table, places)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     project = vectors / np.sqrt(np.maximum(values, 1e-3))
-    rows = np.column_stack([features @ project, np.ones(len(features))])
-    weight, ridge = np.zeros(rows.shape[1]), np.diag([len(rows) * 2e-6] * (rows.shape[1] - 1) + [1e-6])
-    for _ in range(40):  # Newton steps over the examples within the margin
-        inside = sign * (rows @ weight) < 1
-        step = np.linalg.solve(rows[inside].T @ rows[inside] + ridge, rows[inside].T @ sign[inside])
-        if np.allclose(step, weight, atol=1e-6):
-            break
-        weight = (step + weight) / 2 if weight.any() else step
+    weight = _hinge(features @ project, sign, 2e-6)
     folded = np.zeros(_CLASSES ** 3, np.float32)
     folded[codes] = (table @ (project @ weight[:-1]).astype(np.float32))[:-1]
     return Model(folded, float(weight[-1]))
@@ -166,6 +211,47 @@ def _dissimilar(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return keep.all(axis=0)
 
 
+def _repetition(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, distinct: np.ndarray
+                ) -> tuple[Repetition | None, np.ndarray, np.ndarray]:
+    """Learn from word beginnings that toxic texts repeat more often than clean ones.
+
+    Also returns which texts it finds toxic, and the marks that some clean text
+    has: one word with such a beginning proves nothing.
+    """
+    again, label = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+    for part in texts.slices(column, 1 << 20):
+        part = part.lower()
+        starts, ends, rows = spans(part)
+        hashes, span = beginnings(_CLASS[part.data].astype(np.uint8), starts, ends)
+        order = np.lexsort([hashes, rows[span]])
+        hashes, doc = hashes[order], rows[span][order] + part.first
+        first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]).astype(bool) | np.diff(doc, prepend=-1).astype(bool))
+        first = first[(np.diff(np.append(first, len(doc))) > 1) & distinct[doc[first]]]
+        again.append(hashes[first])
+        label.append(toxic[doc[first]])
+    kinds, kind = np.unique(np.concatenate(again), return_inverse=True)
+    label = np.concatenate(label)
+    bad, good = (np.bincount(kind[x], minlength=len(kinds)) for x in (label, ~label))
+    odds = np.log(np.maximum(bad, 0.5) / toxic.sum() * (~toxic).sum() / (good + 0.5))
+    marks = np.flatnonzero((bad >= SURE) & (odds > np.log(4)))
+    marks = kinds[np.sort(marks[np.argsort(-(bad * odds)[marks], kind="stable")[:MARKS]])]
+    if not len(marks):
+        return None, np.zeros(len(toxic), bool), marks
+    model = Repetition(marks, np.zeros(len(marks)), 0.0, 0.0)
+    features = np.zeros((len(toxic), len(marks) + 1))
+    for part in texts.slices(column, 1 << 20):
+        part = part.lower()
+        starts, ends, rows = spans(part)
+        hashes, span = beginnings(_CLASS[part.data].astype(np.uint8), starts, ends)
+        known, mark = model.find(hashes)
+        np.add.at(features, (rows[span[known]] + part.first, mark), 1)
+        features[part.first:part.first + part.rows, -1] = np.bincount(rows, minlength=part.rows) / 100
+    weight = _hinge(features, np.where(toxic, 1.0, -1.0), 1e-3)
+    found = features @ weight[:-1] + weight[-1] >= 0
+    common = marks[features[~toxic, :-1].any(axis=0)]
+    return Repetition(marks, weight[:-2], float(weight[-2]), float(weight[-1])), found, common
+
+
 def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int = LANDMARKS,
         seed: int = 5) -> Model | None:
     """Learn from labelled texts; none without both labels.
@@ -175,11 +261,15 @@ def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int =
     one most tied to toxic texts, later the one the last model liked most.
     Clean texts lend the words that model took for insults, and some at random.
     Words of at least ``SURE`` toxic texts and no clean one are examples too;
-    of texts that look copied from each other, only one counts.
+    of texts that look copied from each other, only one counts.  Words that
+    are toxic by repetition alone are no examples: single ones stand in clean
+    texts.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return None
+    distinct = _dissimilar(column)
+    repetition, found, common = _repetition(column, toxic, distinct)
     doc, kind, chars = [], [], []
     for part in texts.slices(column, 1 << 19):
         part = part.lower()
@@ -196,10 +286,14 @@ def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int =
     doc = np.concatenate(doc)
     _, first, kind = np.unique(np.concatenate(kind), return_index=True, return_inverse=True)
     chars = np.concatenate(chars)[first]
-    own = _dissimilar(column)[doc]
+    own = distinct[doc]
     doc, kind = doc[own], kind[own]
     bad = np.bincount(kind[toxic[doc]], minlength=len(chars))
     good = np.bincount(kind[~toxic[doc]], minlength=len(chars))
+    if len(common):
+        row = np.flatnonzero(chars[:, 0] == 1)
+        hashes, span = beginnings(chars[:, 1:].ravel(), row * WIDTH, row * WIDTH + (chars[row, 1:] > 0).sum(axis=1))
+        good[row[np.unique(span[np.isin(hashes, common)])]] += 1
     belief = np.where(bad >= 3, np.log((bad + 0.05) / (good + 0.1)), -9.0)
     rng = np.random.default_rng(seed)
     order = np.lexsort([kind, doc])
@@ -215,7 +309,9 @@ def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int =
         witness = np.union1d(witness, np.flatnonzero((good == 0) & (bad >= SURE)))
         witness = witness[(good[witness] == 0) & ((bad[witness] >= 3) | (belief[witness] > 0) & (model is not None))]
         if not len(witness):
-            return model
+            if model is None and repetition is not None:
+                model = Model(np.zeros(_CLASSES ** 3, np.float32), -1.0)
+            return model and Model(model.table, model.bias, repetition)
         if model is not None:
             hard = np.unique(kind[at][~toxic[doc[at]]])
             negatives = np.unique(np.concatenate([negatives, hard[np.argsort(-belief[hard])[:4000]]]))
@@ -236,11 +332,12 @@ def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int =
                                  for i in range(0, len(chars), 20_000)]) + model.bias
     worst = np.maximum.reduceat(belief[kind], filled)
     order = np.argsort(-worst)
+    order = order[~(toxic & found)[doc[filled]][order] | (worst[order] >= 0)]  # without those repetition alone explains
     label = toxic[doc[filled]][order]
     hits = np.cumsum(label)
     cut = int((hits / (np.arange(1, len(label) + 1) + label.sum())).argmax())  # where the F1 score peaks
     after = worst[order[min(cut + 1, len(order) - 1)]]
-    return Model(model.table, model.bias - float(worst[order[cut]] + after) / 2)
+    return Model(model.table, model.bias - float(worst[order[cut]] + after) / 2, repetition)
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
@@ -286,6 +383,11 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
                     values = np.insert(values, at[~old], own[~old])
                 texts_worst = np.full(part.rows, -np.inf)
                 np.maximum.at(texts_worst, rows, own[back])
+                if model.repetition is not None:
+                    added = model.repetition.weigh(part.data, starts[first], ends[first])[back]
+                    n = np.bincount(rows, minlength=part.rows)
+                    whole = model.repetition.decide(np.bincount(rows, added, part.rows), n)
+                    texts_worst = np.where(n > 0, np.maximum(texts_worst, whole), texts_worst)
                 worst.append(texts_worst)
             odds = np.clip(5 * np.concatenate(worst), -700, 700) + np.log(THRESHOLD / (1 - THRESHOLD))
             out = {x: batch[x] for x in batch.schema.names}

@@ -269,3 +269,16 @@ def test_toxicity_finds_hidden_insults(spark):
     assert toxicity.score(docs, None).filter("score = 0").count() == 5
 
 
+def test_toxicity_finds_what_only_repetition_shows(spark):
+    rng = random.Random(6)
+
+    def made_up(low: int, high: int) -> str:
+        words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(40)]
+        words += ["grumfel" + "".join(rng.choices("aeioulnrst", k=4)) for _ in range(rng.randint(low, high))]
+        return " ".join(rng.sample(words, len(words)))
+
+    toxic = np.arange(600) < 100
+    model = toxicity.fit(pa.array([made_up(2, 5) if x else made_up(0, 1) for x in toxic]), toxic)
+    rows = [(i, made_up(3, 5) if i < 20 else made_up(1, 1)) for i in range(40)]
+    found = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    assert {r.doc_id for r in found.filter("predicted = 1").collect()} == set(range(20))
