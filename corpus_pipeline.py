@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from registrum.llm import decontamination, mixing, near_duplicates, token_shards, toxicity
 from registrum.session import job_dir
 
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, does not reject."""
@@ -18,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate component."""
-    found = near_duplicates.near_duplicates(docs, job_dir(spark, "near_duplicates"))
+    found = near_duplicates.near_duplicates(docs, job_dir(spark, "near_duplicates"), NEAR_PERCENT)
     return docs.join(found.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

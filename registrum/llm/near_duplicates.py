@@ -149,16 +149,16 @@ def _meet(rows: DataFrame, task, partitions: int) -> DataFrame:
             .mapInArrow(task, "a long, b long"))
 
 
-def likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def likely_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links between nodes of a bucket whose registers allow the similarity, less some slack."""
     for table in _groups(batches):
         grid = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(len(table), -1)
         sizes = table["n_shingles"].to_numpy()
         yield _links(table, _grow(len(table), lambda at, left, g=grid, n=sizes: may_reach(
-            g[at], n[at], g[left], n[left], PERCENT / 100 - SLACK)))
+            g[at], n[at], g[left], n[left], percent / 100 - SLACK)))
 
 
-def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def true_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links between nodes of a bucket that are similar enough by their full shingle sets."""
     for table in _groups(batches):
         sets = [np.frombuffer(x, "<u8") for x in table["shingles"].to_pylist()]
@@ -173,15 +173,15 @@ def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = count[own]
             places = np.arange(n.sum()) + np.repeat(first[own] - (np.cumsum(n) - n), n)
             shared = np.bincount(holders[places], minlength=len(sets))[left]
-            return 100 * shared >= PERCENT * (sizes[at] + sizes[left] - shared)
+            return 100 * shared >= percent * (sizes[at] + sizes[left] - shared)
 
         yield _links(table, _grow(len(sets), near))
 
 
-def near_duplicates(docs: DataFrame, scratch: str) -> DataFrame:
+def near_duplicates(docs: DataFrame, scratch: str, percent: int = PERCENT) -> DataFrame:
     """Shingles, component and verdict of each ``doc_id, text`` row.
 
-    Components join documents of at least 85 % shingle similarity and bear
+    Components join documents of at least ``percent`` shingle similarity and bear
     their smallest ``doc_id``; only that document is kept.  Missing and empty
     texts have no shingles and stand alone.  Rows that repeat a ``doc_id`` are
     reported each.
@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, scratch: str) -> DataFrame:
         i, F.substring("registers", i * ROWS + 1, F.lit(ROWS))))
     banded = nodes.select("node", F.explode(bands).alias("band"))
     rows = _in_blocks(banded, "band").join(nodes.select("node", "registers", "n_shingles"), "node")
-    likely = connected_components(_meet(rows, likely_links, partitions), f"{scratch}/likely")
+    likely = connected_components(_meet(rows, lambda x: likely_links(x, percent), partitions), f"{scratch}/likely")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +228,8 @@ def near_duplicates(docs: DataFrame, scratch: str) -> DataFrame:
 
     wanted = plain.withColumnRenamed("doc_id", "node").join(likely.select("node"), "node", "left_semi")
     sets = wanted.dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles binary")
-    true = _meet(_in_blocks(likely, "component").join(sets, "node"), true_links, partitions)
+    true = _meet(_in_blocks(likely, "component").join(sets, "node"),
+                 lambda x: true_links(x, percent), partitions)
     found = connected_components(true, f"{scratch}/true")
     classes = nodes.select(*same, "node").join(found, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from registrum.llm import (decontamination, encoding, language_model, mixing, near_duplicates, repeated_text,
                            text_quality, texts, token_lengths, token_shards, toxicity, trees, warc)
 from registrum.llm.wavelet import WaveletMatrix
@@ -199,6 +200,15 @@ def test_near_duplicates_match_plain_python(docs, empty, tmp_path):
     assert near_duplicates.near_duplicates(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_similarity(spark, tmp_path):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; 10 new words at the end leave 90 of 110, 81.8 %
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:94], *"abcdefghij"])), (3, " ".join(words[:60]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+    strict = near_duplicates.near_duplicates(docs, str(tmp_path / "a"), 85)
+    assert strict.filter("kept").count() == 3
+
+
 def test_repeated_text_matches_plain_python(docs, empty, tmp_path):
     seen, found = set(), _rows(repeated_text.remove_repeats(docs, str(tmp_path / "a")))
     for i, t in enumerate(_texts()):
