@@ -29,7 +29,7 @@ SHINGLE = 5
 PERCENT = 85
 BANDS, ROWS = 32, 5
 BASE = 1.1
-SLACK = 0.12
+SLACK = 0.2
 BLOCK = 2048
 
 _RANDOM = np.random.default_rng(11)

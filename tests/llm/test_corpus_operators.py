@@ -200,6 +200,16 @@ def test_near_duplicates_match_plain_python(docs, empty, tmp_path):
     assert near_duplicates.near_duplicates(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_likelihood_test_keeps_pairs_at_the_limit():
+    def same(similarity: float) -> float:
+        return 1 - 2 * float(near_duplicates._chance(np.array((1 - similarity) / 2)))
+
+    n = near_duplicates.BANDS * near_duplicates.ROWS
+    for limit in (0.8, 0.85):
+        p, most = same(limit), int(n * same(limit - near_duplicates.SLACK))
+        assert sum(math.comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(most + 1)) < 1e-7
+
+
 def test_pipeline_drops_copies_from_four_fifths_similarity(spark, tmp_path):
     words = [f"w{i}" for i in range(104)]  # 100 shingles; 10 new words at the end leave 90 of 110, 81.8 %
     rows = [(1, " ".join(words)), (2, " ".join([*words[:94], *"abcdefghij"])), (3, " ".join(words[:60]))]
