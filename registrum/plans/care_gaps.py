@@ -31,11 +31,11 @@ FOOT_CLUSTERS = {
 
 def coded_with_description(ctx, clusters: list[str]) -> DataFrame:
     """Coded events with the code's description from the code set (one per cluster and code)."""
-    desc = (ctx.t.codeset.select(F.upper(F.trim("cluster_id")).alias("cluster_id"), "code",
-                                 "code_description")
+    desc = (ctx.codes(programmes=True)
+            .select(F.upper(F.trim("cluster_id")).alias("cluster_id"), "code", "code_description")
             .filter(F.col("cluster_id").isin(clusters))
             .groupBy("cluster_id", "code").agg(F.min("code_description").alias("code_description")))
-    ev = ctx.coded(clusters)
+    ev = ctx.coded(clusters, programmes=True)
     return ev.join(desc, (ev["cluster_id"] == desc["cluster_id"])
                    & (ev["mapped_concept_code"] == desc["code"])) \
         .select(ev["*"], F.lower(desc["code_description"]).alias("description"))
@@ -127,16 +127,16 @@ def asthma_care_gaps(spark, base=None, as_of: str = AS_OF, test_window=(-93, 186
     reg = asthma_register(ctx, as_of=as_of).filter("on_register").select("person_id")
     dx = (ctx.coded(["AST_DX"]).filter(F.col("event_date") <= ref)
           .groupBy("person_id").agg(F.min("event_date").alias("first_diagnosis")))
-    tests = ctx.coded([ASTHMA_GAP_CLUSTERS["test"]]).select("person_id",
+    tests = ctx.coded([ASTHMA_GAP_CLUSTERS["test"]], programmes=True).select("person_id",
                                                            F.col("event_date").alias("test_date"))
     tested = (dx.join(tests, "person_id")
               .filter(F.col("test_date").between(F.date_add("first_diagnosis", test_window[0]),
                                                  F.date_add("first_diagnosis", test_window[1])))
               .select("person_id").distinct().withColumn("tested", F.lit(True)))
-    review = (ctx.coded([ASTHMA_GAP_CLUSTERS["review"]])
+    review = (ctx.coded([ASTHMA_GAP_CLUSTERS["review"]], programmes=True)
               .filter(F.col("event_date").between(since, ref))
               .groupBy("person_id").agg(F.max("event_date").alias("latest_review")))
-    reliever_codes = cluster_codes(ctx.t.codeset, [ASTHMA_GAP_CLUSTERS["reliever"]]) \
+    reliever_codes = cluster_codes(ctx.codes(programmes=True), [ASTHMA_GAP_CLUSTERS["reliever"]]) \
         .select(F.col("code").alias("mapped_concept_code")).withColumn("_rc", F.lit(True))
     orders = (ctx.staged_orders.filter(F.col("order_date").between(since, ref))
               .join(reliever_codes, "mapped_concept_code", "left"))
@@ -199,10 +199,10 @@ def valproate_safety_actions(spark, base=None, as_of: str = AS_OF, exposure_mont
     ctx = as_context(spark, base)
     cl = {**VALPROATE_CLUSTERS, **(clusters or {})}
     ref, since = lit_date(as_of), months_back(as_of, exposure_months)
-    exposed = (ctx.drug_orders([cl["drug"]]).filter(F.col("order_date").between(since, ref))
+    exposed = (ctx.drug_orders([cl["drug"]], programmes=True).filter(F.col("order_date").between(since, ref))
                .groupBy("person_id").agg(F.max("order_date").alias("latest_issue"),
                                          F.count_distinct("id").alias("issues")))
-    ev = ctx.coded([cl["araf"], cl["ppp"], cl["review"], cl["no_pregnancy_risk"], "PREG", "DELIV"]) \
+    ev = ctx.coded([cl["araf"], cl["ppp"], cl["review"], cl["no_pregnancy_risk"], "PREG", "DELIV"], programmes=True) \
         .filter(F.col("event_date") <= ref)
 
     def latest_of(cluster: str) -> Column:
@@ -279,7 +279,7 @@ def programme_pathway_progress(spark, base=None, as_of: str = AS_OF,
     lookup = F.create_map(*[x for c, prog, stage, i in rows for x in (
         F.lit(c), F.struct(F.lit(prog).alias("programme"), F.lit(stage).alias("stage"),
                            F.lit(i).alias("stage_number")))])
-    ev = ctx.coded([r[0] for r in rows]).filter(F.col("event_date") <= lit_date(as_of))
+    ev = ctx.coded([r[0] for r in rows], programmes=True).filter(F.col("event_date") <= lit_date(as_of))
     ev = ev.withColumn("s", lookup[F.col("cluster_id")]).select("person_id", "event_date", "s.*")
     firsts = ev.groupBy("person_id", "programme", "stage", "stage_number").agg(
         F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
@@ -341,7 +341,7 @@ def programme_events(spark, base=None, as_of: str = AS_OF,
     lookup = F.create_map(*[x for c, (prog, status) in clusters.items() for x in (
         F.lit(c), F.struct(F.lit(prog).alias("programme"), F.lit(status).alias("status")))])
     rank = F.create_map(*[x for i, s in enumerate(priority) for x in (F.lit(s), F.lit(i))])
-    ev = (ctx.coded(list(clusters)).filter(F.col("event_date") <= lit_date(as_of))
+    ev = (ctx.coded(list(clusters), programmes=True).filter(F.col("event_date") <= lit_date(as_of))
           .withColumn("s", lookup[F.col("cluster_id")])
           .select("person_id", "event_date", "s.programme", "s.status"))
     return ev.groupBy("person_id", "programme", "event_date").agg(

@@ -58,8 +58,19 @@ class Context:
         return self.shared("coded_all", lambda: terminology.coded_events(
             self.live_obs, self.t.codeset, None))
 
-    def coded(self, clusters: Sequence[str] | None = None) -> DataFrame:
-        coded = self.coded_all
+    @property
+    def coded_programme(self) -> DataFrame:
+        """Live events of the programme feed, matched to every cluster of its own code set."""
+        return self.shared("coded_programme", lambda: terminology.coded_events(
+            staging.live_observations_full(self.t.observation_programme), self.t.codeset_programme, None))
+
+    def codes(self, programmes: bool = False) -> DataFrame:
+        """The code set, with that of the programme feed if asked for."""
+        return self.t.codeset.unionByName(self.t.codeset_programme) if programmes else self.t.codeset
+
+    def coded(self, clusters: Sequence[str] | None = None, programmes: bool = False) -> DataFrame:
+        """Live events of the given clusters (all by default), with the programme feed if asked for."""
+        coded = self.coded_all.unionByName(self.coded_programme) if programmes else self.coded_all
         if clusters is None:
             return coded
         wanted = sorted({c.strip().upper() for c in clusters})
@@ -72,8 +83,8 @@ class Context:
         return self.shared("staged_orders", lambda: staging.stage_medication_orders(
             self.t.medication_order, self.t.medication_statement, self.t.drug_dictionary))
 
-    def drug_orders(self, clusters: Sequence[str] | None = None) -> DataFrame:
-        return terminology.medication_cluster_orders(self.staged_orders, self.t.codeset,
+    def drug_orders(self, clusters: Sequence[str] | None = None, programmes: bool = False) -> DataFrame:
+        return terminology.medication_cluster_orders(self.staged_orders, self.codes(programmes),
                                                      clusters=clusters)
 
     @property

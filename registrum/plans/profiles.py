@@ -88,7 +88,8 @@ def behavioural_risk(spark, base=None, as_of: str = AS_OF, lookback_months: int
         "person_id", "bmi", F.col("band").alias("bmi_band"))
     smoke = smoking_status_frame(ctx, as_of).select("person_id",
                                                     F.col("status").alias("smoking_status"))
-    alc = ctx.coded(list(ALCOHOL_CLUSTERS.values())).filter(F.col("event_date").between(since, ref))
+    alc = ctx.coded(list(ALCOHOL_CLUSTERS.values()), programmes=True).filter(
+        F.col("event_date").between(since, ref))
     is_score = F.col("cluster_id") == ALCOHOL_CLUSTERS["audit_c"]
     alc = latest(alc.filter(~is_score | F.col("result_value").between(0, 12)), ["person_id"],
                  [F.col("event_date").desc(), F.col("id").desc()])

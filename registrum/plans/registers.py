@@ -440,7 +440,7 @@ def more_registers(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     clusters = sorted({*[s.diagnosis for s in MORE_EVER_REGISTERS],
                        *[c for s in MORE_UNRESOLVED_REGISTERS for c in (s.diagnosis, s.resolution)],
                        *ost.values(), FRAILTY_SCORE})
-    seen = ctx.coded(clusters).filter(ts <= eod)
+    seen = ctx.coded(clusters, programmes=True).filter(ts <= eod)
     aggs = []
     for s in MORE_EVER_REGISTERS:
         dx = cl == s.diagnosis
@@ -460,8 +460,8 @@ def more_registers(spark, base=None, as_of: str = AS_OF) -> DataFrame:
                       F.when(cl == FRAILTY_SCORE, F.struct(ts, F.col("id")))).alias("_efi"),
              F.max(F.when(cl == FRAILTY_SCORE, ts)).alias("frailty_d")]
     drug, months = EPILEPSY_DRUG
-    epil_drug = (ctx.drug_orders([drug]).filter(F.col("order_date").between(months_back(as_of, months),
-                                                                             ref))
+    epil_drug = (ctx.drug_orders([drug], programmes=True)
+                 .filter(F.col("order_date").between(months_back(as_of, months), ref))
                  .select("person_id").distinct().withColumn("_epil_drug", F.lit(True)))
     demo = golden_demographics(ctx, as_of=as_of).select("person_id", "birth_year")
     wide = (seen.groupBy("person_id").agg(*aggs).join(_age(ctx, as_of), "person_id", "left")

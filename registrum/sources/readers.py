@@ -55,6 +55,10 @@ class SourceTables:
     def observation(self) -> DataFrame:
         return self.table("observation")
 
+    @cached_property
+    def observation_programme(self) -> DataFrame:
+        return self.table("observation_programme")
+
     @cached_property
     def medication_order(self) -> DataFrame:
         return self.table("medication_order")
@@ -95,6 +99,10 @@ class SourceTables:
     def codeset(self) -> DataFrame:
         return self.table("codeset")
 
+    @cached_property
+    def codeset_programme(self) -> DataFrame:
+        return self.table("codeset_programme")
+
     @cached_property
     def drug_dictionary(self) -> DataFrame:
         return self.table("drug_dictionary")

@@ -106,6 +106,7 @@ DRUG_DICTIONARY = _schema(("snomed_code", S, False), ("bnf_code", S, False), ("b
 
 SOURCES: dict[str, T.StructType] = {
     "observation": OBSERVATION,
+    "observation_programme": OBSERVATION,
     "medication_statement": MEDICATION_STATEMENT,
     "medication_order": MEDICATION_ORDER,
     "patient": PATIENT,
@@ -116,6 +117,7 @@ SOURCES: dict[str, T.StructType] = {
     "apc_spell": APC_SPELL,
     "waiting_list": WAITING_LIST,
     "codeset": CODESET,
+    "codeset_programme": CODESET,
     "drug_dictionary": DRUG_DICTIONARY,
 }
 

@@ -1,4 +1,4 @@
-"""Rule jobs whose code clusters the sample tables lack, on rows each test builds.
+"""Care-gap, programme and register rules, on rows each test builds.
 
 Every person, code and date in these tests is made up for the tests.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from registrum.plans import care_gaps, immunisation, organisations, risk
+from registrum.plans import care_gaps, immunisation, organisations, registers, risk
 
 TS = dt.datetime
 
@@ -209,3 +209,17 @@ def test_programme_events_fold_statuses_within_a_date(spark, write_tables):
     assert got == [(1, "diabetes_prevention", day.date(), "declined", 2),
                    (1, "diabetes_prevention", later.date(), "attended", 2),
                    (2, "pulmonary_rehabilitation", day.date(), "offered", 1)]
+
+
+def test_events_of_the_programme_feed_count(spark, write_tables):
+    folder = write_tables({
+        **people((1, 1960), (2, 1960)), "codeset": [code("DIAB_DX", "d1")],
+        "observation": [obs(1, "d1", TS(2020, 1, 1)), obs(2, "d1", TS(2020, 1, 1))],
+        "codeset_programme": [code("FOOTEXAM_COD", "f1", "Foot examination, left and right foot"),
+                              code("NDPP_OFFER", "n1"), code("PAD_DX", "p1")],
+        "observation_programme": [obs(1, "f1", TS(2026, 1, 5)), obs(2, "n1", TS(2026, 1, 5)),
+                                  obs(2, "p1", TS(2026, 1, 5))]})
+    feet = {r.person_id: r.status for r in care_gaps.foot_check_status(spark, folder).collect()}
+    assert feet == {1: "complete", 2: "not_done"}
+    assert [r.person_id for r in care_gaps.programme_events(spark, folder).collect()] == [2]
+    assert [(r.person_id, r.register) for r in registers.more_registers(spark, folder).collect()] == [(2, "pad")]
