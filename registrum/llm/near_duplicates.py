@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.llm import texts
+from registrum.llm import row_keys, texts
 from registrum.llm.components import connected_components
 from registrum.session import job_dir
 
@@ -183,10 +183,18 @@ def near_duplicates(docs: DataFrame, scratch: str, percent: int = PERCENT) -> Da
 
     Components join documents of at least ``percent`` shingle similarity and bear
     their smallest ``doc_id``; only that document is kept.  Missing and empty
-    texts have no shingles and stand alone.  Rows that repeat a ``doc_id`` are
-    reported each.
+    texts have no shingles and stand alone.  Where ids are missing or repeated,
+    every row counts as a document of its own: just one of a component is
+    kept, one with an id if there is any.
     """
     spark = docs.sparkSession
+    rows, key = row_keys.keyed(docs.select("doc_id", "text"), f"{scratch}/keyed")
+    if key != "doc_id":
+        found = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), f"{scratch}/rows", percent)
+        names = rows.select(F.col(key).alias("row"), F.col("doc_id").cast("long").alias("name"))
+        first = names.select(F.col("row").alias("component_id"), F.col("name").alias("first"))
+        return found.withColumnRenamed("doc_id", "row").join(names, "row").join(first, "component_id").select(
+            F.col("name").alias("doc_id"), "n_shingles", F.col("first").alias("component_id"), "kept")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

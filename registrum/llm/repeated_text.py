@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.llm import texts
+from registrum.llm import row_keys, texts
 from registrum.session import job_dir
 
 LENGTH = 100
@@ -293,8 +293,14 @@ def remove_repeats(docs: DataFrame, scratch: str) -> DataFrame:
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` with the
     remaining bytes in ``kept``.  Missing and empty texts keep nothing and lose
-    nothing.
+    nothing.  Where ids are missing or repeated, every row counts as a document
+    of its own; those without an id come last, so they lose what others have.
     """
+    rows, key = row_keys.keyed(docs.select("doc_id", "text"), f"{scratch}/keyed")
+    if key != "doc_id":
+        found = remove_repeats(rows.select(F.col(key).alias("doc_id"), "text"), f"{scratch}/rows")
+        names = rows.select(F.col(key).alias("row"), F.col("doc_id").cast("long"))
+        return found.withColumnRenamed("doc_id", "row").join(names, "row").select("doc_id", *found.columns[1:])
     spans = repeated_spans(docs, scratch).withColumnRenamed("doc_id", "doc")
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

@@ -16,7 +16,7 @@ depend on the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.llm import texts
+from registrum.session import job_dir
 
 TRAINING_ROWS = 12_000
+TASKS = 16
 LANDMARKS = 160
 ROUNDS = 4
 DECAY = 0.7
@@ -141,6 +143,11 @@ class Model:
     bias: float
     repetition: Repetition | None = None
 
+    def judge(self, kinds: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Signed distance from the boundary for words given by their character classes."""
+        found = [kernel(cells[i:i + 20_000].astype(np.int64), self.table) for i in range(0, len(cells), 20_000)]
+        return np.concatenate([np.zeros(0), *found]) + self.bias
+
     def decide(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Signed distance from the boundary for each span of lower-case text; positive is toxic."""
         out = np.zeros(len(starts), np.float32)
@@ -190,71 +197,183 @@ def _separate(examples: np.ndarray, sign: np.ndarray, landmarks: np.ndarray) ->
     return Model(folded, float(weight[-1]))
 
 
-def _dissimilar(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Marks one text of each set that shares its least or its greatest five-word hash."""
-    ends = []
-    for part in texts.slices(column):
-        words = texts.find_words(part)
-        begins = texts.run_starts(words, 5)
-        hashes = texts.runs(texts.hash_spans(part.data, words.starts, words.ends), 5)[begins]
-        own = np.stack([texts.mix(np.arange(part.rows, dtype=np.uint64) + np.uint64(part.first + 1))] * 2)
-        bounds = np.searchsorted(begins, words.bounds)
-        some = np.flatnonzero(np.diff(bounds))
-        if len(some):
-            own[0, some] = np.minimum.reduceat(hashes, bounds[some])
-            own[1, some] = np.maximum.reduceat(hashes, bounds[some])
-        ends.append(own)
-    low, high = np.concatenate(ends, axis=1)
-    keep = np.zeros((2, len(low)), bool)
-    keep[0, np.unique(low, return_index=True)[1]] = True
-    keep[1, np.unique(high, return_index=True)[1]] = True
-    return keep.all(axis=0)
-
-
-def _repetition(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, distinct: np.ndarray
+def _dissimilar(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending rows of the sample, their labels, and one row of each set that shares its least or greatest hash.
+
+    The hashes are those of five words in a row; texts without as many have one of their own.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts.slices(batch["text"]):
+                words = texts.find_words(part)
+                begins = texts.run_starts(words, 5)
+                hashes = texts.runs(texts.hash_spans(part.data, words.starts, words.ends), 5)[begins]
+                row = batch["row"].slice(part.first, part.rows)
+                own = np.stack([texts.mix(row.to_numpy().astype(np.uint64) + np.uint64(1))] * 2)
+                bounds = np.searchsorted(begins, words.bounds)
+                some = np.flatnonzero(np.diff(bounds))
+                if len(some):
+                    own[0, some] = np.minimum.reduceat(hashes, bounds[some])
+                    own[1, some] = np.maximum.reduceat(hashes, bounds[some])
+                yield pa.RecordBatch.from_arrays([row, batch["toxic"].slice(part.first, part.rows),
+                                                  *map(pa.array, own.view(np.int64))], ["row", "toxic", "low", "high"])
+
+    found = sample.mapInArrow(run, "row long, toxic boolean, low long, high long").toArrow().sort_by("row")
+    keep = np.zeros((2, len(found)), bool)
+    for i, name in enumerate(["low", "high"]):
+        keep[i, np.unique(found[name].to_numpy(), return_index=True)[1]] = True
+    row = found["row"].to_numpy()
+    return row, found["toxic"].to_numpy().astype(bool), row[keep.all(axis=0)]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[texts.Slice, np.ndarray, np.ndarray]]:
+    """Lower-case slices of the sample with their row numbers and labels."""
+    for batch in batches:
+        row, toxic = batch["row"].to_numpy(), batch["toxic"].to_numpy(zero_copy_only=False).astype(bool)
+        for part in texts.slices(batch["text"], 1 << 20):
+            own = slice(part.first, part.first + part.rows)
+            yield part.lower(), row[own], toxic[own]
+
+
+def _repetition(sample: DataFrame, rows: np.ndarray, toxic: np.ndarray, distinct: np.ndarray
                 ) -> tuple[Repetition | None, np.ndarray, np.ndarray]:
     """Learn from word beginnings that toxic texts repeat more often than clean ones.
 
     Also returns which texts it finds toxic, and the marks that some clean text
     has: one word with such a beginning proves nothing.
     """
-    again, label = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-    for part in texts.slices(column, 1 << 20):
-        part = part.lower()
-        starts, ends, rows = spans(part)
-        hashes, span = beginnings(_CLASS[part.data].astype(np.uint8), starts, ends)
-        order = np.lexsort([hashes, rows[span]])
-        hashes, doc = hashes[order], rows[span][order] + part.first
-        first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]).astype(bool) | np.diff(doc, prepend=-1).astype(bool))
-        first = first[(np.diff(np.append(first, len(doc))) > 1) & distinct[doc[first]]]
-        again.append(hashes[first])
-        label.append(toxic[doc[first]])
-    kinds, kind = np.unique(np.concatenate(again), return_inverse=True)
-    label = np.concatenate(label)
-    bad, good = (np.bincount(kind[x], minlength=len(kinds)) for x in (label, ~label))
-    odds = np.log(np.maximum(bad, 0.5) / toxic.sum() * (~toxic).sum() / (good + 0.5))
-    marks = np.flatnonzero((bad >= SURE) & (odds > np.log(4)))
-    marks = kinds[np.sort(marks[np.argsort(-(bad * odds)[marks], kind="stable")[:MARKS]])]
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row, label in _parts(batches):
+            starts, ends, own = spans(part)
+            hashes, span = beginnings(_CLASS[part.data].astype(np.uint8), starts, ends)
+            order = np.lexsort([hashes, own[span]])
+            hashes, doc = hashes[order], own[span][order]
+            first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]).astype(bool)
+                                   | np.diff(doc, prepend=-1).astype(bool))
+            first = first[(np.diff(np.append(first, len(doc))) > 1) & np.isin(row, distinct)[doc[first]]]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(label[doc[first]])],
+                                             ["mark", "toxic"])
+
+    bad, good = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    odds = F.log(F.col("bad") / F.lit(float(toxic.sum())) * F.lit(float((~toxic).sum())) / (F.col("good") + 0.5))
+    best = (sample.mapInArrow(again, "mark long, toxic boolean").groupBy("mark").agg(bad.alias("bad"), good.alias("good"))
+            .filter(F.col("bad") >= SURE).withColumn("odds", odds).filter(F.col("odds") > np.log(4))
+            .orderBy((F.col("bad") * F.col("odds")).desc(), "mark").limit(MARKS).select("mark").toArrow())
+    marks = np.sort(best["mark"].to_numpy().astype(np.int64).view(np.uint64))
     if not len(marks):
         return None, np.zeros(len(toxic), bool), marks
     model = Repetition(marks, np.zeros(len(marks)), 0.0, 0.0)
-    features = np.zeros((len(toxic), len(marks) + 1))
-    for part in texts.slices(column, 1 << 20):
-        part = part.lower()
-        starts, ends, rows = spans(part)
-        hashes, span = beginnings(_CLASS[part.data].astype(np.uint8), starts, ends)
-        known, mark = model.find(hashes)
-        np.add.at(features, (rows[span[known]] + part.first, mark), 1)
-        features[part.first:part.first + part.rows, -1] = np.bincount(rows, minlength=part.rows) / 100
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row, _ in _parts(batches):
+            starts, ends, own = spans(part)
+            hashes, span = beginnings(_CLASS[part.data].astype(np.uint8), starts, ends)
+            known, mark = model.find(hashes)
+            features = np.zeros((part.rows, len(marks) + 1), np.float32)
+            np.add.at(features, (own[span[known]], mark), 1)
+            features[:, -1] = np.bincount(own, minlength=part.rows) / 100
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array([x.tobytes() for x in features], pa.binary())],
+                                             ["row", "features"])
+
+    table = sample.mapInArrow(count, "row long, features binary").toArrow().sort_by("row")
+    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(len(rows), -1)
     weight = _hinge(features, np.where(toxic, 1.0, -1.0), 1e-3)
     found = features @ weight[:-1] + weight[-1] >= 0
     common = marks[features[~toxic, :-1].any(axis=0)]
     return Repetition(marks, weight[:-2], float(weight[-2]), float(weight[-1])), found, common
 
 
-def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int = LANDMARKS,
-        seed: int = 5) -> Model | None:
-    """Learn from labelled texts; none without both labels.
+def _kinds(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and character classes of each distinct word of each text; a long word has several."""
+    starts, ends, rows = spans(part)
+    if not len(starts):
+        return rows, np.zeros(0, np.uint64), np.zeros((0, WIDTH + 1), np.uint8)
+    hashes = texts.hash_spans(part.data, starts, ends)
+    _, first = np.unique(texts.runs(np.stack([hashes, rows.astype(np.uint64)], axis=1).ravel(), 2)[::2],
+                         return_index=True)
+    cells, span = grid(part.data, starts[first], ends[first])
+    number = np.arange(len(span)) - np.searchsorted(span, span)
+    kind = texts.runs(np.stack([hashes[first][span], number.astype(np.uint64)], axis=1).ravel(), 2)[::2]
+    return rows[first][span], kind, cells.astype(np.uint8)
+
+
+def _words(sample: DataFrame, distinct: np.ndarray, common: np.ndarray, folder: str) -> DataFrame:
+    """Each distinct word with the numbers of toxic and clean texts that have it, written once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row, label in _parts(batches):
+            doc, kind, cells = _kinds(part)
+            own = np.isin(row, distinct)[doc]
+            kind, first, back = np.unique(kind[own], return_index=True, return_inverse=True)
+            cells, label = cells[own][first], label[doc[own]]
+            plain = np.zeros(len(kind), np.int64)
+            begun = np.flatnonzero(cells[:, 0] == 1)
+            if len(common) and len(begun):
+                hashes, span = beginnings(cells[:, 1:].ravel(), begun * WIDTH,
+                                          begun * WIDTH + (cells[begun, 1:] > 0).sum(axis=1))
+                plain[begun[np.unique(span[np.isin(hashes, common)])]] = 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(kind.view(np.int64)), pa.array([x.tobytes() for x in cells], pa.binary()),
+                 *(pa.array(np.bincount(back[x], minlength=len(kind))) for x in (label, ~label)), pa.array(plain)],
+                ["kind", "cells", "bad", "good", "plain"])
+
+    (sample.mapInArrow(run, "kind long, cells binary, bad long, good long, plain long").groupBy("kind")
+     .agg(F.min("cells").alias("cells"), F.sum("bad").alias("bad"), (F.sum("good") + F.max("plain")).alias("good"))
+     .write.parquet(folder))
+    return sample.sparkSession.read.parquet(folder)
+
+
+@dataclass
+class Words:
+    """Distinct words by hash, with their characters, counts and how toxic they look."""
+
+    kind: np.ndarray
+    cells: np.ndarray
+    bad: np.ndarray
+    good: np.ndarray
+    belief: np.ndarray
+
+    @classmethod
+    def read(cls, table: pa.Table) -> Words:
+        cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, WIDTH + 1)
+        belief = table["belief"].to_numpy() if "belief" in table.column_names else np.zeros(len(table))
+        return cls(table["kind"].to_numpy(), cells, table["bad"].to_numpy(), table["good"].to_numpy(), belief)
+
+    def take(self, chosen: np.ndarray) -> Words:
+        return Words(*(x[chosen] for x in (self.kind, self.cells, self.bad, self.good, self.belief)))
+
+    def union(self, other: Words) -> Words:
+        pairs = zip((self.kind, self.cells, self.bad, self.good, self.belief),
+                    (other.kind, other.cells, other.bad, other.good, other.belief), strict=True)
+        both = Words(*(np.concatenate(x) for x in pairs))
+        return both.take(np.unique(both.kind, return_index=True)[1])
+
+
+def _worst(sample: DataFrame, distinct: np.ndarray, words: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarray]
+           ) -> pa.Table:
+    """The word of each text that ``judge``, given hashes and characters, finds the most toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row, label in _parts(batches):
+            doc, kind, cells = _kinds(part)
+            own = np.isin(row, distinct)[doc]
+            doc, kind, cells = doc[own], kind[own], cells[own]
+            kinds, first, back = np.unique(kind, return_index=True, return_inverse=True)
+            belief = judge(kinds, cells[first])[back]
+            order = np.lexsort([kind, -belief, doc])
+            best = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[doc[best]]), pa.array(label[doc[best]]), pa.array(kind[best].view(np.int64)),
+                 pa.array(belief[best].astype(float))], ["row", "toxic", "kind", "belief"])
+
+    found = sample.mapInArrow(run, "row long, toxic boolean, kind long, belief double")
+    return found.join(words, "kind").toArrow().sort_by("row")
+
+
+def fit(labelled: DataFrame, scratch: str, landmarks: int = LANDMARKS, seed: int = 5) -> Model | None:
+    """Learn from ``text, toxic`` rows; none without both labels.
 
     Only the text carries the label, and one insult is enough to earn it.  So
     each toxic text lends its worst word as a positive example: at first the
@@ -264,78 +383,66 @@ def fit(column: pa.Array | pa.ChunkedArray, toxic: np.ndarray, landmarks: int =
     of texts that look copied from each other, only one counts.  Words that
     are toxic by repetition alone are no examples: single ones stand in clean
     texts.
+
+    Spark reads the texts and counts their words.  The driver holds a few
+    numbers per text and the chosen example words, never the texts.
     """
-    toxic = np.asarray(toxic, bool)
+    (labelled.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                     F.col("toxic").cast("boolean").alias("toxic")).filter("toxic is not null")
+     .repartition(TASKS, "text").sortWithinPartitions("text", "toxic")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{scratch}/sample"))
+    sample = labelled.sparkSession.read.parquet(f"{scratch}/sample")
+    rows, toxic, distinct = _dissimilar(sample)
     if toxic.all() or not toxic.any():
         return None
-    distinct = _dissimilar(column)
-    repetition, found, common = _repetition(column, toxic, distinct)
-    doc, kind, chars = [], [], []
-    for part in texts.slices(column, 1 << 19):
-        part = part.lower()
-        starts, ends, rows = spans(part)
-        hashes = texts.hash_spans(part.data, starts, ends)
-        _, first = np.unique(texts.runs(np.stack([hashes, rows.astype(np.uint64)], axis=1).ravel(), 2)[::2]
-                             if len(hashes) else hashes, return_index=True)
-        cells, span = grid(part.data, starts[first], ends[first])
-        doc.append(rows[first][span] + part.first)
-        kind.append(texts.runs(np.stack([hashes[first][span], np.arange(len(span), dtype=np.uint64)
-                                         - np.searchsorted(span, span).astype(np.uint64)], axis=1).ravel(), 2)[::2]
-                    if len(span) else hashes[:0])
-        chars.append(cells.astype(np.uint8))
-    doc = np.concatenate(doc)
-    _, first, kind = np.unique(np.concatenate(kind), return_index=True, return_inverse=True)
-    chars = np.concatenate(chars)[first]
-    own = distinct[doc]
-    doc, kind = doc[own], kind[own]
-    bad = np.bincount(kind[toxic[doc]], minlength=len(chars))
-    good = np.bincount(kind[~toxic[doc]], minlength=len(chars))
-    if len(common):
-        row = np.flatnonzero(chars[:, 0] == 1)
-        hashes, span = beginnings(chars[:, 1:].ravel(), row * WIDTH, row * WIDTH + (chars[row, 1:] > 0).sum(axis=1))
-        good[row[np.unique(span[np.isin(hashes, common)])]] += 1
-    belief = np.where(bad >= 3, np.log((bad + 0.05) / (good + 0.1)), -9.0)
+    repetition, found, common = _repetition(sample, rows, toxic, distinct)
+    words = _words(sample, distinct, common, f"{scratch}/words")
+    sure = Words.read(words.filter((F.col("good") == 0) & (F.col("bad") >= SURE)).toArrow())
+    negatives = Words.read(words.filter("good > 0").orderBy(F.xxhash64("kind", F.lit(seed)), "kind").limit(8000).toArrow())
+    tied = words.filter("bad >= 3").select("kind", F.log((F.col("bad") + 0.05) / (F.col("good") + 0.1)).alias("belief"))
+    tied = tied.toArrow().sort_by("kind")
+    known, tie = tied["kind"].to_numpy(), tied["belief"].to_numpy()
+
+    def by_count(kinds: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(known, kinds.view(np.int64)), max(len(known) - 1, 0))
+        return np.where(known[at] == kinds.view(np.int64), tie[at], -9.0) if len(known) else np.full(len(kinds), -9.0)
+
     rng = np.random.default_rng(seed)
-    order = np.lexsort([kind, doc])
-    doc, kind = doc[order], kind[order]
-    filled = np.flatnonzero(np.diff(doc, prepend=-1))
-    negatives = rng.choice(np.flatnonzero(good > 0), min(8000, int((good > 0).sum())), replace=False)
-    model = None
+    model, judge = None, by_count
     for _ in range(ROUNDS):
-        best = np.maximum.reduceat(belief[kind], filled)
-        at = np.flatnonzero(belief[kind] == np.repeat(best, np.diff(np.append(filled, len(doc)))))
-        at = at[np.unique(doc[at], return_index=True)[1]]
-        witness = np.unique(kind[at][toxic[doc[at]]])
-        witness = np.union1d(witness, np.flatnonzero((good == 0) & (bad >= SURE)))
-        witness = witness[(good[witness] == 0) & ((bad[witness] >= 3) | (belief[witness] > 0) & (model is not None))]
-        if not len(witness):
+        table = _worst(sample, distinct, words, judge)
+        worst, label = Words.read(table), table["toxic"].to_numpy()
+        witness = worst.take(label).union(sure)
+        witness = witness.take((witness.good == 0) & ((witness.bad >= 3) | (witness.belief > 0) & (model is not None)))
+        if not len(witness.kind):
             if model is None and repetition is not None:
                 model = Model(np.zeros(_CLASSES ** 3, np.float32), -1.0)
             return model and Model(model.table, model.bias, repetition)
         if model is not None:
-            hard = np.unique(kind[at][~toxic[doc[at]]])
-            negatives = np.unique(np.concatenate([negatives, hard[np.argsort(-belief[hard])[:4000]]]))
-        negatives = np.setdiff1d(negatives, witness)
-        witness = strength = witness[np.argsort(-bad[witness], kind="stable")]
-        marks = np.concatenate([strength[:landmarks // 2],
-                                rng.permutation(strength[landmarks // 2:])[:landmarks // 4],
-                                rng.permutation(negatives)[:landmarks // 4]])
-        examples = chars[np.concatenate([witness, negatives])].astype(np.int64)
-        letters = examples[:len(witness), 1:2 + WIDTH // 2]
-        broken = np.ones((len(witness), WIDTH + 1), np.int64)  # the same words with a sign after each letter
+            hard = worst.take(~label)
+            hard = hard.take(np.unique(hard.kind, return_index=True)[1])
+            negatives = negatives.union(hard.take(np.argsort(-hard.belief, kind="stable")[:4000]))
+        negatives = negatives.take(~np.isin(negatives.kind, witness.kind))
+        witness = witness.take(np.argsort(-witness.bad, kind="stable"))
+        marks = np.concatenate([witness.cells[:landmarks // 2],
+                                rng.permutation(witness.cells[landmarks // 2:])[:landmarks // 4],
+                                rng.permutation(negatives.cells)[:landmarks // 4]])
+        examples = np.concatenate([witness.cells, negatives.cells]).astype(np.int64)
+        letters = examples[:len(witness.kind), 1:2 + WIDTH // 2]
+        broken = np.ones((len(witness.kind), WIDTH + 1), np.int64)  # the same words with a sign after each letter
         broken[:, 1::2] = letters[:, :-1]
         broken[:, 2::2] = np.where(letters[:, 1:] > 0, _CLASS[0x2E], 0)
-        sign = np.r_[np.ones(2 * len(witness)), -np.ones(len(negatives))]
+        sign = np.r_[np.ones(2 * len(witness.kind)), -np.ones(len(negatives.kind))]
         model = _separate(np.concatenate([broken, examples]), sign,
-                          np.concatenate([broken[:landmarks // 2], chars[marks].astype(np.int64)]))
-        belief = np.concatenate([kernel(chars[i:i + 20_000].astype(np.int64), model.table)
-                                 for i in range(0, len(chars), 20_000)]) + model.bias
-    worst = np.maximum.reduceat(belief[kind], filled)
+                          np.concatenate([broken[:landmarks // 2], marks.astype(np.int64)]))
+        judge = model.judge
+    table = _worst(sample, distinct, words, judge)
+    worst, label = table["belief"].to_numpy(), table["toxic"].to_numpy()
+    explained = found[np.searchsorted(rows, table["row"].to_numpy())]
     order = np.argsort(-worst)
-    order = order[~(toxic & found)[doc[filled]][order] | (worst[order] >= 0)]  # without those repetition alone explains
-    label = toxic[doc[filled]][order]
-    hits = np.cumsum(label)
-    cut = int((hits / (np.arange(1, len(label) + 1) + label.sum())).argmax())  # where the F1 score peaks
+    order = order[~(label & explained)[order] | (worst[order] >= 0)]  # without those repetition alone explains
+    hits = np.cumsum(label[order])
+    cut = int((hits / (np.arange(1, len(order) + 1) + hits[-1])).argmax())  # where the F1 score peaks
     after = worst[order[min(cut + 1, len(order) - 1)]]
     return Model(model.table, model.bias - float(worst[order[cut]] + after) / 2, repetition)
 
@@ -345,18 +452,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     chosen = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).filter("toxic is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id")
-    table = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").toArrow().sort_by("doc_id")
-    return fit(table["text"], table["toxic"].to_numpy()) if len(table) else None
+    return fit(found, job_dir(docs.sparkSession, "toxicity"))
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """Add ``score`` (0 to 1, higher: more toxic) and ``predicted`` to each row of ``docs``.
+def score(docs: DataFrame, model: Model | None, into: tuple[str, str] = ("score", "predicted")) -> DataFrame:
+    """Add a score (0 to 1, higher: more toxic) and the verdict to each row of ``docs``, under the names ``into``.
 
     Missing and empty texts, and all texts without a model, score 0.  Columns
-    named ``score`` or ``predicted`` are replaced.  Workers remember the words
-    they have judged, so repeated ones cost a lookup.
+    of these names are replaced.  Workers remember the words they have judged,
+    so repeated ones cost a lookup.
     """
-    wide = docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
+    wide = docs.withColumns({into[0]: F.lit(0.0), into[1]: F.lit(0)})
     if model is None:
         return wide
     names = wide.columns
@@ -392,7 +498,7 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
             odds = np.clip(5 * np.concatenate(worst), -700, 700) + np.log(THRESHOLD / (1 - THRESHOLD))
             out = {x: batch[x] for x in batch.schema.names}
             found = np.where(np.isneginf(np.concatenate(worst)), 0, 1 / (1 + np.exp(-odds)))
-            out |= {"score": pa.array(found), "predicted": pa.array((found >= THRESHOLD).astype(np.int32))}
+            out |= {into[0]: pa.array(found), into[1]: pa.array((found >= THRESHOLD).astype(np.int32))}
             yield pa.RecordBatch.from_arrays([out[x] for x in names], names)
 
     return wide.mapInArrow(run, wide.schema)

@@ -198,7 +198,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.repartition(F.col("path")).mapInArrow(
+    # With a stated count, adaptive execution leaves the few small rows apart: each stands for a whole file.
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(parts, "path").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

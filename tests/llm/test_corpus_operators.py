@@ -275,21 +275,23 @@ def test_trees_learn_and_keep_their_constraint():
     assert all(b >= a - 1e-12 for a, b in pairwise(model.score(line)))
 
 
-def test_toxicity_finds_hidden_insults(spark):
+def test_toxicity_finds_hidden_insults(spark, tmp_path):
     rng = random.Random(4)
     calm = [" ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(30)) for _ in range(400)]
     rude = [x + " " + rng.choice(["blorkface", "wugbrain"]) for x in calm[:100]]
-    column = pa.array(rude + calm[100:])
-    model = toxicity.fit(column, np.arange(400) < 100)
+    labelled = [(x, i < 100) for i, x in enumerate(rude + calm[100:])]
+    labelled = spark.createDataFrame([*labelled, (None, False), ("", False)], "text string, toxic boolean")
+    model = toxicity.fit(labelled, str(tmp_path / "both"))
     rows = [(1, calm[200] + " blorkface"), (2, calm[201] + " b-l-o-r-k-f-a-c-e"), (3, calm[202]), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in toxicity.score(docs, model).collect()}
     assert [found[i].predicted for i in range(1, 6)] == [1, 1, 0, 0, 0]
-    assert toxicity.fit(column, np.zeros(400)) is None
+    assert toxicity.fit(labelled.filter("not toxic"), str(tmp_path / "clean")) is None
+    assert toxicity.fit(labelled.limit(0), str(tmp_path / "none")) is None
     assert toxicity.score(docs, None).filter("score = 0").count() == 5
 
 
-def test_toxicity_finds_what_only_repetition_shows(spark):
+def test_toxicity_finds_what_only_repetition_shows(spark, tmp_path):
     rng = random.Random(6)
 
     def made_up(low: int, high: int) -> str:
@@ -297,8 +299,8 @@ def test_toxicity_finds_what_only_repetition_shows(spark):
         words += ["grumfel" + "".join(rng.choices("aeioulnrst", k=4)) for _ in range(rng.randint(low, high))]
         return " ".join(rng.sample(words, len(words)))
 
-    toxic = np.arange(600) < 100
-    model = toxicity.fit(pa.array([made_up(2, 5) if x else made_up(0, 1) for x in toxic]), toxic)
+    labelled = [(made_up(2, 5) if i < 100 else made_up(0, 1), i < 100) for i in range(600)]
+    model = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic boolean"), str(tmp_path / "sample"))
     rows = [(i, made_up(3, 5) if i < 20 else made_up(1, 1)) for i in range(40)]
     found = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model)
     assert {r.doc_id for r in found.filter("predicted = 1").collect()} == set(range(20))
