@@ -95,3 +95,16 @@ def null_safe_changed(cols: Sequence[str], prev_prefix: str) -> Column:
     for c in cols:
         cond = cond | ~F.col(c).eqNullSafe(F.col(f"{prev_prefix}{c}"))
     return cond
+
+
+def rank_by_score(df: DataFrame, score: str, rank_col: str) -> DataFrame:
+    """Rank all rows by a score, the greatest first: 1 + the number of rows with a greater one.
+
+    Equal scores share a rank.  Rows are counted per score and a running sum
+    over these counts gives the ranks, so the table itself is never sorted;
+    only one row per distinct score passes through a single task.
+    """
+    higher = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n")).select(
+        score, (F.lit(1) + F.coalesce(F.sum("_n").over(higher), F.lit(0))).alias(rank_col))
+    return df.join(ranks, score).select(*df.columns, rank_col)

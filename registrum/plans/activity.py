@@ -8,7 +8,6 @@ exploding each spell only into the months it spans.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from registrum.functions.codes import clean_icd10, clean_procedure
 from registrum.functions.dates import (fiscal_year_start, lit_date, month_start,
                                        week_ending_sunday)
 from registrum.operators.intervals import apportion_by_month
+from registrum.operators.metrics import Derived, Dimension, SemanticModel, metrics
 from registrum.operators.relational import latest
 from registrum.plans.context import AS_OF, as_context
 
@@ -139,61 +139,27 @@ def gp_access_kpis(spark, base=None) -> DataFrame:
 # --------------------------------------------------------------------------- semantic model
 
 
-@dataclass(frozen=True)
-class SemanticModel:
-    """Named measures and dimensions over one base table."""
-
-    name: str
-    measures: dict[str, Column]
-    dimensions: dict[str, Column]
-    derived: dict[str, Column] = field(default_factory=dict)
-
-
-def appointment_model() -> SemanticModel:
-    out = F.col("outcome")
+def appointment_model(ctx) -> SemanticModel:
+    """Measures of GP appointments by practice, year and mode."""
     return SemanticModel(
-        name="appointments",
+        rows=clean_appointments(ctx),
         measures={
             "total_appointments": F.count(F.lit(1)),
-            "attended": F.count_if(out == "attended"),
-            "dna": F.count_if(out == "dna"),
+            "attended": F.count_if(F.col("outcome") == "attended"),
+            "dna": F.count_if(F.col("outcome") == "dna"),
             "total_minutes": F.sum("duration").cast("bigint"),
         },
-        dimensions={
-            "organisation_code": F.col("organisation_code"),
-            "year": F.year("start_date"),
-            "mode": F.col("mode"),
-        },
-        derived={"dna_rate": F.try_divide(F.col("dna"), F.col("attended") + F.col("dna"))},
+        derived={"kept_or_missed": Derived(("attended", "dna"), lambda attended, dna: attended + dna),
+                 "dna_rate": Derived(("dna", "kept_or_missed"), F.try_divide)},
+        dimensions={"organisation_code": Dimension("organisation_code"), "mode": Dimension("mode"),
+                    "year": Dimension(F.year("start_date"))},
     )
 
 
-def metrics(base_df: DataFrame, model: SemanticModel, measures: list[str],
-            dimensions: list[str], where: Column | None = None) -> DataFrame:
-    """Answer named measures sliced by named dimensions, as a semantic model does.
-
-    Filtering is applied to base rows before aggregation, so filtering a
-    dimension equals computing on the filtered rows.
-    """
-    df = base_df if where is None else base_df.filter(where)
-    needed = set(measures)
-    for name in measures:
-        if name in model.derived:
-            needed |= {"attended", "dna"} if name == "dna_rate" else set()
-    base_measures = [m for m in model.measures if m in needed]
-    agg = df.groupBy(*[model.dimensions[d].alias(d) for d in dimensions]).agg(
-        *[model.measures[m].alias(m) for m in base_measures])
-    for name in measures:
-        if name in model.derived:
-            agg = agg.withColumn(name, model.derived[name])
-    return agg.select(*dimensions, *measures)
-
-
 def appointment_metrics(spark, base=None) -> DataFrame:
     """Appointment measures by practice, year and mode."""
     ctx = as_context(spark, base)
-    return metrics(clean_appointments(ctx), appointment_model(),
-                   ["total_appointments", "attended", "dna", "total_minutes", "dna_rate"],
+    return metrics(appointment_model(ctx), ["total_appointments", "attended", "dna", "total_minutes", "dna_rate"],
                    ["organisation_code", "year", "mode"])
 
 

@@ -52,6 +52,10 @@ class Context:
     def live_obs(self) -> DataFrame:
         return staging.live_observations_full(self.t.observation)
 
+    @cached_property
+    def live_programme(self) -> DataFrame:
+        return staging.live_observations_full(self.t.observation_programme)
+
     @property
     def coded_all(self) -> DataFrame:
         """Live events matched to every cluster of the code set."""
@@ -62,7 +66,7 @@ class Context:
     def coded_programme(self) -> DataFrame:
         """Live events of the programme feed, matched to every cluster of its own code set."""
         return self.shared("coded_programme", lambda: terminology.coded_events(
-            staging.live_observations_full(self.t.observation_programme), self.t.codeset_programme, None))
+            self.live_programme, self.t.codeset_programme, None))
 
     def codes(self, programmes: bool = False) -> DataFrame:
         """The code set, with that of the programme feed if asked for."""

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrum.definitions.reference_values import DRUG_CLASS_BNF_PREFIXES
-from registrum.functions.dates import lit_date, months_back
+from registrum.functions.dates import fiscal_year_start, lit_date, months_back
 from registrum.operators.intervals import constant_count_intervals
-from registrum.operators.relational import latest
+from registrum.operators.metrics import Derived, Dimension, Link, SemanticModel, metrics
+from registrum.operators.relational import latest, latest_version
 from registrum.plans.context import AS_OF, as_context
+from registrum.sources import staging
 
 REPEAT_TYPES = ("repeat", "repeat dispensing")
 
@@ -102,3 +104,37 @@ def polypharmacy_history(spark, base=None, default_days: int = 28, min_days: int
                        F.col("drug_count").cast("int").alias("drug_count"),
                        (F.col("drug_count") >= 5).alias("is_5_plus"),
                        (F.col("drug_count") >= 10).alias("is_10_plus"))
+
+
+def prescribing_model(ctx) -> SemanticModel:
+    """Measures of medication issues by practice of the patient record, financial year and drug section."""
+    orders = staging.stage_medication_orders(ctx.t.medication_order, ctx.t.medication_statement,
+                                             ctx.t.drug_dictionary, also=("patient_id",))
+    records = latest_version(ctx.t.patient).select(F.col("id").alias("patient_id"), "registered_practice_code")
+    course = F.col("authorisation_type")
+    return SemanticModel(
+        rows=orders,
+        links={"patient_record": Link(records, "patient_id")},
+        measures={
+            "orders": F.count(F.lit(1)),
+            "people": F.count_distinct("person_id"),
+            "total_cost": F.sum("estimated_cost"),
+            "costed_orders": F.count("estimated_cost"),
+            "repeat_orders": F.count_if(course.isin(*REPEAT_TYPES)),
+            "acute_orders": F.count_if(course == "acute"),
+        },
+        derived={"mean_cost": Derived(("total_cost", "costed_orders"), F.try_divide),
+                 "repeat_share": Derived(("repeat_orders", "orders"), F.try_divide)},
+        dimensions={
+            "practice_code": Dimension("registered_practice_code", link="patient_record", missing="unknown"),
+            "fiscal_year": Dimension(fiscal_year_start(F.col("order_date"))),
+            "bnf_section": Dimension(F.substring("bnf_code", 1, 4), missing="unknown"),
+        },
+    )
+
+
+def prescribing_metrics(spark, base=None) -> DataFrame:
+    """Prescribing volume, cost and course types per practice, financial year and drug section."""
+    return metrics(prescribing_model(as_context(spark, base)),
+                   ["orders", "people", "total_cost", "mean_cost", "repeat_orders", "acute_orders"],
+                   ["practice_code", "fiscal_year", "bnf_section"])

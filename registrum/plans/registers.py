@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrum.functions.ages import calendar_year_age
@@ -325,49 +325,52 @@ def pregnancy_status(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     return out.select("person_id", "latest_pregnancy_date")
 
 
+OBSTRUCTION_BELOW = 0.7
+NEAR_DAYS = (93, 186)
+
+
 def copd_register(spark, base=None, as_of: str = AS_OF, rule_change: str = "2023-04-01",
                   spirometry_cluster: str = "FEV1_FVC", require_unresolved: bool = False
                   ) -> DataFrame:
     """COPD register with an index date and ordered spirometry rules.
 
-    Index date: the first COPD diagnosis on or before ``as_of``.  Rules, first
-    match wins: 1 diagnosed before ``rule_change``; 2 an obstructive
-    spirometry ratio (< 0.7) within -93..+186 days of the index date; 3 the
-    same around the start of the latest registration; 4 everyone else
-    diagnosed.  The national rule keeps resolved people on the list; set
-    ``require_unresolved`` to require the latest diagnosis after the latest
-    resolution instead.
+    Index date: the first diagnosis after the latest resolution; the first
+    diagnosis ever if there is none since, or no resolution.  Rules, first match
+    wins: 1 indexed before ``rule_change``; 2 an obstructive spirometry ratio
+    (below 0.7) from 93 days before to 186 after the index date; 3 the same
+    around the start of a current registration that began in the last 12
+    months; 4 everyone else diagnosed.  The national rule keeps resolved people
+    on the list; set ``require_unresolved`` to require the latest diagnosis
+    after the latest resolution instead.
     """
-    from registrum.plans.identity import registrations
+    from registrum.plans.identity import current_registrations, registrations
 
     ctx = as_context(spark, base)
-    ref = lit_date(as_of)
-    ev = ctx.coded(["COPD_DX", "COPD_RES"]).filter(F.col("event_date") <= ref)
-    agg = ev.groupBy("person_id").agg(
-        F.min(F.when(F.col("cluster_id") == "COPD_DX", F.col("event_date"))).alias("index_date"),
-        F.max(F.when(F.col("cluster_id") == "COPD_DX", F.col("clinical_ts"))).alias("_d"),
-        F.max(F.when(F.col("cluster_id") == "COPD_RES", F.col("clinical_ts"))).alias("_r"),
+    ref, day = lit_date(as_of), F.col("event_date")
+    ev = ctx.coded(["COPD_DX", "COPD_RES"]).filter(day <= ref)
+    dx, res = F.col("cluster_id") == "COPD_DX", F.col("cluster_id") == "COPD_RES"
+    resolved = F.max(F.when(res, day)).over(Window.partitionBy("person_id"))
+    agg = ev.withColumn("_resolved", resolved).groupBy("person_id").agg(
+        F.coalesce(F.min(F.when(dx & (day > F.col("_resolved")), day)), F.min(F.when(dx, day))).alias("index_date"),
+        F.max(F.when(dx, F.col("clinical_ts"))).alias("_d"),
+        F.max(F.when(res, F.col("clinical_ts"))).alias("_r"),
     ).filter(F.col("index_date").isNotNull())
-    spiro = (ctx.coded([spirometry_cluster]).filter((F.col("event_date") <= ref)
-                                                    & (F.col("result_value") < 0.7))
-             .select("person_id", F.col("event_date").alias("spiro_date")))
-    latest_reg = registrations(ctx).filter("is_latest").select("person_id",
-                                                               F.col("start_date").alias("reg_start"))
-    base_rows = agg.join(latest_reg, "person_id", "left")
-    near = base_rows.join(spiro, "person_id").groupBy("person_id").agg(
-        F.bool_or(F.col("spiro_date").between(F.date_sub("index_date", 93),
-                                              F.date_add("index_date", 186))).alias("_near_index"),
-        F.bool_or(F.col("spiro_date").between(F.date_sub("reg_start", 93),
-                                              F.date_add("reg_start", 186))).alias("_near_reg"))
-    out = base_rows.join(near, "person_id", "left")
-    rule = (F.when(F.col("index_date") < lit_date(rule_change), 1)
-            .when(F.coalesce("_near_index", F.lit(False)), 2)
-            .when(F.coalesce("_near_reg", F.lit(False)), 3).otherwise(4))
-    on = F.lit(True)
-    if require_unresolved:
-        on = _after(F.col("_d"), F.col("_r"))
-    return out.select("person_id", "index_date", rule.alias("rule_number"),
-                      F.col("_r").isNotNull().alias("has_resolution"), on.alias("on_register"))
+    new = current_registrations(registrations(ctx), as_of).filter(F.col("start_date") > months_back(as_of, 12))
+    people = agg.join(new.groupBy("person_id").agg(F.max("start_date").alias("_joined")), "person_id", "left")
+    ratios = ctx.coded([spirometry_cluster], programmes=True).filter(
+        (day <= ref) & (F.col("result_value") > 0) & (F.col("result_value") < OBSTRUCTION_BELOW))
+    before, after = NEAR_DAYS
+
+    def near(date: str) -> Column:
+        return F.coalesce(F.bool_or(F.col("_day").between(F.date_sub(date, before), F.date_add(date, after))), F.lit(False))
+
+    found = people.join(ratios.select("person_id", day.alias("_day")).distinct(), "person_id", "left").groupBy(
+        *people.columns).agg(near("index_date").alias("_at_index"), near("_joined").alias("_at_joining"))
+    rule = (F.when(F.col("index_date") < lit_date(rule_change), 1).when(F.col("_at_index"), 2)
+            .when(F.col("_at_joining"), 3).otherwise(4))
+    on = _after(F.col("_d"), F.col("_r")) if require_unresolved else F.lit(True)
+    return found.select("person_id", "index_date", rule.alias("rule_number"),
+                        F.col("_r").isNotNull().alias("has_resolution"), on.alias("on_register"))
 
 
 # --------------------------------------------------------------------------- more registers

@@ -106,3 +106,11 @@ class SourceTables:
     @cached_property
     def drug_dictionary(self) -> DataFrame:
         return self.table("drug_dictionary")
+
+    @cached_property
+    def cohort_rule(self) -> DataFrame:
+        return self.table("cohort_rule")
+
+    @cached_property
+    def hospital_attendance(self) -> DataFrame:
+        return self.table("hospital_attendance")

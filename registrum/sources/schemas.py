@@ -104,6 +104,20 @@ CODESET = _schema(
 
 DRUG_DICTIONARY = _schema(("snomed_code", S, False), ("bnf_code", S, False), ("bnf_name", S, False))
 
+COHORT_RULE = _schema(
+    ("rule_id", S, False), ("campaign_id", S, False), ("cohort", S, False), ("option_no", I, False),
+    ("cluster_id", S, True), ("undone_by", S, True), ("from_date", DT, True), ("to_date", DT, False),
+    ("min_dates", I, False), ("max_dates", I, True), ("latest_n", I, True), ("min_value", D, True),
+    ("max_value", D, True), ("min_age_months", I, False), ("max_age_months", I, True),
+)
+
+HOSPITAL_ATTENDANCE = _schema(
+    ("attendance_id", S, False), ("setting", S, False), ("sk_patient_id", L, True), ("provider_code", S, False),
+    ("attendance_date", DT, False), ("lds_start_date_time", TS, False), ("arrival_time", TS, True),
+    ("departure_time", TS, True), ("department_type", S, True), ("treatment_function_code", S, True),
+    ("attendance_code", S, True), ("is_first", T.BooleanType(), True),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "observation": OBSERVATION,
     "observation_programme": OBSERVATION,
@@ -119,6 +133,8 @@ SOURCES: dict[str, T.StructType] = {
     "codeset": CODESET,
     "codeset_programme": CODESET,
     "drug_dictionary": DRUG_DICTIONARY,
+    "cohort_rule": COHORT_RULE,
+    "hospital_attendance": HOSPITAL_ATTENDANCE,
 }
 
 

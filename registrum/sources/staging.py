@@ -91,9 +91,9 @@ def live_medication_statements(statement: DataFrame) -> DataFrame:
     return live_rows(statement)
 
 
-def stage_medication_orders(order: DataFrame, statement: DataFrame,
-                            drug_dictionary: DataFrame) -> DataFrame:
-    """Live medication issues with course type and BNF code.
+def stage_medication_orders(order: DataFrame, statement: DataFrame, drug_dictionary: DataFrame,
+                            also: tuple[str, ...] = ()) -> DataFrame:
+    """Live medication issues with course type and BNF code, and further order columns if asked for.
 
     ``authorisation_type`` is the linked live statement's code, trimmed and
     lower-cased; ``bnf_code`` comes from the drug dictionary (NULL for drugs
@@ -108,7 +108,7 @@ def stage_medication_orders(order: DataFrame, statement: DataFrame,
             .join(dic, "mapped_concept_code", "left")
             .select("id", "person_id", F.to_date("clinical_effective_date").alias("order_date"),
                     "mapped_concept_code", "bnf_code", "authorisation_type",
-                    "duration_days", "quantity_value", "estimated_cost"))
+                    "duration_days", "quantity_value", "estimated_cost", *also))
 
 
 def live_appointments(appointment: DataFrame) -> DataFrame:
