@@ -44,12 +44,6 @@ def clean_procedure(col: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
 
-def surrogate_key(*cols: Column) -> Column:
-    """A stable hash key over columns, with an explicit token for NULL."""
-    parts = [F.coalesce(c.cast("string"), F.lit("\u0000null")) for c in cols]
-    return F.md5(F.concat_ws("\u0001", *parts))
-
-
 def display_key(id_col: Column) -> Column:
     """A reversible display form of an id: reversed, padded, hyphenated hex.
 

@@ -36,13 +36,6 @@ def latest(df: DataFrame, by: Sequence[str], order: Sequence[Order], k: int = 1,
     return out if rank_col else out.drop(name)
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
-    """One row per key, preferring the greatest value of every order column."""
-    if not keys or not order_cols:
-        raise ValueError("deduplicate() needs keys and order columns")
-    return latest(df, keys, [F.col(c).desc_nulls_last() for c in order_cols])
-
-
 def latest_version(df: DataFrame, key: str = "id",
                    load_col: str = "lds_start_date_time") -> DataFrame:
     """The most recently loaded version of each record."""
@@ -76,19 +69,6 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataF
     return keyed.unionByName(unkeyed)
 
 
-def nvl_greatest(*cols: Column) -> Column:
-    """Greatest of the non-NULL inputs (NULL when all are NULL)."""
-    return F.greatest(*cols)
-
-
-def strict_greatest(*cols: Column) -> Column:
-    """Greatest that is NULL when any input is NULL."""
-    any_null = None
-    for c in cols:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    return F.when(~any_null, F.greatest(*cols))
-
-
 def null_safe_changed(cols: Sequence[str], prev_prefix: str) -> Column:
     """True when any column differs from its ``prev_prefix`` twin (NULL equals NULL)."""
     cond = F.lit(False)

@@ -20,6 +20,7 @@ from registrum.functions.dates import (fiscal_year_start, lit_date, month_start,
 from registrum.operators.intervals import apportion_by_month
 from registrum.operators.metrics import Derived, Dimension, SemanticModel, metrics
 from registrum.operators.relational import latest
+from registrum.plans.attribution import attendances
 from registrum.plans.context import AS_OF, as_context
 
 # --------------------------------------------------------------------------- appointments
@@ -319,9 +320,10 @@ def encounters(spark, base=None) -> DataFrame:
     """Every encounter in one shape, whatever the care setting.
 
     One row per person and encounter: GP appointments that took place
-    (attended, with the fixed duration in minutes) and distinct inpatient
+    (attended, with the fixed duration in minutes), distinct inpatient
     spells (with the length of stay in days; a missing or earlier end counts
-    as a same-day discharge).  Columns: person_id, setting, encounter_id,
+    as a same-day discharge), emergency attendances (with the minutes in the
+    department, if known) and kept outpatient appointments.  Columns: person_id, setting, encounter_id,
     provider_code, start_date, end_date, point_of_delivery, duration,
     duration_unit, is_emergency.  Spells reach people through the
     record-person bridge; a spell linked to two people appears for both.
@@ -348,7 +350,19 @@ def encounters(spark, base=None) -> DataFrame:
                    .otherwise("elective").alias("point_of_delivery"),
                    stay.cast("bigint").alias("duration"), F.lit("days").alias("duration_unit"),
                    emergency.alias("is_emergency"))
-    return gp.unionByName(ip)
+    urgent = F.col("setting") == "emergency"
+    seen = attendances(ctx).filter(urgent | F.col("attendance_code").isin("5", "6")).join(ctx.sk_person, "sk_patient_id")
+    left = F.to_date("departure_time")
+    minutes = F.when(F.col("departure_time") >= F.col("arrival_time"),
+                     F.floor(F.timestamp_diff("SECOND", "arrival_time", "departure_time") / 60))
+    at = seen.select("person_id", "setting", F.col("attendance_id").alias("encounter_id"), "provider_code",
+                     F.col("attendance_date").alias("start_date"),
+                     F.when(left > F.col("attendance_date"), left).otherwise(F.col("attendance_date")).alias("end_date"),
+                     F.when(urgent, "emergency_department").when(F.col("is_first"), "outpatient_first")
+                     .otherwise("outpatient_follow_up").alias("point_of_delivery"),
+                     minutes.cast("bigint").alias("duration"), F.lit("minutes").alias("duration_unit"),
+                     urgent.alias("is_emergency"))
+    return gp.unionByName(ip).unionByName(at)
 
 
 def rolling_admissions_12m(spark, base=None) -> DataFrame:
@@ -369,13 +383,12 @@ def rolling_admissions_12m(spark, base=None) -> DataFrame:
 def cohort_timeline(spark, base=None, as_of: str = AS_OF, register: str = "hf",
                     months: int = 24) -> DataFrame:
     """Two years of GP appointments and inpatient spells for a register cohort."""
-    from registrum.plans.registers import unresolved_registers
+    from registrum.plans.registers import UNRESOLVED_REGISTERS, unresolved_registers
 
     ctx = as_context(spark, base)
     ref = lit_date(as_of)
-    cohort = (unresolved_registers(ctx, as_of=as_of)
-              .filter((F.col("register") == register) & F.col("on_register"))
-              .select("person_id").distinct())
+    only = tuple(s for s in UNRESOLVED_REGISTERS if s.name == register)
+    cohort = unresolved_registers(ctx, as_of=as_of, specs=only).filter("on_register").select("person_id").distinct()
     gp = clean_appointments(ctx).filter(F.col("outcome") == "attended").select(
         "person_id", F.lit("gp").alias("setting"), F.col("id").alias("event_id"),
         F.to_date("start_date").alias("event_date"), F.lit(False).alias("excluded_from_summary"))

@@ -11,7 +11,7 @@ from registrum.functions.ages import age_from_birth_month
 from registrum.functions.dates import lit_date, month_ends
 from registrum.operators import incremental
 from registrum.operators.relational import latest, live_rows
-from registrum.plans.context import AS_OF, as_context
+from registrum.plans.context import as_context
 from registrum.session import job_dir
 from registrum.sources import schemas, sinks, staging
 
@@ -106,6 +106,10 @@ def patient_snapshots(patient: DataFrame) -> DataFrame:
                                           *[F.col(c).desc_nulls_last() for c in PATIENT_TRACKED]])
 
 
+# The last run date a stored version was written for: a version that closes later replaces its open form.
+WRITTEN_THROUGH = "written_through"
+
+
 def append_patient_history(table: incremental.VersionedTable, patient: DataFrame,
                            through: str | None = None) -> dict | None:
     """Append every snapshot run after the stored cursor (up to ``through``) to the history.
@@ -123,8 +127,11 @@ def append_patient_history(table: incremental.VersionedTable, patient: DataFrame
     newest = snaps.agg(F.max("run_date")).first()[0]
     if newest is None:
         return None
-    history = incremental.scd2_append(table.read(), snaps, "id", "run_date", PATIENT_TRACKED)
-    return table.commit(history, cursor=newest.isoformat())
+    stored = table.read()
+    changed = (incremental.scd2_from_snapshots(snaps, "id", "run_date", PATIENT_TRACKED) if stored is None else
+               incremental.scd2_changes(stored, snaps, "id", "run_date", PATIENT_TRACKED))
+    return table.append(changed.withColumn(WRITTEN_THROUGH, F.lit(newest)), ["id", "valid_from"], WRITTEN_THROUGH,
+                        cursor=newest.isoformat())
 
 
 def patient_history_snapshot(spark, base=None, out_dir: str | None = None,
@@ -143,7 +150,7 @@ def patient_history_snapshot(spark, base=None, out_dir: str | None = None,
     append_patient_history(table, ctx.t.patient, through=first_through)
     append_patient_history(table, ctx.t.patient)
     append_patient_history(table, ctx.t.patient)
-    return table.read()
+    return table.read().drop(WRITTEN_THROUGH)
 
 
 def smoking_timeline(ctx) -> DataFrame:
@@ -164,23 +171,39 @@ def smoking_timeline(ctx) -> DataFrame:
                       .otherwise(F.col("day_status")).alias("status"))
 
 
-def person_status_daily_history(spark, base=None) -> DataFrame:
-    """Day-grain history of each person's smoking status.
-
-    A version runs from the day the status changed to the day before the next
-    change (closed interval; the open version has no end), which is what
-    daily runs of ``incremental.daily_history`` record: a changed row closes
-    at yesterday and a version opened the same day is overwritten.
-    """
-    ctx = as_context(spark, base)
-    t = smoking_timeline(ctx)
+def status_history(ctx, through: str) -> DataFrame:
+    """Closed intervals of each person's smoking status, from the events up to a day."""
+    t = smoking_timeline(ctx).filter(F.col("event_date") <= lit_date(through))
     w = Window.partitionBy("person_id").orderBy("event_date")
     changes = (t.withColumn("_prev", F.lag("status").over(w))
                .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))))
-    nxt = F.lead("event_date").over(w)
-    return changes.select(
-        "person_id", "status", F.col("event_date").alias("valid_from"),
-        F.date_sub(nxt, 1).alias("valid_to"), nxt.isNull().alias("is_current"))
+    return changes.select("person_id", F.col("event_date").alias("valid_from"),
+                          F.date_sub(F.lead("event_date").over(w), 1).alias("valid_to"), "status")
+
+
+STATUS_RUNS = ("2026-03-30", "2026-03-31", "2026-03-31")
+
+
+def person_status_daily_history(spark, base=None, out_dir: str | None = None, since: str = "2026-03-29",
+                                runs: tuple[str, ...] = STATUS_RUNS) -> DataFrame:
+    """Day-grain history of each person's smoking status, kept in a stored table.
+
+    The table starts with the history up to ``since``; each daily run then
+    compares the open versions with the status of its day.  A changed version
+    closes at yesterday, and one opened the same day is overwritten, so a
+    second run on one day changes nothing.
+    """
+    from registrum.plans.measurements import smoking_status
+
+    ctx = as_context(spark, base)
+    table = incremental.VersionedTable(ctx.spark, out_dir or job_dir(ctx.spark, "person_status_daily_history"))
+    if table.latest_commit() is None:
+        table.commit(status_history(ctx, since), cursor=since)
+    for day in runs:
+        current = smoking_status(ctx, as_of=day).select("person_id", "status")
+        table.commit(incremental.daily_history(table.read(), current, "person_id", day, ["status"]), cursor=day)
+    return table.read().select("person_id", "status", "valid_from", "valid_to",
+                               F.col("valid_to").isNull().alias("is_current"))
 
 
 # ------------------------------------------------------------------------- episodes
@@ -329,6 +352,3 @@ def store_person_month_panel(spark, base, table_root: str, full_refresh: bool =
         ctx.spark, table, lambda todo: person_month_rows(ctx, months=todo), "month_start", months,
         full_refresh=full_refresh)
 
-
-def registration_as_of_default() -> str:
-    return AS_OF

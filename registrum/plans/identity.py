@@ -17,7 +17,6 @@ from registrum.functions.ages import age_from_birth_month
 from registrum.functions.dates import lit_date, mid_month_date, safe_make_date
 from registrum.operators.relational import latest, live_rows
 from registrum.plans.context import AS_OF, as_context
-from registrum.sources.staging import live_patients
 
 _ORDER = ("lds_start_date_time", "id")
 
@@ -254,7 +253,3 @@ def registration_state_at_year_ends(spark, base=None, last_year: int = 2026,
                   [F.col("end_date").desc_nulls_first(), F.col("id").desc()])
     return best.select("person_id", "snapshot_date", "practice_code",
                        F.col("id").alias("registration_id"))
-
-
-def live_patient_records(ctx) -> DataFrame:
-    return live_patients(ctx.t.patient)

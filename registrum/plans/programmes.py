@@ -7,14 +7,11 @@ a single ``when`` chain.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.functions.ages import calendar_year_age
-from registrum.functions.dates import (add_months_py, end_of_day, lit_date, month_ends,
-                                       months_back)
+from registrum.functions.dates import end_of_day, lit_date, month_ends, months_back
 from registrum.operators.relational import latest
 from registrum.operators.rules import Rule, best_rule
 from registrum.plans.context import AS_OF, as_context
@@ -56,11 +53,11 @@ def bp_control(spark, base=None, as_of: str = AS_OF) -> DataFrame:
     else 140/90; home readings 5 lower on both sides.  Controlled means both
     sides strictly below target.
     """
-    from registrum.plans.registers import diabetes_register, unresolved_registers
+    from registrum.plans.registers import UNRESOLVED_REGISTERS, diabetes_register, unresolved_registers
 
     ctx = as_context(spark, base)
-    hyp = unresolved_registers(ctx, as_of=as_of).filter(
-        (F.col("register") == "hyp") & F.col("on_register")).select("person_id")
+    only = tuple(s for s in UNRESOLVED_REGISTERS if s.name == "hyp")
+    hyp = unresolved_registers(ctx, as_of=as_of, specs=only).filter("on_register").select("person_id")
     t2 = diabetes_register(ctx, as_of=as_of).filter(
         F.col("on_register") & (F.col("diabetes_type") == "type2")).select(
         "person_id", F.lit(True).alias("_t2"))
@@ -217,13 +214,13 @@ HEALTH_CHECK_EXCLUSIONS = ("diab", "hyp", "ckd", "af", "hf", "chd", "stroke")
 
 def health_check_due(spark, base=None, as_of: str = AS_OF, lookback_days: int = 1825) -> DataFrame:
     """People aged 40-74 on no excluding register without a check in five years."""
-    from registrum.plans.registers import condition_matrix
+    from registrum.plans.registers import register_flags
 
     ctx = as_context(spark, base)
     ref = lit_date(as_of)
     people = golden_demographics(ctx, as_of=as_of).filter(
         ~F.col("is_deceased") & F.col("age").between(40, 74)).select("person_id", "age")
-    cm = condition_matrix(ctx, as_of=as_of)
+    cm = register_flags(ctx, as_of)
     excluded = F.lit(False)
     for c in HEALTH_CHECK_EXCLUSIONS:
         excluded = excluded | F.col(c)
@@ -243,13 +240,13 @@ FLU_CONDITIONS = ("diab", "ckd", "chd", "hf", "ast", "stroke")
 
 def flu_uptake(spark, base=None, season: tuple[str, str] = FLU_SEASON) -> DataFrame:
     """Flu vaccination outcome this season for everyone eligible by age or condition."""
-    from registrum.plans.registers import condition_matrix
+    from registrum.plans.registers import register_flags
 
     ctx = as_context(spark, base)
     start, end = season
     demo = golden_demographics(ctx, as_of=end).filter(~F.col("is_deceased")).select(
         "person_id", calendar_year_age(F.col("birth_year"), end).alias("age_year"))
-    cm = condition_matrix(ctx, as_of=end)
+    cm = register_flags(ctx, end)
     any_cond = F.lit(False)
     for c in FLU_CONDITIONS:
         any_cond = any_cond | F.col(c)
@@ -284,10 +281,12 @@ def flu_eligibility(spark, base=None, campaigns=FLU_CAMPAIGNS) -> DataFrame:
     Groups: age 65+, pre-school and school-age children by birth range,
     registers (diabetes, CKD, CHD, heart failure, asthma, stroke), pregnancy in
     the campaign window with no later delivery, and severe obesity (BMI >= 40
-    in adults).  Every rule is a column over one row per person; matched group
-    names are exploded.
+    in adults); these rules are columns over one row per person.  Groups by
+    residence, care role, immunosuppression and further conditions come from a
+    table of cohort rules.
     """
-    from registrum.plans.registers import condition_matrix
+    from registrum.plans.eligibility import flu_groups
+    from registrum.plans.registers import register_flags
     from registrum.plans.measurements import derived_bmi
 
     ctx = as_context(spark, base)
@@ -295,7 +294,7 @@ def flu_eligibility(spark, base=None, campaigns=FLU_CAMPAIGNS) -> DataFrame:
     for camp in campaigns:
         ref = camp["age_reference"]
         demo = golden_demographics(ctx, as_of=ref).filter(~F.col("is_deceased"))
-        cm = condition_matrix(ctx, as_of=ref)
+        cm = register_flags(ctx, ref)
         preg = ctx.coded(["PREG", "DELIV"]).filter(
             F.col("event_date").between(lit_date(camp["pregnancy_lookback_start"]), lit_date(camp["end"])))
         preg = preg.groupBy("person_id").agg(
@@ -316,7 +315,7 @@ def flu_eligibility(spark, base=None, campaigns=FLU_CAMPAIGNS) -> DataFrame:
             "diabetes": F.col("diab"), "chronic_kidney": F.col("ckd"),
             "chronic_heart": F.col("chd") | F.col("hf"), "asthma": F.col("ast"),
             "neurological": F.col("stroke"),
-            "pregnancy": (F.col("gender") != "M") & (age_y >= 12) & F.col("_preg").isNotNull()
+            "pregnancy": (F.coalesce("gender", F.lit("")) != "M") & (age_y >= 12) & F.col("_preg").isNotNull()
             & (F.col("_deliv").isNull() | (F.col("_preg") > F.col("_deliv"))),
             "severe_obesity": (age_y >= 18) & (F.col("bmi") >= 40),
         }
@@ -324,6 +323,8 @@ def flu_eligibility(spark, base=None, campaigns=FLU_CAMPAIGNS) -> DataFrame:
                                     for n, c in rules.items()]), lambda g: g.isNotNull())
         parts.append(x.select(F.lit(camp["campaign"]).alias("campaign"), "person_id",
                               F.explode(groups).alias("risk_group")))
+        parts.append(flu_groups(ctx, camp["campaign"], camp["end"]).select(
+            F.col("campaign_id").alias("campaign"), "person_id", F.col("cohort").alias("risk_group")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -367,16 +368,6 @@ def opted_out(consent: DataFrame) -> DataFrame:
     return last.filter(is_dissent).select("person_id")
 
 
-def apply_opt_out_frame(population: DataFrame, consent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split people into kept and opted out by their latest consent event.
-
-    Returns (kept, removed).
-    """
-    out = opted_out(consent)
-    return population.join(out, "person_id", "left_anti"), population.join(out, "person_id",
-                                                                           "left_semi")
-
-
 def apply_opt_out(spark, base=None, out_dir: str | None = None) -> DataFrame:
     """People who have not opted out; the removed count is appended to the run log."""
     ctx = as_context(spark, base)
@@ -392,7 +383,3 @@ def apply_opt_out(spark, base=None, out_dir: str | None = None) -> DataFrame:
     n_removed = removed.count()
     sinks.append_run_log(ctx.spark, f"{out}/run_log", 1, {"opt_out_removed": (n_removed, 0)})
     return kept
-
-
-def months_ago(as_of: str, n: int) -> _dt.date:
-    return add_months_py(_dt.date.fromisoformat(as_of), -n)

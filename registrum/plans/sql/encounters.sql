@@ -57,3 +57,12 @@ select person_id, 'inpatient', visit_occurrence_id, provider_code, start_date, e
   case when emerg then 'non_elective' when e = start_date then 'day_case' else 'elective' end,
   cast(datediff('day', start_date, e) as bigint), 'days', emerg
 from ip
+union all
+select k.person_id, a.setting, attendance_id, provider_code, attendance_date,
+  greatest(attendance_date, coalesce(cast(departure_time as date), attendance_date)),
+  case when setting = 'emergency' then 'emergency_department' when is_first then 'outpatient_first'
+       else 'outpatient_follow_up' end,
+  case when departure_time >= arrival_time then cast(floor(epoch(departure_time - arrival_time) / 60) as bigint) end,
+  'minutes', setting = 'emergency'
+from (select distinct * from hospital_attendance) a join sk_person k using (sk_patient_id)
+where setting = 'emergency' or attendance_code in ('5', '6')

@@ -34,8 +34,8 @@ def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> dict
         previous = _dt.datetime.fromisoformat(last["cursor"])
     incoming = rows.agg(F.max("lds_start_date_time")).first()[0]
     cursor = max((c for c in (previous, incoming) if c is not None), default=None)
-    merged = upsert_latest(table.read(), rows, ["id"], "lds_start_date_time")
-    return table.commit(merged, cursor=cursor, batch_id=batch_id)
+    newest = upsert_latest(None, rows, ["id"], "lds_start_date_time")
+    return table.append(newest, ["id"], "lds_start_date_time", cursor=cursor, batch_id=batch_id)
 
 
 def start_observation_upsert(spark: SparkSession, landing_dir: str, target_root: str,

@@ -92,3 +92,63 @@ def test_streaming_upsert_resumes_without_repeating(spark, tmp_path):
     last = table.latest_commit()
     assert merge_batch(table, _obs(spark, second), last["batch_id"]) is None   # a replay is skipped
     assert table.latest_commit()["version"] == last["version"]
+
+
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_appended_runs_leave_stored_files_alone(spark, tmp_path):
+    from registrum.operators.incremental import append_periods, incremental_upsert
+
+    rows = [("a", 1, T0), ("b", 2, T0), ("a", 3, T1), ("c", 4, T1)]
+    source = spark.createDataFrame(rows, "id string, v int, loaded timestamp_ntz")
+    table = VersionedTable(spark, str(tmp_path / "upsert"))
+    incremental_upsert(table, source, ["id"], "loaded", upper_bound=TS(2026, 1, 10))
+    before = _files(tmp_path / "upsert")
+    for _ in range(2):
+        incremental_upsert(table, source, ["id"], "loaded")
+        assert sorted((r.id, r.v) for r in table.read().collect()) == [("a", 3), ("b", 2), ("c", 4)]
+    assert before.items() <= _files(tmp_path / "upsert").items()
+    table.append(source.limit(0), ["id"], "loaded", most_parts=2)
+    assert len(table.latest_commit()["paths"]) == 1
+    assert sorted((r.id, r.v) for r in table.read().collect()) == [("a", 3), ("b", 2), ("c", 4)]
+
+    periods = VersionedTable(spark, str(tmp_path / "periods"))
+    built = []
+
+    def build(todo):
+        built.append(list(todo))
+        return spark.createDataFrame([(p, p * 10) for p in todo], "period int, v int")
+
+    append_periods(spark, periods, build, "period", [1, 2])
+    before = _files(tmp_path / "periods")
+    for _ in range(2):
+        append_periods(spark, periods, build, "period", [1, 2, 3])
+    assert built == [[1, 2], [3]] and before.items() <= _files(tmp_path / "periods").items()
+    assert sorted(r.v for r in periods.read().collect()) == [10, 20, 30]
+    append_periods(spark, periods, build, "period", [1, 2, 3], full_refresh=True)
+    assert built[-1] == [1, 2, 3] and periods.read().count() == 3
+
+
+def test_daily_history_keeps_one_version_a_day(spark):
+    from registrum.operators.incremental import daily_history
+
+    def day(n, **status):
+        return spark.createDataFrame(list(status.items()), "person string, status string"), dt.date(2026, 3, n)
+
+    history = None
+    for now, run in [day(1, a="never", b="ex"), day(3, a="current", b="ex"), day(3, a="ex", b="ex"), day(4, a="ex", b="ex")]:
+        history = daily_history(history, now, "person", run, ["status"])
+    assert sorted((r.person, r.valid_from.day, r.valid_to and r.valid_to.day, r.status) for r in history.collect()) == [
+        ("a", 1, 2, "never"), ("a", 3, None, "ex"), ("b", 1, None, "ex")]
+
+
+def test_stored_status_history_equals_one_pass(spark, small_dir):
+    from registrum.plans.context import Context
+    from registrum.plans.history import person_status_daily_history, status_history
+
+    found = person_status_daily_history(spark, small_dir, since="2025-06-30", runs=("2026-03-31", "2026-03-31"))
+    stored = {(r.person_id, r.status) for r in found.filter("is_current").collect()}
+    whole = status_history(Context(spark, small_dir), "2026-03-31").filter("valid_to is null")
+    assert stored == {(r.person_id, r.status) for r in whole.collect()} and stored
