@@ -231,13 +231,14 @@ def near_duplicates(docs: DataFrame, scratch: str, percent: int = PERCENT) -> Da
             for part in texts.slices(batch["text"]):
                 hashes, bounds = shingle_sets(part)
                 sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["node"].slice(part.first, part.rows), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    wanted = plain.withColumnRenamed("doc_id", "node").join(likely.select("node"), "node", "left_semi")
-    sets = wanted.dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles binary")
-    true = _meet(_in_blocks(likely, "component").join(sets, "node"),
-                 lambda x: true_links(x, percent), partitions)
+                own = slice(part.first, part.first + part.rows)
+                yield pa.RecordBatch.from_arrays([batch["bucket"][own], batch["node"][own], pa.array(sets, pa.binary())],
+                                                 ["bucket", "node", "shingles"])
+
+    # Texts move once, to the few rows that name their buckets, and the plan is the same at every size.
+    wanted = plain.withColumnRenamed("doc_id", "node").join(_in_blocks(likely, "component").hint("merge"), "node")
+    sets = wanted.mapInArrow(collect, "bucket long, node long, shingles binary")
+    true = _meet(sets, lambda x: true_links(x, percent), partitions)
     found = connected_components(true, f"{scratch}/true")
     classes = nodes.select(*same, "node").join(found, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))
