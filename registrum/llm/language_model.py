@@ -1,12 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and mapped by workers.
+"""Interpolated modified Kneser-Ney trigram model, counted in Spark and mapped by workers.
 
-Counting passes sorted arrays, not rows: every task counts its own pairs and
-words and hands each bucket of the hash range one array.  A bucket is merged
-once and written as sorted hash arrays.  Workers map these files into memory
-to score texts, so the model need not fit into it.
+Counting passes sorted arrays, not rows: every task counts its own words and
+trigrams and hands each bucket one array.  A bucket is merged once and written
+as sorted arrays of 64-bit hashes.  Workers map these files into memory to
+score texts, so the model need not fit into it.
 
-Words are 64-bit hashes; pairs join the upper halves of two of them, so rare
-words that share an upper half also share what follows them.
+Trigrams are dealt by their middle word, which brings all words around it
+together: one merge gives counts of trigrams, of different words before a pair
+and of what follows a pair.  Very frequent middle words are spread by the pair
+that follows instead, and their contexts are summed in a second, small pass.
 """
 
 from __future__ import annotations
@@ -26,142 +28,227 @@ from registrum.session import job_dir
 END = np.uint64(0x5DEECE66D1CE4E5B)
 BEGIN = np.uint64(0xB5026F5AA96619E9)
 ADDED = 0.1
-_BATCH_TOKENS = 3_000_000
-_HALF = np.uint64(32)
+_BATCH_TOKENS = (1 << 21) - 3  # words of a batch, two before it and the begin are numbered with 21 bits
+_FREQUENT_PER_BUCKET = 8
+_LISTED = 64
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(part: texts.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens (words, then one end per text), of the token before each, and text bounds."""
+def tokens(part: texts.Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens (words, then one end per text), and the bounds of texts among them."""
     part = part.lower()
     words = texts.find_words(part)
-    each = np.arange(part.rows)
     bounds = words.bounds + np.arange(part.rows + 1)
     out = np.empty(len(words) + part.rows, np.uint64)
     out[np.arange(len(words)) + words.rows()] = texts.hash_spans(part.data, words.starts, words.ends)
-    out[words.bounds[1:] + each] = END
-    before = np.roll(out, 1)
-    before[bounds[:-1]] = BEGIN
-    return out, before, bounds
+    out[bounds[1:] - 1] = END
+    return out, bounds
 
 
-def _pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return ((before >> _HALF) << _HALF) | (after >> _HALF)
+def before(words: np.ndarray, bounds: np.ndarray, begin: np.uint64 = BEGIN) -> np.ndarray:
+    """The token before each one; texts start after a begin."""
+    out = np.roll(words, 1)
+    out[bounds[:-1]] = begin
+    return out
 
 
-def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with their summed counts."""
+def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of one hash followed by another."""
+    return texts.mix(left * _STEP + right)
+
+
+@dataclass
+class Places:
+    """Which bucket, named by the highest ``bits`` of a key, holds a pair or trigram."""
+
+    bits: int
+    frequent: np.ndarray  # ascending
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return self.frequent[at] == words
+
+    def key(self, word: np.ndarray, pair: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """The hash ``gram`` in the bucket of ``word``, or of ``pair`` if the word is frequent."""
+        low = np.uint64(64 - self.bits)
+        return ((np.where(self.spread(word), pair, word) >> low) << low) | (gram >> np.uint64(self.bits))
+
+
+def _sum(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with their summed values."""
     if not len(keys):
-        return keys, counts
+        return keys, values
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts[order], first)
+    return keys[first], np.add.reduceat(values[order], first)
+
 
+def _kinds(counts: np.ndarray) -> np.ndarray:
+    """Per gram: its count, and whether that is 1, 2, or 3 and more."""
+    return np.column_stack([counts, counts == 1, counts == 2, counts >= 3]).astype(np.int64)
 
-def _squeeze(x: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(x).tobytes())
+
+def _tally(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+
+
+def discounts(tally: list[int]) -> np.ndarray:
+    """Modified Kneser-Ney discounts of counts 0, 1, 2 and 3 or more, within what a count can give."""
+    one, two, three, four = (max(x, 1) for x in tally)
+    y = one / (one + 2 * two)
+    return np.clip([0, 1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three],
+                   [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
 
 
-def _expand(x: bytes, dtype: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(x), dtype)
+_PART = "bucket long, kind string, arrays array<binary>"
+_PART_ARROW = pa.schema([("bucket", pa.int64()), ("kind", pa.string()), ("arrays", pa.list_(pa.binary()))])
 
 
-def _by_bucket(kind: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[dict]:
-    """Cut sorted 64-bit keys where their highest ``bits`` change."""
-    names = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    edges = np.append(np.flatnonzero(np.diff(names, prepend=-1)), len(keys))
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        yield {"bucket": int(names[a]), "kind": kind, "keys": _squeeze(keys[a:b]),
-               "counts": _squeeze(counts[a:b].astype("<u4"))}
+def _parts(kind: str, buckets: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
+    """One row of compressed arrays per bucket; ``buckets`` ascend."""
+    edges = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets))
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        yield {"bucket": int(buckets[a]), "kind": kind,
+               "arrays": [squeeze(np.ascontiguousarray(x[a:b]).tobytes()) for x in columns]}
 
 
-_PART = "bucket long, kind int, keys binary, counts binary"
-_PART_ARROW = pa.schema([("bucket", pa.int64()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-_PAIR, _WORD, _FOLLOWS = 0, 1, 2
+def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, tuple[np.ndarray, np.ndarray]]]]:
-    """Summed arrays by kind of each bucket; rows arrive sorted by bucket."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, list[np.ndarray]]]]:
+    """Joined arrays by kind of each bucket; rows arrive sorted by bucket."""
     now, held = None, {}
+    expand = zstandard.ZstdDecompressor().decompress
 
-    def total() -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        return {k: _sum(np.concatenate([x[0] for x in v]), np.concatenate([x[1] for x in v])) for k, v in held.items()}
+    def joined() -> dict[str, list[np.ndarray]]:
+        return {kind: [np.frombuffer(b"".join(map(expand, x)), "<u8") for x in zip(*rows, strict=True)]
+                for kind, rows in held.items()}
 
     for batch in batches:
-        for i in range(len(batch)):
-            row = {x: batch[x][i].as_py() for x in ("bucket", "kind", "keys", "counts")}
+        for row in batch.to_pylist():
             if row["bucket"] != now:
                 if held:
-                    yield now, total()
+                    yield now, joined()
                 now, held = row["bucket"], {}
-            held.setdefault(row["kind"], []).append((_expand(row["keys"], "<u8"), _expand(row["counts"], "<u4")))
+            held.setdefault(row["kind"], []).append(row["arrays"])
     if held:
-        yield now, total()
+        yield now, joined()
 
 
-def _tally(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+def _small(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
 
 
-def discounts(tally: list[int]) -> np.ndarray:
-    """Modified Kneser-Ney discounts of counts 0, 1, 2 and 3 or more, within what a count can give."""
-    one, two, three, four = (max(x, 1) for x in tally)
-    y = one / (one + 2 * two)
-    return np.clip([0, 1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three],
-                   [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
+def _write(folder: str, name: str, bucket: int, keys: np.ndarray, values: np.ndarray) -> None:
+    """Write ascending keys with values; keys whose only value is 1 go to a file without values."""
+    if not len(keys):
+        return
+    values = values.reshape(len(keys), -1)
+    single = (values[:, 0] == 1) if values.shape[1] == 1 else np.zeros(len(keys), bool)
+    for suffix, data in (("ones", keys[single].tobytes()), ("keys", keys[~single].tobytes()),
+                         ("values", _small(values[~single]))):
+        if data:
+            storage.replace(f"{folder}/{name}/{bucket}.{suffix}", data)
 
 
 @dataclass
 class Table:
-    """Sorted keys with a value each, in one pair of files per bucket."""
+    """Sorted keys with one or more whole numbers each, in files named by bucket."""
 
-    files: dict[int, tuple[str, str]]
+    folder: str
     bits: int
+    width: int = 1
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Values of ascending keys, 0 where absent."""
-        out = np.zeros(len(keys), np.int64)
-        names = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        """Values of each key, 0 where absent."""
+        keys, at = np.unique(keys, return_inverse=True)
+        out = np.zeros((len(keys), self.width), np.int64)
+        names = _bucket(keys, self.bits)
         edges = np.append(np.flatnonzero(np.diff(names, prepend=-1)), len(keys))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if int(names[a]) in self.files:
-                path, value_path = self.files[int(names[a])]
-                known, values = storage.mapped(path, "<u8"), storage.mapped(value_path, "<u4")
-                at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-                out[a:b] = np.where(known[at] == keys[a:b], values[at], 0)
-        return out
+            path = f"{self.folder}/{names[a]}"
+            for suffix in ("ones", "keys") if self.width == 1 else ("keys",):
+                known = storage.mapped(f"{path}.{suffix}", "<u8")
+                if len(known):
+                    place = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
+                    hit = np.flatnonzero(known[place] == keys[a:b])
+                    if suffix == "ones":
+                        out[a + hit] = 1
+                    elif len(hit):
+                        values = storage.mapped(f"{path}.values", "u1")
+                        values = values.view(f"<u{len(values) // len(known) // self.width}")
+                        out[a + hit] = values.reshape(-1, self.width)[place[hit]]
+        return out[at] if self.width > 1 else out[at, 0]
+
+
+def _share(count: np.ndarray, context: np.ndarray, discount: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted share of a gram in its context, with what the discounts spare given to the lower order."""
+    total = np.maximum(context[:, 0], 1)
+    spare = np.where(context[:, 0] > 0, context[:, 1:] @ discount[1:] / total, 1.0)
+    return (count - discount[np.minimum(count, 3)]) / total + spare * lower
 
 
 @dataclass
 class Model:
-    """Pair, word and context tables with the discounts of both orders."""
+    """Files of counts below ``folder`` and the discounts of words, pairs and trigrams."""
 
-    tables: dict[str, Table]
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    folder: str
+    places: Places
+    discounts: list[np.ndarray]
     n_tokens: int
     n_words: int
     n_pairs: int
     n_kinds: np.ndarray
 
-    def probabilities(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each token after the one before it, and the token's training count."""
-        pairs, pair_at = np.unique(_pairs(before, after), return_inverse=True)
-        pair = self.tables["pair"].find(pairs)[pair_at]
-        words, at = np.unique(after, return_inverse=True)
-        count = self.tables["word"].find(words)[at]
-        follows = self.tables["follows"].find((words >> _HALF) << _HALF)[at]
-        seen, at = np.unique((before >> _HALF) << _HALF, return_inverse=True)
-        total, one, two, more = (self.tables[x].find(seen)[at] for x in ("total", "one", "two", "more"))
-        d, e = self.pair_discounts, self.word_discounts
-        spare = (e[1:] * self.n_kinds).sum() / max(self.n_pairs, 1)
-        if not self.n_pairs:
-            spare = 1.0
-        lower = (follows - e[np.minimum(follows, 3)]) / max(self.n_pairs, 1) + spare / (self.n_words + 1)
-        some = np.maximum(total, 1)
-        left = np.where(total > 0, (d[1] * one + d[2] * two + d[3] * more) / some, 1.0)
-        return (pair - d[np.minimum(pair, 3)]) / some + left * lower, count
+    def _find(self, name: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        return Table(f"{self.folder}/{name}", self.places.bits, width).find(keys)
+
+    def known(self, words: np.ndarray) -> np.ndarray:
+        """Training count of each token."""
+        return self._find("word", words)
+
+    def probabilities(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Probability of each third token after the two before it."""
+        if not self.n_tokens:
+            return np.ones(len(third))
+        key, pair, context = self.places.key, _join(second, third), _join(first, second)
+        one, two, three = self.discounts
+        follows = self._find("follows", third)
+        word = ((follows - one[np.minimum(follows, 3)]) / self.n_pairs
+                + (one[1:] * self.n_kinds).sum() / self.n_pairs / (self.n_words + 1))
+        after_pair = _share(self._find("pair", key(second, pair, pair)), self._find("after_word", second, 4), two, word)
+        stats = np.zeros((len(third), 4), np.int64)
+        frequent, keys = self.places.spread(second), key(second, context, context)
+        for name, rows in (("after_pair", np.flatnonzero(~frequent)), ("after_frequent", np.flatnonzero(frequent))):
+            stats[rows] = self._find(name, keys[rows], 4)
+        rest = np.flatnonzero((stats[:, 0] == 0) & (second != END))  # contexts seen once are not stored
+        seen = (self._find("pair", key(first[rest], context[rest], context[rest])) > 0) | (second[rest] == BEGIN)
+        stats[rest[seen], :2] = 1
+        return _share(self._find("trigram", key(second, pair, _join(context, third))), stats, three, after_pair)
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Trigrams of a text column as three arrays, at most ``_BATCH_TOKENS`` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for part in texts.slices(batch["text"]):
+            third, bounds = tokens(part)
+            second = before(third, bounds)
+            held.append((before(second, bounds), second, third))
+            size += len(third)
+            if size >= _BATCH_TOKENS:
+                grams = [np.concatenate(x) for x in zip(*held, strict=True)]
+                full = size - size % _BATCH_TOKENS
+                for a in range(0, full, _BATCH_TOKENS):
+                    yield tuple(x[a:a + _BATCH_TOKENS] for x in grams)
+                held, size = [tuple(x[full:] for x in grams)], size - full
+    if size:
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
 
 
 def train(docs: DataFrame, folder: str, buckets: int | None = None) -> Model:
@@ -173,107 +260,116 @@ def train(docs: DataFrame, folder: str, buckets: int | None = None) -> Model:
     spark = docs.sparkSession
     wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, int(np.ceil(np.log2(wanted))))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            rows = []
-            for kind, k in ((_PAIR, 1), (_WORD, 0)):
-                keys, n = np.unique(np.concatenate([x[k] for x in held]), return_counts=True)
-                rows += _by_bucket(kind, keys, n, bits)
-            return pa.RecordBatch.from_pylist(rows, _PART_ARROW)
-
-        for batch in batches:
-            for part in texts.slices(batch["text"]):
-                after, before, _ = tokens(part)
-                held.append((after, _pairs(before, after)))
-                if sum(len(x[0]) for x in held) >= _BATCH_TOKENS:
-                    yield flush()
-                    held = []
-        if held:
-            yield flush()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, kinds in _merged(batches):
-            empty = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-            keys, n = kinds.get(_PAIR, empty)
-            words, word_n = kinds.get(_WORD, empty)
-            heads = (keys >> _HALF) << _HALF
-            first = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]])) if len(heads) else heads[:0]
-            files = {"pair": (keys, n), "word": (words, word_n)}
-            for name, value in (("total", n), ("one", n == 1), ("two", n == 2), ("more", n >= 3)):
-                files[name] = heads[first.astype(np.int64)], (np.add.reduceat(value.astype(np.int64), first)
-                                                              if len(first) else n)
-            yield _write(files, bucket, _tally(n), int(word_n.sum(dtype=np.int64)), len(words), len(keys))
-            after, m = np.unique(keys << _HALF, return_counts=True)
-            yield _rows([{"part": x} for x in _by_bucket(_FOLLOWS, after, m, bits)])
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, kinds in _merged(batches):
-            keys, n = kinds[_FOLLOWS]
-            kinds_of = [int((n == 1).sum()), int((n == 2).sum()), int((n >= 3).sum())]
-            yield _write({"follows": (keys, n)}, bucket, _tally(n) + kinds_of, 0, 0, 0)
-
-    def _write(files: dict, bucket: int, tally: list[int], total: int, kinds: int, pairs: int) -> pa.RecordBatch:
-        names = []
-        for name, (keys, values) in files.items():
-            if len(keys):
-                path = storage.new_file(f"{folder}/arrays", "")
-                storage.write(f"{path}.keys", np.ascontiguousarray(keys, "<u8").tobytes())
-                storage.write(f"{path}.values", np.ascontiguousarray(values, "<u4").tobytes())
-                names.append({"name": name, "path": path})
-        return _rows([{"files": names, "bucket": bucket, "tally": tally, "tokens": total, "words": kinds,
-                       "pairs": pairs}])
-
-    schema = pa.schema([
-        ("files", pa.list_(pa.struct([("name", pa.string()), ("path", pa.string())]))), ("bucket", pa.int64()),
-        ("tally", pa.list_(pa.int64())), ("tokens", pa.int64()), ("words", pa.int64()), ("pairs", pa.int64()),
-        ("part", pa.struct(list(_PART_ARROW)))])
-    written = (f"files array<struct<name: string, path: string>>, bucket long, tally array<long>, tokens long, "
-               f"words long, pairs long, part struct<{_PART.replace(' ', ': ').replace(',: ', ', ')}>")
-
-    def _rows(rows: list[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(rows, schema)
-
-    (docs.select(F.col("text").cast("string")).mapInArrow(count, _PART).repartition(wanted, "bucket")
-     .sortWithinPartitions("bucket").mapInArrow(merge, written).write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    (pairs.filter("part is not null").select("part.*").repartition(wanted, "bucket").sortWithinPartitions("bucket")
-     .mapInArrow(follow, written).write.parquet(f"{folder}/follows"))
-    tables: dict[str, Table] = {}
-    sums = {"pairs": np.zeros(7, np.int64), "follows": np.zeros(7, np.int64)}
-    totals = np.zeros(3, np.int64)
-    for name in sums:  # one row per bucket: paths and a few sums
-        for row in (spark.read.parquet(f"{folder}/{name}").filter("part is null").drop("part").toLocalIterator()):
-            sums[name][:len(row["tally"])] += row["tally"]
-            totals += [row["tokens"], row["words"], row["pairs"]]
-            for x in row["files"]:
-                tables.setdefault(x["name"], Table({}, bits)).files[row["bucket"]] = (
-                    f"{x['path']}.keys", f"{x['path']}.values")
-    for name in ("pair", "word", "follows", "total", "one", "two", "more"):
-        tables.setdefault(name, Table({}, bits))
-    return Model(tables, discounts(sums["pairs"][:4].tolist()), discounts(sums["follows"][:4].tolist()),
-                 int(totals[0]), int(totals[1]), int(totals[2]), sums["follows"][4:7])
+    column = docs.select(F.col("text").cast("string"))
+    sums = pa.schema([("tokens", pa.int64()), ("words", pa.int64()), ("tally", pa.list_(pa.int64())),
+                      ("pair_tally", pa.list_(pa.int64())), ("kinds", pa.list_(pa.int64())),
+                      ("top", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
+                      ("part", pa.struct(list(_PART_ARROW)))])
+    written = ("tokens long, words long, tally array<long>, pair_tally array<long>, kinds array<long>, "
+               "top array<struct<word: long, n: long>>, part struct<bucket: long, kind: string, arrays: array<binary>>")
+
+    def rows(found: list[dict], schema: pa.Schema = sums) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(found, schema)
+
+    def merged(parts: DataFrame, merge) -> DataFrame:
+        return parts.repartition(wanted, "bucket").sortWithinPartitions("bucket").mapInArrow(merge, written)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, third in _batches(batches):
+            words, n = np.unique(third, return_counts=True)
+            yield rows(list(_parts("word", _bucket(words, bits), words, n)), _PART_ARROW)
+
+    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, kinds in _gathered(batches):
+            words, n = _sum(*kinds["word"])
+            _write(folder, "word", bucket, words, n)
+            top = np.argsort(n)[-_LISTED:]
+            yield rows([{"tokens": int(n.sum()), "words": len(words), "top": [
+                {"word": int(w), "n": int(k)} for w, k in zip(words[top].view(np.int64), n[top], strict=True)]}])
+
+    merged(column.mapInArrow(count_words, _PART), merge_words).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    total = words.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
+    n_tokens, n_words = total.tokens or 0, total.words or 0
+    top = words.select(F.inline("top")).filter(F.col("n") * (_FREQUENT_PER_BUCKET * wanted) > n_tokens)
+    frequent = np.array([x.word for x in top.collect()], np.int64).view(np.uint64)  # at most 8 per bucket
+    places = Places(bits, np.unique(np.append(frequent, BEGIN)))
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width, mask = np.uint64(21), np.uint64((1 << 21) - 1)
+        for grams in _batches(batches):
+            words = np.unique(np.concatenate([grams[2], grams[0][:1], grams[1][:1], [BEGIN]]))
+            first, second, third = (np.searchsorted(words, x).astype(np.uint64) for x in grams)
+            packed, n = np.unique((second << width | third) << width | first, return_counts=True)
+            first, third, second = words[packed & mask], words[packed >> width & mask], words[packed >> width >> width]
+            pair = _join(second, third)
+            bucket = _bucket(places.key(second, pair, pair), bits)
+            order = np.argsort(bucket.astype(np.uint16) if bits <= 16 else bucket, kind="stable")
+            yield rows(list(_parts("gram", *(x[order] for x in (bucket, first, second, third, n)))), _PART_ARROW)
+
+    def merge_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, kinds in _gathered(batches):
+            first, second, third, n = kinds["gram"]
+            pair, context = _join(second, third), _join(first, second)
+            keys = places.key(second, pair, _join(context, third))
+            order = np.argsort(keys)
+            start = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+            n, keys, pick = np.add.reduceat(n[order], start), keys[order[start]], order[start]
+            _write(folder, "trigram", bucket, keys, n)
+            second, third, pair, context = second[pick], third[pick], pair[pick], context[pick]
+            frequent, stats = places.spread(second), _kinds(n)
+            contexts = places.key(second, context, context)
+            own, after = _sum(contexts[~frequent], stats[~frequent])
+            _write(folder, "after_pair", bucket, own[after[:, 0] > 1], after[after[:, 0] > 1])
+            pairs, at, before_pair = np.unique(places.key(second, pair, pair), return_index=True, return_counts=True)
+            _write(folder, "pair", bucket, pairs, before_pair)
+            yield rows([{"tally": _tally(n), "pair_tally": _tally(before_pair)}])
+            for kind, keys, values in (("after_frequent", contexts[frequent], stats[frequent]),
+                                       ("after_word", second[at], _kinds(before_pair)),
+                                       ("follows", third[at], np.ones((len(at), 1), np.int64))):
+                keys, values = _sum(keys, values)
+                yield rows([{"part": x} for x in _parts(kind, _bucket(keys, bits), keys, *values.T)])
+
+    def merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, kinds in _gathered(batches):
+            for kind, (keys, *values) in kinds.items():
+                keys, values = _sum(keys, np.column_stack(values))
+                stored = values[:, 0] > 1 if kind == "after_frequent" else np.ones(len(keys), bool)
+                _write(folder, kind, bucket, keys[stored], values[stored])
+                if kind == "follows":
+                    yield rows([{"tally": _tally(values[:, 0]), "kinds": _kinds(values[:, 0]).sum(axis=0).tolist()}])
+
+    def summed(name: str, column: str, size: int) -> np.ndarray:
+        found = spark.read.parquet(f"{folder}/{name}").agg(*[F.sum(F.col(column)[i]) for i in range(size)]).first()
+        return np.array([x or 0 for x in found], np.int64)
+
+    merged(column.mapInArrow(count_grams, _PART), merge_grams).write.parquet(f"{folder}/grams")
+    parts = spark.read.parquet(f"{folder}/grams").filter("part is not null").select("part.*")
+    merged(parts, merge_contexts).write.parquet(f"{folder}/contexts")
+    kinds = summed("contexts", "kinds", 4)
+    tallies = summed("contexts", "tally", 4), summed("grams", "pair_tally", 4), summed("grams", "tally", 4)
+    return Model(folder, places, [discounts(x.tolist()) for x in tallies], n_tokens, n_words, int(kinds[0]), kinds[1:])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Log10 probability of each ``doc_id, text`` row, beside that of an additive word model.
 
     Perplexity is ``10 ** (-score / n_tokens)``.  Missing and empty texts are
-    their end alone.
+    their end alone.  A model of no texts gives every text probability 1.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.slices(batch["text"]):
-                after, before, bounds = tokens(part)
-                chance, count = model.probabilities(before, after)
+                third, bounds = tokens(part)
+                second = before(third, bounds)
+                chance, count = model.probabilities(before(second, bounds), second, third), model.known(third)
                 base = np.log10((count + ADDED) / (model.n_tokens + ADDED * (model.n_words + 1)))
                 first = bounds[:-1]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(part.first, part.rows), pa.array(np.diff(bounds)),
-                     pa.array(np.add.reduceat((count > 0).astype(np.int64), first)), pa.array(np.full(part.rows, model.n_tokens)),
+                     pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
+                     pa.array(np.full(part.rows, model.n_tokens)),
                      pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(np.log10(chance), first))],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -28,6 +28,14 @@ def write(uri: str, data: bytes | memoryview) -> None:
         out.write(data)
 
 
+def replace(uri: str, data: bytes | memoryview) -> None:
+    """Write a file that appears whole; repeated attempts of a task put the same bytes there."""
+    system, path = _open(uri)
+    draft = new_file(uri.rpartition("/")[0], ".part")
+    write(draft, data)
+    system.move(_open(draft)[1], path)
+
+
 def reader(uri: str):
     system, path = _open(uri)
     return system.open_input_stream(path, compression=None)
@@ -39,8 +47,10 @@ def read(uri: str) -> bytes:
 
 
 def mapped(uri: str, dtype: np.dtype) -> np.ndarray:
-    """A file as an array: memory-mapped on a mounted folder, read once from any other store."""
+    """A file as an array: memory-mapped on a mounted folder, read from any other store; none if it is missing."""
     system, path = _open(uri)
+    if system.get_file_info(path).type == fs.FileType.NotFound:
+        return np.zeros(0, dtype)
     if isinstance(system, fs.LocalFileSystem):
         return np.memmap(path, dtype=dtype, mode="r")
     return np.frombuffer(read(uri), dtype=dtype)

@@ -13,6 +13,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -233,7 +234,47 @@ def test_repeated_text_matches_plain_python(docs, empty, tmp_path):
     assert repeated_text.remove_repeats(empty, str(tmp_path / "b")).count() == 0
 
 
-def test_language_model_sums_to_one_and_predicts(docs, tmp_path):
+def _kneser_ney(texts_: list[list]) -> Callable[[tuple], float]:
+    """Interpolated modified Kneser-Ney probability of the last of three tokens, by dictionaries."""
+    grams = Counter(g for x in texts_ for g in zip(["^", "^", *x], ["^", *x], x, strict=False))
+    pairs = Counter((v, w) for _, v, w in grams)
+    follows = Counter(w for _, w in pairs)
+    levels = [(c, language_model.discounts([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)]))
+              for c in ({(w,): n for w, n in follows.items()}, pairs, grams)]
+    kinds = len({w for x in texts_ for w in x})
+
+    def chance(gram: tuple) -> float:
+        if not gram:
+            return 1 / (kinds + 1)
+        counts, d = levels[len(gram) - 1]
+        same = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
+        own = counts.get(gram, 0)
+        return (own - d[min(own, 3)] + sum(d[min(n, 3)] for n in same) * chance(gram[1:])) / sum(same)
+
+    return chance
+
+
+def test_language_model_matches_plain_python(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["the", "The", "cat", "sat", "on", "mat", f"w{i}", "\u00e9t\u00e9"], k=rng.randint(1, 12))))
+            for i in range(40)] + [(40, None), (41, ""), (42, "the the the the"), (42, "the the the the")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    model = language_model.train(frame, str(tmp_path / "a"), buckets=4)
+    plain = _kneser_ney([[*WORD.findall((t or "").translate(LOWER)), None] for _, t in rows])
+    new = [(100, "cat cat unseen the"), (101, "nothing known here"), (102, None)]
+    both = spark.createDataFrame(rows + new, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score(both, model).collect()}
+    for i, t in rows + new:
+        x = [*WORD.findall((t or "").translate(LOWER)), None]
+        want = sum(math.log10(plain(g)) for g in zip(["^", "^", *x], ["^", *x], x, strict=False))
+        assert found[i] == pytest.approx(want), t
+    untrained = language_model.train(frame.limit(0), str(tmp_path / "b"), buckets=4)
+    assert {r.score for r in language_model.score(both, untrained).collect()} == {0.0}
+
+
+def test_language_model_sums_to_one(docs, tmp_path):
     model = language_model.train(docs, str(tmp_path), buckets=4)
     words = [[*WORD.findall((t or "").translate(LOWER)), None] for t in _texts()]
     count = Counter(w for x in words for w in x)
@@ -247,8 +288,9 @@ def test_language_model_sums_to_one_and_predicts(docs, tmp_path):
     ends = np.cumsum([len(w.encode()) for w in spelled])
     hashes = texts.hash_spans(data, np.append(0, ends[:-1]), ends)
     every = np.append(hashes, [language_model.END, np.uint64(77)])  # the last stands for any unseen word
-    for before in (hashes[0], hashes[5], language_model.BEGIN, np.uint64(12345)):
-        chance, _ = model.probabilities(np.full(len(every), before), every)
+    begin = language_model.BEGIN
+    for first, second in ((hashes[0], hashes[5]), (begin, begin), (begin, hashes[3]), (np.uint64(12345), hashes[1])):
+        chance = model.probabilities(np.full(len(every), first), np.full(len(every), second), every)
         assert chance.sum() == pytest.approx(1.0)
 
 
