@@ -5,7 +5,8 @@ trigrams and hands each bucket one array.  A bucket is merged once and written
 as sorted arrays of 64-bit hashes.  Workers map these files into memory to
 score texts, so the model need not fit into it.
 
-Trigrams are dealt by their middle word, which brings all words around it
+Known words are numbered, frequent ones low, so that trigrams travel in few
+bytes.  Trigrams are dealt by their middle word, which brings all words around it
 together: one merge gives counts of trigrams, of different words before a pair
 and of what follows a pair.  Very frequent middle words are spread by the pair
 that follows instead, and their contexts are summed in a second, small pass.
@@ -26,7 +27,7 @@ from registrum.llm import storage, texts
 from registrum.session import job_dir
 
 END = np.uint64(0x5DEECE66D1CE4E5B)
-BEGIN = np.uint64(0xB5026F5AA96619E9)
+BEGIN, UNKNOWN = np.uint64(0), np.uint64(2 ** 64 - 1)  # numbers that no known word has
 ADDED = 0.1
 _BATCH_TOKENS = (1 << 21) - 3  # words of a batch, two before it and the begin are numbered with 21 bits
 _FREQUENT_PER_BUCKET = 8
@@ -45,15 +46,15 @@ def tokens(part: texts.Slice) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def before(words: np.ndarray, bounds: np.ndarray, begin: np.uint64 = BEGIN) -> np.ndarray:
-    """The token before each one; texts start after a begin."""
+def before(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of the token before each one; texts start after a begin."""
     out = np.roll(words, 1)
-    out[bounds[:-1]] = begin
+    out[bounds[:-1]] = BEGIN
     return out
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of one hash followed by another."""
+    """A 64-bit hash of a word or hash followed by another."""
     return texts.mix(left * _STEP + right)
 
 
@@ -71,7 +72,7 @@ class Places:
     def key(self, word: np.ndarray, pair: np.ndarray, gram: np.ndarray) -> np.ndarray:
         """The hash ``gram`` in the bucket of ``word``, or of ``pair`` if the word is frequent."""
         low = np.uint64(64 - self.bits)
-        return ((np.where(self.spread(word), pair, word) >> low) << low) | (gram >> np.uint64(self.bits))
+        return ((np.where(self.spread(word), pair, texts.mix(word)) >> low) << low) | (gram >> np.uint64(self.bits))
 
 
 def _sum(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +103,17 @@ def discounts(tally: list[int]) -> np.ndarray:
                    [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
 
 
+def _squeeze(x: np.ndarray) -> bytes:
+    """Compress 64-bit values by byte place, as most have few bytes."""
+    planes = np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _expand(x: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8")[:, 0]
+
+
 _PART = "bucket long, kind string, arrays array<binary>"
 _PART_ARROW = pa.schema([("bucket", pa.int64()), ("kind", pa.string()), ("arrays", pa.list_(pa.binary()))])
 
@@ -109,10 +121,9 @@ _PART_ARROW = pa.schema([("bucket", pa.int64()), ("kind", pa.string()), ("arrays
 def _parts(kind: str, buckets: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
     """One row of compressed arrays per bucket; ``buckets`` ascend."""
     edges = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets))
-    squeeze = zstandard.ZstdCompressor(level=1).compress
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         yield {"bucket": int(buckets[a]), "kind": kind,
-               "arrays": [squeeze(np.ascontiguousarray(x[a:b]).tobytes()) for x in columns]}
+               "arrays": [_squeeze(x[a:b]) for x in columns]}
 
 
 def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -122,10 +133,9 @@ def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, list[np.ndarray]]]]:
     """Joined arrays by kind of each bucket; rows arrive sorted by bucket."""
     now, held = None, {}
-    expand = zstandard.ZstdDecompressor().decompress
 
     def joined() -> dict[str, list[np.ndarray]]:
-        return {kind: [np.frombuffer(b"".join(map(expand, x)), "<u8") for x in zip(*rows, strict=True)]
+        return {kind: [np.concatenate([_expand(y) for y in x]) for x in zip(*rows, strict=True)]
                 for kind, rows in held.items()}
 
     for batch in batches:
@@ -193,6 +203,24 @@ def _share(count: np.ndarray, context: np.ndarray, discount: np.ndarray, lower:
     return (count - discount[np.minimum(count, 3)]) / total + spare * lower
 
 
+@dataclass
+class Words:
+    """Numbers and training counts of known words."""
+
+    folder: str
+    bits: int
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = Table(f"{self.folder}/word", self.bits, 2).find(hashes)
+        return np.where(found[:, 0] > 0, word_number(found[:, 1], _bucket(hashes, self.bits), self.bits),
+                        UNKNOWN), found[:, 0]
+
+
+def word_number(rank: np.ndarray, bucket: np.ndarray | int, bits: int) -> np.ndarray:
+    """A number above 0 for the word of this rank in its bucket."""
+    return ((rank.astype(np.int64) << bits | bucket) + 1).astype(np.uint64)
+
+
 @dataclass
 class Model:
     """Files of counts below ``folder`` and the discounts of words, pairs and trigrams."""
@@ -208,47 +236,51 @@ class Model:
     def _find(self, name: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
         return Table(f"{self.folder}/{name}", self.places.bits, width).find(keys)
 
-    def known(self, words: np.ndarray) -> np.ndarray:
-        """Training count of each token."""
-        return self._find("word", words)
+    def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number and training count of each token."""
+        return Words(self.folder, self.places.bits).find(hashes)
 
     def probabilities(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        """Probability of each third token after the two before it."""
+        """Probability of each third token after the two before it, all by number."""
         if not self.n_tokens:
             return np.ones(len(third))
         key, pair, context = self.places.key, _join(second, third), _join(first, second)
         one, two, three = self.discounts
-        follows = self._find("follows", third)
+        follows = self._find("follows", texts.mix(third))
         word = ((follows - one[np.minimum(follows, 3)]) / self.n_pairs
                 + (one[1:] * self.n_kinds).sum() / self.n_pairs / (self.n_words + 1))
-        after_pair = _share(self._find("pair", key(second, pair, pair)), self._find("after_word", second, 4), two, word)
+        after_pair = _share(self._find("pair", key(second, pair, pair)), self._find("after_word", texts.mix(second), 4), two, word)
         stats = np.zeros((len(third), 4), np.int64)
         frequent, keys = self.places.spread(second), key(second, context, context)
         for name, rows in (("after_pair", np.flatnonzero(~frequent)), ("after_frequent", np.flatnonzero(frequent))):
             stats[rows] = self._find(name, keys[rows], 4)
-        rest = np.flatnonzero((stats[:, 0] == 0) & (second != END))  # contexts seen once are not stored
+        rest = np.flatnonzero(stats[:, 0] == 0)  # contexts seen once are not stored
         seen = (self._find("pair", key(first[rest], context[rest], context[rest])) > 0) | (second[rest] == BEGIN)
         stats[rest[seen], :2] = 1
         return _share(self._find("trigram", key(second, pair, _join(context, third))), stats, three, after_pair)
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Trigrams of a text column as three arrays, at most ``_BATCH_TOKENS`` at a time."""
+def _batches(batches: Iterator[pa.RecordBatch], words: Words | None = None) -> Iterator[list[np.ndarray]]:
+    """Token hashes of a text column, or numbers of its trigrams as three arrays, ``_BATCH_TOKENS`` at a time."""
     held, size = [], 0
     for batch in batches:
         for part in texts.slices(batch["text"]):
             third, bounds = tokens(part)
-            second = before(third, bounds)
-            held.append((before(second, bounds), second, third))
+            found = [third]
+            if words:
+                third, _ = words.find(third)
+                second = before(third, bounds)
+                found = [before(second, bounds), second, third]
+            held.append(found)
             size += len(third)
             if size >= _BATCH_TOKENS:
-                grams = [np.concatenate(x) for x in zip(*held, strict=True)]
+                joined = [np.concatenate(x) for x in zip(*held, strict=True)]
                 full = size - size % _BATCH_TOKENS
                 for a in range(0, full, _BATCH_TOKENS):
-                    yield tuple(x[a:a + _BATCH_TOKENS] for x in grams)
-                held, size = [tuple(x[full:] for x in grams)], size - full
+                    yield [x[a:a + _BATCH_TOKENS] for x in joined]
+                held, size = [[x[full:] for x in joined]], size - full
     if size:
-        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+        yield [np.concatenate(x) for x in zip(*held, strict=True)]
 
 
 def train(docs: DataFrame, folder: str, buckets: int | None = None) -> Model:
@@ -275,29 +307,31 @@ def train(docs: DataFrame, folder: str, buckets: int | None = None) -> Model:
         return parts.repartition(wanted, "bucket").sortWithinPartitions("bucket").mapInArrow(merge, written)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, third in _batches(batches):
-            words, n = np.unique(third, return_counts=True)
+        for (found,) in _batches(batches):
+            words, n = np.unique(found, return_counts=True)
             yield rows(list(_parts("word", _bucket(words, bits), words, n)), _PART_ARROW)
 
     def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, kinds in _gathered(batches):
             words, n = _sum(*kinds["word"])
-            _write(folder, "word", bucket, words, n)
-            top = np.argsort(n)[-_LISTED:]
+            order, rank = np.argsort(n, kind="stable")[::-1], np.empty(len(n), np.int64)
+            rank[order] = np.arange(len(n))
+            _write(folder, "word", bucket, words, np.column_stack([n.astype(np.int64), rank]))
+            top = word_number(np.arange(min(len(n), _LISTED)), bucket, bits)
             yield rows([{"tokens": int(n.sum()), "words": len(words), "top": [
-                {"word": int(w), "n": int(k)} for w, k in zip(words[top].view(np.int64), n[top], strict=True)]}])
+                {"word": int(w), "n": int(k)} for w, k in zip(top, n[order[:_LISTED]], strict=True)]}])
 
     merged(column.mapInArrow(count_words, _PART), merge_words).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     total = words.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
     n_tokens, n_words = total.tokens or 0, total.words or 0
     top = words.select(F.inline("top")).filter(F.col("n") * (_FREQUENT_PER_BUCKET * wanted) > n_tokens)
-    frequent = np.array([x.word for x in top.collect()], np.int64).view(np.uint64)  # at most 8 per bucket
+    frequent = np.array([x.word for x in top.collect()], np.uint64)  # at most 8 per bucket
     places = Places(bits, np.unique(np.append(frequent, BEGIN)))
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width, mask = np.uint64(21), np.uint64((1 << 21) - 1)
-        for grams in _batches(batches):
+        for grams in _batches(batches, Words(folder, bits)):
             words = np.unique(np.concatenate([grams[2], grams[0][:1], grams[1][:1], [BEGIN]]))
             first, second, third = (np.searchsorted(words, x).astype(np.uint64) for x in grams)
             packed, n = np.unique((second << width | third) << width | first, return_counts=True)
@@ -328,12 +362,14 @@ def train(docs: DataFrame, folder: str, buckets: int | None = None) -> Model:
                                        ("after_word", second[at], _kinds(before_pair)),
                                        ("follows", third[at], np.ones((len(at), 1), np.int64))):
                 keys, values = _sum(keys, values)
-                yield rows([{"part": x} for x in _parts(kind, _bucket(keys, bits), keys, *values.T)])
+                to = _bucket(keys if kind == "after_frequent" else texts.mix(keys), bits)
+                order = np.argsort(to, kind="stable")
+                yield rows([{"part": x} for x in _parts(kind, to[order], keys[order], *values[order].T)])
 
     def merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, kinds in _gathered(batches):
             for kind, (keys, *values) in kinds.items():
-                keys, values = _sum(keys, np.column_stack(values))
+                keys, values = _sum(keys if kind == "after_frequent" else texts.mix(keys), np.column_stack(values))
                 stored = values[:, 0] > 1 if kind == "after_frequent" else np.ones(len(keys), bool)
                 _write(folder, kind, bucket, keys[stored], values[stored])
                 if kind == "follows":
@@ -361,9 +397,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.slices(batch["text"]):
-                third, bounds = tokens(part)
+                found, bounds = tokens(part)
+                third, count = model.words(found)
                 second = before(third, bounds)
-                chance, count = model.probabilities(before(second, bounds), second, third), model.known(third)
+                chance = model.probabilities(before(second, bounds), second, third)
                 base = np.log10((count + ADDED) / (model.n_tokens + ADDED * (model.n_words + 1)))
                 first = bounds[:-1]
                 yield pa.RecordBatch.from_arrays(

@@ -287,7 +287,8 @@ def test_language_model_sums_to_one(docs, tmp_path):
     data = np.frombuffer("".join(spelled).encode(), np.uint8)
     ends = np.cumsum([len(w.encode()) for w in spelled])
     hashes = texts.hash_spans(data, np.append(0, ends[:-1]), ends)
-    every = np.append(hashes, [language_model.END, np.uint64(77)])  # the last stands for any unseen word
+    hashes, _ = model.words(hashes)
+    every = np.concatenate([hashes, model.words(np.array([language_model.END, 77], np.uint64))[0]])  # 77: an unseen word
     begin = language_model.BEGIN
     for first, second in ((hashes[0], hashes[5]), (begin, begin), (begin, hashes[3]), (np.uint64(12345), hashes[1])):
         chance = model.probabilities(np.full(len(every), first), np.full(len(every), second), every)
