@@ -289,6 +289,33 @@ def person_month_panel(spark, base=None, out_dir: str | None = None,
     return incremental.VersionedTable(ctx.spark, f"{out}/panel").read()
 
 
+def _overlapping(months: list, start, end):
+    """The given months that the closed span from ``start`` to ``end`` touches."""
+    return F.filter(F.array(*[lit_date(m) for m in months]),
+                    lambda m: (start <= F.last_day(m)) & (end.isNull() | (end >= m)))
+
+
+def registered_months(ctx, months: list) -> DataFrame:
+    """Each registered person's practice by month: the registration started last of those in the month."""
+    from registrum.plans.identity import registrations
+
+    lo, hi = lit_date(min(months)), lit_date(max(months))
+    regs = registrations(ctx).filter((F.col("start_date") <= F.last_day(hi))
+                                     & (F.col("end_date").isNull() | (F.col("end_date") >= lo)))
+    rm = regs.select("person_id", "id", "practice_code", "start_date",
+                     F.explode(_overlapping(months, F.col("start_date"), F.col("end_date"))).alias("month_start"))
+    return latest(rm, ["person_id", "month_start"], [F.col("start_date").desc(), F.col("id").desc()])
+
+
+def episode_months(ctx, months: list, conditions: tuple[str, ...]) -> DataFrame:
+    """Months at whose end an episode is active, and whether it started in the month."""
+    eps = condition_episodes(ctx, conditions={c: EPISODE_CONDITIONS[c] for c in conditions})
+    active = F.filter(F.array(*[lit_date(m) for m in months]), lambda m: (F.col("start_date") <= F.last_day(m))
+                      & (F.col("end_date").isNull() | (F.col("end_date") > F.last_day(m))))
+    em = eps.select("person_id", "condition", "start_date", F.explode(active).alias("month_start"))
+    return em.withColumn("is_new", F.trunc("start_date", "month") == F.col("month_start"))
+
+
 def person_month_rows(spark, base=None, first_month: str = "2021-03-01",
                       last_month: str = "2026-02-01", months: list | None = None) -> DataFrame:
     """Registered people by month with month-end age, practice and condition flags.
@@ -296,36 +323,20 @@ def person_month_rows(spark, base=None, first_month: str = "2021-03-01",
     Each registration and each episode is exploded only into the panel months
     it overlaps, so the panel never joins people against a calendar.
     """
-    from registrum.plans.identity import golden_demographics, registrations
+    from registrum.plans.identity import golden_demographics
 
     ctx = as_context(spark, base)
     wanted = months if months is not None else panel_months(first_month, last_month)
     if not wanted:
         return ctx.spark.createDataFrame([], _PANEL_SCHEMA)
-    lo, hi = lit_date(min(wanted)), lit_date(max(wanted))
-    month_list = F.array(*[lit_date(m) for m in wanted])
-
-    def overlapping(start, end):
-        return F.filter(month_list, lambda m: (start <= F.last_day(m))
-                        & (end.isNull() | (end >= m)))
-
-    regs = registrations(ctx).filter((F.col("start_date") <= F.last_day(hi))
-                                     & (F.col("end_date").isNull() | (F.col("end_date") >= lo)))
-    rm = regs.select("person_id", "id", "practice_code", "start_date",
-                     F.explode(overlapping(F.col("start_date"), F.col("end_date"))).alias("month_start"))
-    panel = latest(rm, ["person_id", "month_start"], [F.col("start_date").desc(), F.col("id").desc()])
+    panel = registered_months(ctx, wanted)
     demo = golden_demographics(ctx).select("person_id", "birth_year", "birth_month", "death_date")
     month_end = F.last_day("month_start")
     on = F.when(F.col("death_date") < month_end, F.col("death_date")).otherwise(month_end)
     panel = panel.join(demo, "person_id", "left").select(
         "person_id", "month_start", "practice_code",
         age_from_birth_month(F.col("birth_year"), F.col("birth_month"), on).alias("age"))
-    eps = condition_episodes(ctx, conditions={c: EPISODE_CONDITIONS[c] for c in PANEL_CONDITIONS})
-    has_months = F.filter(month_list, lambda m: (F.col("start_date") <= F.last_day(m))
-                          & (F.col("end_date").isNull() | (F.col("end_date") > F.last_day(m))))
-    em = eps.select("person_id", "condition", "start_date",
-                    F.explode(has_months).alias("month_start"))
-    em = em.withColumn("is_new", F.trunc("start_date", "month") == F.col("month_start"))
+    em = episode_months(ctx, wanted, PANEL_CONDITIONS)
     flags = em.groupBy("person_id", "month_start").agg(
         *[F.bool_or(F.col("condition") == c).alias(f"has_{c}") for c in PANEL_CONDITIONS],
         *[F.bool_or((F.col("condition") == c) & F.col("is_new")).alias(f"new_{c}")
