@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from registrum.operators import cohort_rules, metrics
-from registrum.operators.intervals import merge_periods, overlap_join, version_at
+from registrum.operators.intervals import merge_periods, overlap_join, settle_versions, version_at
 from registrum.operators.relational import rank_by_score
 from registrum.plans import registers
 from registrum.sources.schemas import COHORT_RULE, reading_schema
@@ -100,6 +100,15 @@ def test_period_joins_match_a_day_by_day_count(spark, seed):
         assert found[n] == (max(valid)[1] if valid else None)
 
 
+def test_periods_are_joined_without_a_broadcast(spark, capsys):
+    open_ended = spark.range(9).select(F.col("id").alias("key"), "id", F.lit(DAY0).alias("start_date"),
+                                       F.lit(None).cast("date").alias("end_date"))
+    overlap_join(open_ended.drop("id"), open_ended.withColumnRenamed("id", "other"), ["key"]).explain()
+    settle_versions(open_ended, "key", ["id"]).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_ranks_share_places(spark):
     df = spark.createDataFrame([("a", 5), ("b", 3), ("c", 5), ("d", 1)], "id string, score int")
     assert {r.id: r.place for r in rank_by_score(df, "score", "place").collect()} == {"a": 1, "c": 1, "b": 3, "d": 4}
