@@ -65,17 +65,21 @@ def practice_catchment(spark, base=None, first_year: int = 2021, last_year: int
     """Person-days that each practice's people lived in each small area, per financial year.
 
     Registrations and addresses are compared as periods: doubled ones are
-    merged first, and each stretch that a registration shares with an address
-    is then cut at the ends of financial years.
+    merged and limited to the years asked for, and each stretch that a
+    registration shares with an address is then cut at the ends of financial
+    years.
     """
     ctx = as_context(spark, base)
+    low, high = F.make_date(F.lit(first_year), F.lit(4), F.lit(1)), F.make_date(F.lit(last_year + 1), F.lit(4), F.lit(1))
+
+    def within(periods: DataFrame) -> DataFrame:
+        return periods.withColumns({"start_date": F.greatest("start_date", low), "end_date": F.least("end_date", high)}).filter(
+            "start_date < end_date")
+
     regs = merge_periods(registrations(ctx), ["person_id", "practice_code"])
     homes = ctx.t.patient_address.filter("start_date is not null and lsoa_code is not null").select(
         "person_id", "lsoa_code", F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"))
-    shared = overlap_join(regs, merge_periods(homes, ["person_id", "lsoa_code"]), ["person_id"])
-    low, high = F.make_date(F.lit(first_year), F.lit(4), F.lit(1)), F.make_date(F.lit(last_year + 1), F.lit(4), F.lit(1))
-    shared = shared.withColumns({"start_date": F.greatest("start_date", low), "end_date": F.least("end_date", high)})
-    shared = shared.filter("start_date < end_date")
+    shared = overlap_join(within(regs), within(merge_periods(homes, ["person_id", "lsoa_code"])), ["person_id"])
     years = F.sequence(fiscal_year_start(F.col("start_date")), fiscal_year_start(F.date_sub("end_date", 1)))
     yearly = shared.withColumn("fiscal_year", F.explode(years))
     opens = F.make_date("fiscal_year", F.lit(4), F.lit(1))

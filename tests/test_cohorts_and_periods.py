@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from registrum.operators import cohort_rules, metrics
 from registrum.operators.intervals import merge_periods, overlap_join, settle_versions, version_at
 from registrum.operators.relational import rank_by_score
-from registrum.plans import registers
+from registrum.plans import attribution, registers
 from registrum.sources.schemas import COHORT_RULE, reading_schema
 
 DAY0 = dt.date(2020, 1, 1)
@@ -109,6 +109,27 @@ def test_periods_are_joined_without_a_broadcast(spark, capsys):
     assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
 
 
+def test_catchment_compares_periods_within_its_years(spark, write_tables, monkeypatch):
+    t, compared = dt.datetime, []
+
+    def watched(left, right, by):
+        compared.extend([left, right])
+        return overlap_join(left, right, by)
+
+    monkeypatch.setattr(attribution, "overlap_join", watched)
+    base = write_tables({
+        "patient": [{"id": "p1", "birth_year": 1960}], "patient_person": [{"patient_id": "p1", "person_id": 1}],
+        "episode_of_care": [{"patient_id": "p1", "person_id": 1, "episode_of_care_start_date": t(1990, 1, 1)}],
+        "patient_address": [{"person_id": 1, "lsoa_code": "A", "start_date": t(1980, 1, 1), "end_date": t(2022, 4, 11)},
+                            {"person_id": 1, "lsoa_code": "B", "start_date": t(2022, 4, 11)}]})
+    found = {(r.lsoa_code, r.fiscal_year): r.person_days
+             for r in attribution.practice_catchment(spark, base, 2021, 2023).collect()}
+    assert found == {("A", 2021): 365, ("A", 2022): 10, ("B", 2022): 355, ("B", 2023): 366}
+    for periods in compared:
+        first, last = periods.agg(F.min("start_date"), F.max("end_date")).first()
+        assert (first, last) == (dt.date(2021, 4, 1), dt.date(2024, 4, 1))
+
+
 def test_ranks_share_places(spark):
     df = spark.createDataFrame([("a", 5), ("b", 3), ("c", 5), ("d", 1)], "id string, score int")
     assert {r.id: r.place for r in rank_by_score(df, "score", "place").collect()} == {"a": 1, "c": 1, "b": 3, "d": 4}
