@@ -6,8 +6,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.functions.ages import age_from_birth_month
@@ -62,12 +61,15 @@ def unplanned_care_risk(spark, base=None, index: str = "2025-03-31", until: str
         (F.crc32(F.col("person_id").cast("string")) % 4 == 2).alias("held_out"),
         F.col("age").cast("double").alias("age"), (F.col("age") * F.col("age") / 100).alias("age_squared"),
         *[F.log1p(F.coalesce(n, F.lit(0))).alias(n) for n in names])
-    rows = VectorAssembler(inputCols=["age", "age_squared", *names], outputCol="features").transform(rows)
     known = rows.filter(~F.col("held_out")).withColumn("label", F.col("unplanned").cast("double"))
     share = known.agg(F.avg("label")).first()[0] or 0.0
     if 0 < share < 1:
-        model = LogisticRegression(regParam=PENALTY).fit(known)
-        risk, rows = vector_to_array("probability")[1], model.transform(rows)
+        inputs = ["age", "age_squared", *names]
+        model = LogisticRegression(regParam=PENALTY).fit(
+            VectorAssembler(inputCols=inputs, outputCol="features").transform(known))
+        # As an expression: a fitted model holds its session, which cannot always be sent to tasks.
+        terms = [F.col(n) * float(c) for n, c in zip(inputs, model.coefficients)]
+        risk = 1 / (1 + F.exp(-reduce(Column.__add__, terms, F.lit(float(model.intercept)))))
     else:
         risk = F.lit(float(share))
     return rows.select("person_id", "unplanned", "held_out", risk.alias("risk"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from registrum.plans.forecast import unplanned_care_risk
 
@@ -36,3 +38,9 @@ def test_risk_ranks_and_matches_held_out_outcomes(spark, data_root):
 def test_risk_of_odd_tables_is_defined(spark, data_root):
     found = unplanned_care_risk(spark, os.path.join(data_root, "odd"))
     assert found.filter("risk is null or unplanned is null").isEmpty()
+
+
+def test_risk_works_in_a_session_that_observed_rows(spark, small_dir):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
+    found = unplanned_care_risk(spark, small_dir)
+    assert found.agg(F.count_distinct("risk")).first()[0] > 1
