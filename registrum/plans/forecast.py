@@ -15,6 +15,7 @@ from registrum.plans.activity import finished_appointments
 from registrum.plans.attribution import attendances
 from registrum.plans.context import as_context
 from registrum.plans.identity import golden_demographics
+from registrum.session import job_dir
 
 KINDS = ("emergency_spell", "planned_spell", "emergency", "outpatient", "appointment", "observation")
 ADULT = 18
@@ -42,7 +43,8 @@ def unplanned_care_risk(spark, base=None, index: str = "2025-03-31", until: str
     year and ever, learns from three quarters of the people.  The others
     (``held_out``) show how well it predicts.  If the people to learn from all
     had one outcome, or there are none, everybody gets their share of it (0
-    without any).
+    without any).  Training reads the people many times, so they are stored
+    once below the shared folder, and all care records are read only for that.
     """
     ctx = as_context(spark, base)
     day, last_year = lit_date(index), F.col("day") > F.add_months(lit_date(index), -12)
@@ -61,6 +63,9 @@ def unplanned_care_risk(spark, base=None, index: str = "2025-03-31", until: str
         (F.crc32(F.col("person_id").cast("string")) % 4 == 2).alias("held_out"),
         F.col("age").cast("double").alias("age"), (F.col("age") * F.col("age") / 100).alias("age_squared"),
         *[F.log1p(F.coalesce(n, F.lit(0))).alias(n) for n in names])
+    stored = job_dir(ctx.spark, "unplanned_care_risk")
+    rows.write.parquet(stored)
+    rows = ctx.spark.read.schema(rows.schema).parquet(stored)
     known = rows.filter(~F.col("held_out")).withColumn("label", F.col("unplanned").cast("double"))
     share = known.agg(F.avg("label")).first()[0] or 0.0
     if 0 < share < 1:

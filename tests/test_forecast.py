@@ -44,3 +44,8 @@ def test_risk_works_in_a_session_that_observed_rows(spark, small_dir):
     spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
     found = unplanned_care_risk(spark, small_dir)
     assert found.agg(F.count_distinct("risk")).first()[0] > 1
+
+
+def test_care_records_are_read_only_to_store_the_people(spark, small_dir):
+    files = unplanned_care_risk(spark, small_dir).inputFiles()
+    assert files and not any(small_dir in f for f in files)
