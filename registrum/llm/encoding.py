@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from registrum.llm import texts
 SLICE_BYTES = 16 << 20
 SPACE_SIGN = "\u0120"  # how byte-level vocabularies spell a space
 _PIECES = 20_000
+_REMEMBERED = 400_000  # pieces, about 80 MB
+_SHORT = 24
 _LETTER = texts.byte_class((0x41, 0x5A), (0x61, 0x7A))
 
 
@@ -67,20 +69,36 @@ def _piece_starts(part: texts.Slice) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
+@lru_cache(maxsize=2)
+def _known_pieces(path: str) -> dict[str, bytes]:
+    """Ids of short pieces that this process has encoded before, 32 bits each."""
+    return {}
+
+
 def _encode_pieces(path: str, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all pieces in a row, and how many each has.
 
-    A piece of letters is one word to the tokenizer, so its model can take it
-    as it is, with the sign that stands for a space; the others are encoded as texts.
+    Short pieces are remembered, since most of them return in later texts.  A
+    piece of letters is one word to the tokenizer, so its model can take it as
+    it is, with the sign that stands for a space; the others are encoded as texts.
     """
-    tokenizer = _tokenizer(path)
-    model, spelled = tokenizer.model, pc.match_substring_regex(pieces, "^ ?[A-Za-z]+$").to_pylist()
-    rows = pieces.to_pylist()
-    others = iter(tokenizer.encode_batch_fast([x for x, word in zip(rows, spelled, strict=True) if not word],
-                                              add_special_tokens=False))
-    found = [[token.id for token in model.tokenize(x.replace(" ", SPACE_SIGN))] if word else next(others).ids
-             for x, word in zip(rows, spelled, strict=True)]
-    return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+    tokenizer, known, rows = _tokenizer(path), _known_pieces(path), pieces.to_pylist()
+    found = [known.get(x) for x in rows]
+    new = [x for x, ids in zip(rows, found, strict=True) if ids is None]
+    if new:
+        model = tokenizer.model
+        spelled = pc.match_substring_regex(pa.array(new, pa.string()), "^ ?[A-Za-z]+$").to_pylist()
+        others = iter(tokenizer.encode_batch_fast([x for x, word in zip(new, spelled, strict=True) if not word],
+                                                  add_special_tokens=False))
+        encoded = [array("I", [token.id for token in model.tokenize(x.replace(" ", SPACE_SIGN))] if word
+                         else next(others).ids).tobytes() for x, word in zip(new, spelled, strict=True)]
+        if len(known) > _REMEMBERED:
+            known.clear()
+        known.update((x, ids) for x, ids in zip(new, encoded, strict=True) if len(x) <= _SHORT)
+        fresh = iter(encoded)
+        found = [next(fresh) if ids is None else ids for ids in found]
+    ids = np.frombuffer(b"".join(found), np.uint32).astype("<u4", copy=False)
+    return ids, np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
 def encode_column(path: str, column: pa.Array) -> Iterator[np.ndarray]:

@@ -103,6 +103,20 @@ def test_wavelet_matrix_answers_like_a_list():
     assert matrix.rank(5000) == 0 and len(WaveletMatrix.build(ids[:0]).decode()) == 0
 
 
+def test_pieces_met_before_are_not_encoded_again(monkeypatch):
+    path, column = encoding.default_tokenizer(), pa.array(["a word, and 12 more words", None, "more words"])
+    whole = encoding.encode_batch(path, column.to_pylist())
+    list(encoding.encode_column(path, column))
+    added = encoding._tokenizer(path).get_added_tokens_decoder
+
+    class WithoutModel:
+        model = None
+        get_added_tokens_decoder = staticmethod(added)
+
+    monkeypatch.setattr(encoding, "_tokenizer", lambda path: WithoutModel)
+    assert [x.tolist() for x in encoding.encode_column(path, column)] == [x.tolist() for x in whole]
+
+
 def test_encoding_by_piece_equals_encoding_whole_texts():
     path, rng = encoding.default_tokenizer(), random.Random(8)
     parts = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2002", "\u3000", "\u0085", "é", "Ж", "中", "🙂", "it's", "'s", "12", "x",
