@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -14,10 +13,10 @@ import pyarrow.compute as pc
 from registrum.llm import texts
 
 SLICE_BYTES = 16 << 20
-SPACE_SIGN = "\u0120"  # how byte-level vocabularies spell a space
-_PIECES = 20_000
-_REMEMBERED = 400_000  # pieces, about 80 MB
-_SHORT = 24
+_JOINED = 5000  # pieces encoded as one running text
+_REMEMBERED = 1_000_000  # pieces, about 50 MB
+_SHORT = 32  # bytes
+_FEW = 50_000
 _LETTER = texts.byte_class((0x41, 0x5A), (0x61, 0x7A))
 
 
@@ -38,14 +37,21 @@ def _tokenizer(path: str):
 
 
 @lru_cache(maxsize=2)
-def _ends_tokens_with_words(path: str) -> bool:
-    """Whether no token reaches across the end of a word, so that pieces cut there encode alone."""
+def _token_bytes(path: str) -> np.ndarray | None:
+    """How many bytes of text each token spells, if none reaches across the end of a word; else nothing."""
+    from tokenizers.models import BPE
     from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = _tokenizer(path)
-    rule = tokenizer.pre_tokenizer
-    return (tokenizer.normalizer is None and isinstance(rule, ByteLevel) and rule.use_regex
-            and not rule.add_prefix_space)
+    rule, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    if not (tokenizer.normalizer is None and isinstance(rule, ByteLevel) and rule.use_regex
+            and not rule.add_prefix_space and isinstance(model, BPE) and not model.continuing_subword_prefix
+            and not model.end_of_word_suffix and all(x in vocabulary for x in ByteLevel.alphabet())
+            and not any(" " in x.content for x in tokenizer.get_added_tokens_decoder().values())):
+        return None
+    spelled = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    spelled[list(vocabulary.values())] = [len(x) for x in vocabulary]
+    return spelled
 
 
 def encode_batch(path: str, rows: Sequence[str | None]) -> list[np.ndarray]:
@@ -54,51 +60,82 @@ def encode_batch(path: str, rows: Sequence[str | None]) -> list[np.ndarray]:
     return [np.array(x.ids, dtype="<u4") for x in found]
 
 
+def _surely_no_space(lead: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether a character with these two last bytes is surely no space.
+
+    Of characters beyond ASCII only those of two bytes from U+00C0 up count as sure.
+    """
+    return (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (lead >= 0xC3) & (lead < 0xE0)
+
+
 def _piece_starts(part: texts.Slice) -> np.ndarray:
     """Row starts, spaces after a character that is surely none, and whatever ends a run of ASCII letters.
 
-    Of characters beyond ASCII only those of two bytes from U+00C0 up count as
-    sure; after any other the piece just goes on, as it does before one.
+    After any other character the piece just goes on, as it does before one beyond ASCII.
     """
-    lead, last, own = part.data[:-2], part.data[1:-1], part.data[2:]
-    sure = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (lead >= 0xC3) & (lead < 0xE0)
+    last, own = part.data[1:-1], part.data[2:]
     ended = _LETTER[last] & ~_LETTER[own] & (own < 0x80)
     cut = np.zeros(len(part.data) + 1, bool)
-    cut[2:-1] = sure & (own == 0x20) | ended
+    cut[2:-1] = _surely_no_space(part.data[:-2], last) & (own == 0x20) | ended
     cut[part.offsets[:-1]] = True
     return np.flatnonzero(cut[:-1])
 
 
-@lru_cache(maxsize=2)
-def _known_pieces(path: str) -> dict[str, bytes]:
-    """Ids of short pieces that this process has encoded before, 32 bits each."""
-    return {}
+def _id_rows(ids: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Rows of ids, 32 bits each, from all ids and where each row ends."""
+    bounds = np.append(0, ends).astype(np.int64) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
 
 
-def _encode_pieces(path: str, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all pieces in a row, and how many each has.
+def _encode_pieces(path: str, pieces: pa.StringArray) -> pa.LargeBinaryArray:
+    """Ids of each piece.
 
-    Short pieces are remembered, since most of them return in later texts.  A
-    piece of letters is one word to the tokenizer, so its model can take it as
-    it is, with the sign that stands for a space; the others are encoded as texts.
+    Pieces that begin with a space and end with none are encoded as running
+    text, many at once: a word ends between them, so the bytes that the tokens
+    spell tell where each piece's ids end.  The others are encoded one by one.
+    """
+    bounds = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1]
+    data = np.frombuffer(pieces.buffers()[2], np.uint8)
+    joins = (data[bounds[:-1]] == 0x20) & _surely_no_space(data[bounds[1:] - 2], data[bounds[1:] - 1])
+    joined = pieces.filter(pa.array(joins))
+    ends = np.frombuffer(joined.buffers()[1], np.int32)[:len(joined) + 1]
+    cuts = np.append(ends[:-1:_JOINED], ends[-1])
+    running = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), joined.buffers()[2]).to_pylist()
+    ids = np.concatenate([np.zeros(0, "<u4"), *encode_batch(path, running)])
+    rows = _id_rows(ids, np.searchsorted(np.cumsum(_token_bytes(path)[ids]), ends[1:]) + 1)
+    others = encode_batch(path, pieces.filter(pa.array(~joins)).to_pylist())
+    other_rows = _id_rows(np.concatenate([np.zeros(0, "<u4"), *others]), np.cumsum([len(x) for x in others]))
+    place = np.where(joins, np.cumsum(joins), len(joined) + np.cumsum(~joins)) - 1
+    return pa.concat_arrays([rows, other_rows]).take(pa.array(place))
+
+
+_known: dict[str, tuple[pa.StringArray, pa.LargeBinaryArray]] = {}  # by tokenizer: pieces met before, and their ids
+
+
+def _piece_ids(path: str, pieces: pa.StringArray) -> pa.LargeBinaryArray:
+    """Ids of each of some distinct pieces.
+
+    Short pieces are remembered, since most of them return in later texts.
+    When they become too many, only those of the latest texts stay.  Looking
+    up a few pieces among very many would take longer than encoding them.
     """
-    tokenizer, known, rows = _tokenizer(path), _known_pieces(path), pieces.to_pylist()
-    found = [known.get(x) for x in rows]
-    new = [x for x, ids in zip(rows, found, strict=True) if ids is None]
-    if new:
-        model = tokenizer.model
-        spelled = pc.match_substring_regex(pa.array(new, pa.string()), "^ ?[A-Za-z]+$").to_pylist()
-        others = iter(tokenizer.encode_batch_fast([x for x, word in zip(new, spelled, strict=True) if not word],
-                                                  add_special_tokens=False))
-        encoded = [array("I", [token.id for token in model.tokenize(x.replace(" ", SPACE_SIGN))] if word
-                         else next(others).ids).tobytes() for x, word in zip(new, spelled, strict=True)]
-        if len(known) > _REMEMBERED:
-            known.clear()
-        known.update((x, ids) for x, ids in zip(new, encoded, strict=True) if len(x) <= _SHORT)
-        fresh = iter(encoded)
-        found = [next(fresh) if ids is None else ids for ids in found]
-    ids = np.frombuffer(b"".join(found), np.uint32).astype("<u4", copy=False)
-    return ids, np.fromiter(map(len, found), np.int64, len(found)) // 4
+    known, ids = _known.get(path, (pieces[:0], pa.array([], pa.large_binary())))
+    if len(known) > max(_FEW, 20 * len(pieces)):
+        return _encode_pieces(path, pieces)
+    place = pc.index_in(pieces, value_set=known)
+    if not place.null_count:
+        return ids.take(place)
+    missing = place.is_null().to_numpy(zero_copy_only=False)
+    new = pieces.filter(pa.array(missing))
+    fresh = _encode_pieces(path, new)
+    place = np.where(missing, len(known) + np.cumsum(missing) - 1, place.fill_null(0))
+    found = pa.concat_arrays([ids, fresh]).take(pa.array(place))
+    if len(known) + len(new) > _REMEMBERED:
+        known, ids, new, fresh = known[:0], ids[:0], pieces, found
+    short = pc.binary_length(new).to_numpy() <= _SHORT
+    short[_REMEMBERED:] = False
+    _known[path] = tuple(pa.concat_arrays([old, x.filter(pa.array(short))]) for old, x in ((known, new), (ids, fresh)))
+    return found
 
 
 def encode_column(path: str, column: pa.Array) -> Iterator[np.ndarray]:
@@ -111,20 +148,16 @@ def encode_column(path: str, column: pa.Array) -> Iterator[np.ndarray]:
     for part in texts.slices(column, SLICE_BYTES):
         data = part.data.tobytes()
         added = _tokenizer(path).get_added_tokens_decoder().values()
-        if not _ends_tokens_with_words(path) or any(x.content.encode() in data for x in added):
+        if not data or _token_bytes(path) is None or any(x.content.encode() in data for x in added):
             yield from encode_batch(path, column.slice(part.first, part.rows).to_pylist())
             continue
         starts = _piece_starts(part)
         bounds = np.append(starts, len(part.data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(
             len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-        found = [_encode_pieces(path, pieces.dictionary.slice(first, _PIECES))
-                 for first in range(0, max(1, len(pieces.dictionary)), _PIECES)]
-        distinct, size = (np.concatenate(x) for x in zip(*found, strict=True))
-        place = pieces.indices.to_numpy()
-        ends = np.append(0, np.cumsum(size[place]))
-        shift = (np.cumsum(size) - size)[place] - ends[:-1]
-        ids = distinct[np.repeat(shift, size[place]) + np.arange(ends[-1])]
+        _, ends, ids = _piece_ids(path, pieces.dictionary).take(pieces.indices).buffers()
+        ends = np.frombuffer(ends, np.int64, len(starts) + 1) // 4
+        ids = np.frombuffer(ids, "<u4", ends[-1])
         rows = ends[np.searchsorted(starts, part.offsets)]
         for low, high in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
             yield ids[low:high]

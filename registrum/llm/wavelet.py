@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 BLOCK_BYTES = 64
@@ -34,10 +35,13 @@ class WaveletMatrix:
         values = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         planes, zeros = [], []
         for level in range(levels - 1, -1, -1):
-            bit = (values >> level) & 1 != 0
+            bit = values & values.dtype.type(1 << level) != 0
             planes.append(np.packbits(bit))
-            values = np.concatenate([values[~bit], ones := values[bit]])
-            zeros.append(len(values) - len(ones))
+            ones, rows = np.packbits(bit, bitorder="little"), pa.array(values)
+            low, high = (rows.filter(pa.Array.from_buffers(pa.bool_(), len(ids), [None, pa.py_buffer(x)]))
+                         for x in (~ones, ones))
+            values = np.concatenate([low, high])
+            zeros.append(len(low))
         return cls(len(ids), planes, zeros)
 
     def _ones_before(self, level: int, at: int) -> int:

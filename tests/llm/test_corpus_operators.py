@@ -10,6 +10,7 @@ import hashlib
 import io
 import math
 import random
+import string
 import re
 import zlib
 from collections import Counter
@@ -117,6 +118,40 @@ def test_pieces_met_before_are_not_encoded_again(monkeypatch):
     assert [x.tolist() for x in encoding.encode_column(path, column)] == [x.tolist() for x in whole]
 
 
+def test_new_words_are_encoded_together_as_running_text(monkeypatch):
+    path, tokenizer, sent = encoding.default_tokenizer(), encoding._tokenizer(encoding.default_tokenizer()), []
+    letters = string.ascii_lowercase
+    words = [f" é{a}{b}ü{c}" for a in letters for b in letters for c in "xyz"]
+    column = pa.array(["".join(words[n:n + 900]) for n in range(0, 1500, 300)])
+    whole = encoding.encode_batch(path, column.to_pylist())
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, rows, **options):
+            sent.extend(rows)
+            return tokenizer.encode_batch_fast(rows, **options)
+
+    monkeypatch.setattr(encoding, "_tokenizer", lambda path: Counting())
+    assert [x.tolist() for x in encoding.encode_column(path, column)] == [x.tolist() for x in whole]
+    assert len(sent) <= 2
+
+
+def test_forgetting_pieces_changes_no_ids(monkeypatch):
+    path, rng = encoding.default_tokenizer(), random.Random(3)
+    for remembered, few in ((40, 1000), (1000, 0)):
+        monkeypatch.setattr(encoding, "_known", {})
+        monkeypatch.setattr(encoding, "_REMEMBERED", remembered)
+        monkeypatch.setattr(encoding, "_FEW", few)
+        for size in (30, 10, 60, 1, 30):
+            rows = [" ".join(f"{rng.choice('abé中')}{rng.randint(0, 50)}, {'long' * rng.randint(0, 12)}"
+                             for _ in range(size))]
+            found = list(encoding.encode_column(path, pa.array(rows)))
+            assert [x.tolist() for x in found] == [x.tolist() for x in encoding.encode_batch(path, rows)]
+            assert len(encoding._known[path][0]) <= remembered
+
+
 def test_encoding_by_piece_equals_encoding_whole_texts():
     path, rng = encoding.default_tokenizer(), random.Random(8)
     parts = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2002", "\u3000", "\u0085", "é", "Ж", "中", "🙂", "it's", "'s", "12", "x",
